@@ -11,12 +11,18 @@ from pyspark.sql import functions as F
 
 def set_difference(a: DataFrame, b: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Distinct rows of a not in b (``a_minus_b``) and of b not in a
-    (``b_minus_a``); rows compare as sets, NULL equal to NULL. Columns are
-    selected by name on both sides before comparing."""
+    (``b_minus_a``); rows compare as sets, NULL equal to NULL.
+
+    Both sides are tagged, unioned and grouped by every compared column in
+    one aggregation (partial before the shuffle); a group seen on one side
+    only is a difference. This avoids an anti join on many null-safe keys."""
     cols = list(columns or a.columns)
-    a, b = a.select(*cols), b.select(*cols)
-    return (a.subtract(b).select(F.lit("a_minus_b").alias("which_diff"), *cols)
-            .unionByName(b.subtract(a).select(F.lit("b_minus_a").alias("which_diff"), *cols)))
+    tagged = (a.select(*cols, F.lit(1).alias("_in_a"), F.lit(0).alias("_in_b"))
+              .unionByName(b.select(*cols, F.lit(0).alias("_in_a"), F.lit(1).alias("_in_b"))))
+    seen = tagged.groupBy(*cols).agg(F.max("_in_a").alias("_a"), F.max("_in_b").alias("_b"))
+    return (seen.where(F.col("_a") != F.col("_b"))
+            .select(F.when(F.col("_a") == 1, F.lit("a_minus_b")).otherwise(F.lit("b_minus_a")).alias("which_diff"),
+                    *cols))
 
 
 def histogram_difference(a: DataFrame, b: DataFrame, column: str) -> DataFrame:
@@ -29,15 +35,18 @@ def histogram_difference(a: DataFrame, b: DataFrame, column: str) -> DataFrame:
 def counts_by_group(a: DataFrame, b: DataFrame, group_by: Sequence[str],
                     count_a: Column | None = None, count_b: Column | None = None) -> DataFrame:
     """Per group: count_a and count_b, a missing side counting 0. Groups are
-    matched null-safely (NULL matches NULL)."""
+    matched null-safely (NULL matches NULL). Both sides are aggregated first,
+    so the full join is between two tables of one row per group."""
     ca = a.groupBy(*group_by).agg((count_a if count_a is not None else F.count(F.lit(1))).alias("count_a"))
     cb = b.groupBy(*group_by).agg((count_b if count_b is not None else F.count(F.lit(1))).alias("count_b"))
+    cb = cb.select(*[F.col(g).alias(f"_b_{g}") for g in group_by], "count_b")
     cond = None
     for g in group_by:
-        c = ca[g].eqNullSafe(cb[g])
+        c = F.col(g).eqNullSafe(F.col(f"_b_{g}"))
         cond = c if cond is None else cond & c
     joined = ca.join(cb, cond, "full")
-    return joined.select(*[F.coalesce(ca[g], cb[g]).alias(g) for g in group_by],
+    return joined.select(*[F.when(F.col("count_a").isNotNull(), F.col(g)).otherwise(F.col(f"_b_{g}")).alias(g)
+                           for g in group_by],
                          F.coalesce(F.col("count_a"), F.lit(0)).cast("bigint").alias("count_a"),
                          F.coalesce(F.col("count_b"), F.lit(0)).cast("bigint").alias("count_b"))
 
