@@ -10,6 +10,17 @@ from pyspark.sql import functions as F
 from candlelake.schema import LAKE_COLUMNS, TIE_BREAK
 
 
+def last_version(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key: the greatest by ``order`` (compared left to right, NULL
+    lowest), then by the remaining columns. A maximum over a struct, so rows
+    are combined before the shuffle."""
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    best = F.max(F.struct(*[F.col(c) for c in [*order, *rest]])).alias("_best")
+    return (df.groupBy(*keys).agg(best)
+            .select(*keys, *[F.col(f"_best.{c}").alias(c) for c in [*order, *rest]])
+            .select(*df.columns))
+
+
 def current_candles(lake: DataFrame, keep_load_id: bool = False) -> DataFrame:
     """One current candle per (symbol, event_date).
 

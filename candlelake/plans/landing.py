@@ -214,11 +214,25 @@ def body_pattern_positions(spark: SparkSession, data_dir: str) -> DataFrame:
         regexp_position(F.col("body"), r"\[[0-9]{13},", occurrence=2).alias("second_candle_pos"))
 
 
+BODY_PATTERN_POSITIONS_SQL = """
+with m as (select response_id, body, regexp_extract(body, '"code":-?[0-9]+') as e,
+                  regexp_extract(body, '\\[[0-9]{13},') as m1 from kline_responses where body is not null),
+p as (select *, case when e = '' then 0 else strpos(body, e) end as error_code_pos,
+             case when m1 = '' then 0 else strpos(body, m1) end as p1 from m),
+q as (select *, substr(body, p1 + length(m1)) as rest from p),
+r as (select *, regexp_extract(rest, '\\[[0-9]{13},') as m2 from q)
+select response_id, cast(error_code_pos as integer) as error_code_pos,
+       cast(case when p1 = 0 or m2 = '' then 0 else p1 + length(m1) - 1 + strpos(rest, m2) end as integer)
+         as second_candle_pos
+from r
+"""
+
+
 def check_open_times_increasing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candles whose open time does not exceed the previous one in body order.
 
     Compared inside each response's candle array, so no rows are shuffled."""
-    d = klines.loadable(klines.decode(kline_responses(spark, data_dir)))
+    d = klines.decode(kline_responses(spark, data_dir))
     times = d.select("response_id", F.transform("candles", lambda c: c["open_time_ms"]).alias("t"))
     t = F.col("t")
     pairs = F.zip_with(F.slice(t, 2, F.greatest(F.size(t) - 1, F.lit(0))), t,
@@ -247,7 +261,7 @@ def check_candle_ranges_exclusive(spark: SparkSession, data_dir: str) -> DataFra
     Ranges are sorted by (lower, upper) inside the response's array and each
     is paired with its successor in-row; the last range is exempt from the
     overlap rule."""
-    d = klines.loadable(klines.decode(kline_responses(spark, data_dir)))
+    d = klines.decode(kline_responses(spark, data_dir))
     sorted_ranges = d.select("response_id", F.array_sort(F.transform("candles", lambda c: F.struct(
         c["open_time_ms"].alias("lower_bound"), c["close_time_ms"].alias("upper_bound")))).alias("r"))
     r = F.col("r")
