@@ -379,3 +379,17 @@ qualify row_number() over (partition by symbol, event_date
            volume desc nulls last, quote_asset_volume desc nulls last, number_of_trades desc nulls last,
            taker_buy_base desc nulls last, taker_buy_quote desc nulls last) = 1
 """
+
+_EXPORT_BASE = INGEST_TOP_PAIRS_HISTORY_SQL.replace(
+    "with success as (select load_id from load_runs where status = 'success'),",
+    "with success as (select max(load_id) as load_id from load_runs\n"
+    "                 where status = 'success' and load_id in (select load_id from ticker_snapshots)),")
+# The export's rows: the chosen candles of the latest run with all 13 fields.
+EXPORT_TOP_PAIRS_CSV_SQL = _EXPORT_BASE[:_EXPORT_BASE.rindex("select load_id, symbol, event_date")] + """
+select epoch_ms(ot) as open_time, cast(c[2] as double) as open, cast(c[3] as double) as high,
+       cast(c[4] as double) as low, cast(c[5] as double) as close, cast(c[6] as double) as volume,
+       epoch_ms(try_cast(try_cast(c[7] as double) as bigint)) as close_time,
+       cast(c[8] as double) as quote_asset_volume, cast(cast(c[9] as double) as bigint) as number_of_trades,
+       cast(c[10] as double) as taker_buy_base, cast(c[11] as double) as taker_buy_quote, c[12] as ignore, symbol
+from d
+"""

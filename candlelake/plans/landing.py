@@ -308,3 +308,22 @@ def ingest_run_report(spark: SparkSession, data_dir: str, n: int = 50, limit: in
     return out.select("load_id", "status",
                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                         for c in ["responses", "loadable", "selected", "covered", "candles"]])
+
+
+INGEST_RUN_REPORT_SQL = f"""
+with dec as ({DECODED_RESPONSES_SQL}),
+per as (select load_id, count(*) as responses, count(*) filter (where reason is null) as loadable
+        from dec group by load_id),
+tick as (select load_id, symbol, max({_duck_decimal('quote_volume')}) as qv from ticker_snapshots
+         where symbol like '%USDT' group by load_id, symbol having qv is not null),
+top as (select load_id, symbol from tick qualify row_number() over (partition by load_id order by qv desc, symbol) <= 50),
+sel as (select load_id, count(*) as selected from top group by load_id),
+chosen as (select load_id, symbol, least(len(arr), 730) as n from dec where reason is null
+           qualify row_number() over (partition by load_id, symbol order by requested_at desc nulls last,
+                                      response_id desc) = 1),
+cov as (select t.load_id, count(*) as covered, sum(n) as candles from top t join chosen c using (load_id, symbol)
+        group by t.load_id)
+select r.load_id, r.status, coalesce(responses, 0) as responses, coalesce(loadable, 0) as loadable,
+       coalesce(selected, 0) as selected, coalesce(covered, 0) as covered, cast(coalesce(candles, 0) as bigint) as candles
+from load_runs r left join per using (load_id) left join sel using (load_id) left join cov using (load_id)
+"""

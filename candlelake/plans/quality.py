@@ -629,3 +629,19 @@ select load_id, symbol, event_date from candle_loads c
 where load_id is not null
   and not exists (select 1 from load_runs r where r.status = 'success' and r.load_id = c.load_id)
 """
+
+
+VALIDATION_REPORT_SQL = f"""
+with cur as ({CURRENT_CANDLES_SQL}),
+c as (select {', '.join(f'count_if({c} is null) as not_null_{c}' for c in CANDLE_LOADS.fieldNames())},
+             count_if(high < low) as high_at_least_low from candle_loads),
+u as (unpivot c on {', '.join(f'not_null_{c}' for c in CANDLE_LOADS.fieldNames())}, high_at_least_low
+      into name check_name value failures),
+a as (select check_name, failures from u
+      union all
+      select 'unique_symbol_event_date', count(*) from (
+        select symbol, event_date from cur group by 1, 2 having count(*) > 1)),
+s as (select *, case when check_name in ('not_null_load_id', 'not_null_symbol', 'not_null_event_date',
+                                         'unique_symbol_event_date') then 'error' else 'warn' end as severity from a)
+select check_name, severity, failures, case when failures = 0 then 'pass' else severity end as status from s
+"""
