@@ -15,7 +15,8 @@ def spark():
     session = build_session(master="local[4]", app_name="candlelake-tests", shuffle_partitions=4,
                             extra={"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="candlelake-tests-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="candlelake-tests-"))
     yield session
     session.stop()
 
@@ -28,3 +29,14 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd() -> str:
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture()
+def workdir(spark):
+    from candlelake.session import new_work_dir
+    return new_work_dir(spark, "test")
