@@ -6,7 +6,9 @@ Each job reads the candle lake, keeps the current candle of every
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -153,6 +155,16 @@ def slice_candles(current: DataFrame, years: Iterable[int] | None = None,
     cond = F.lit(True)
     if years is not None:
         cond = cond & F.year("event_date").isin(list(years))
+        # The same slice as date ranges, which the Parquet reader can use to
+        # skip row groups; year() and month() themselves cannot be pushed.
+        spans = []
+        for y in sorted(set(years)):
+            for m in (sorted(set(months)) if months is not None else [None]):
+                lo = dt.date(y, m or 1, 1)
+                hi = dt.date(y + (m or 12) // 12, (m or 12) % 12 + 1, 1) - dt.timedelta(days=1)
+                spans.append(F.col("event_date").between(F.lit(lo), F.lit(hi)))
+        if spans:
+            cond = cond & reduce(lambda a, b: a | b, spans)
     if months is not None:
         cond = cond & F.month("event_date").isin(list(months))
     if symbols is not None:

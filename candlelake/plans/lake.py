@@ -177,7 +177,8 @@ def conform_source(df: DataFrame) -> DataFrame:
     day of that time."""
     if "event_date" not in df.columns and "open_time" in df.columns:
         df = df.withColumn("event_date", klines.epoch_ms_to_date(F.col("open_time").cast("bigint")))
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in S.CANDLE_LOADS.fields])
+    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                       for f in S.CANDLE_LOADS.fields])
 
 
 def sync_to_warehouse(spark: SparkSession, lake: DataFrame, paths: Paths) -> tuple[DataFrame, int]:
