@@ -67,13 +67,16 @@ class Paths:
 # --- ingest ---------------------------------------------------------------
 
 def chosen_candles(tickers: DataFrame, responses: DataFrame, runs: DataFrame, n: int = 50,
-                   limit: int = 730) -> DataFrame:
+                   limit: int = 730, decoded: DataFrame | None = None) -> DataFrame:
     """Per successful run, its top n USDT pairs and, per pair, the latest
     ``limit`` candles of its latest usable response (one array per pair,
-    newest first, one candle per UTC day)."""
+    newest first, one candle per UTC day). ``decoded`` may pass the
+    responses already decoded."""
     success = runs.where(F.col("status") == "success").select("load_id")
     top = ticker.top_pairs(tickers.join(success, "load_id", "left_semi"), n).select("load_id", "symbol")
-    decoded = klines.decode(responses.join(success, "load_id", "left_semi"))
+    if decoded is None:
+        decoded = klines.decode(responses)
+    decoded = decoded.join(success, "load_id", "left_semi")
     chosen = klines.latest_response_per_symbol(decoded).join(top, ["load_id", "symbol"], "left_semi")
     latest = chosen.select("load_id", "symbol", "response_id",
                            klines.keep_latest(F.col("candles"), limit).alias("c"))
@@ -84,10 +87,11 @@ def chosen_candles(tickers: DataFrame, responses: DataFrame, runs: DataFrame, n:
 
 
 def ingest_rows(tickers: DataFrame, responses: DataFrame, runs: DataFrame, n: int = 50,
-                limit: int = 730) -> DataFrame:
+                limit: int = 730, decoded: DataFrame | None = None) -> DataFrame:
     """Lake rows of every successful run: (load_id, symbol, event_date) and the measures."""
-    chosen = chosen_candles(tickers, responses, runs, n, limit)
-    exploded = chosen.select("load_id", "symbol", F.explode("candles").alias("c")).select("load_id", "symbol", "c.*")
+    chosen = chosen_candles(tickers, responses, runs, n, limit, decoded)
+    exploded = (chosen.select("load_id", "symbol", F.explode_outer("candles").alias("c"))
+                .where(F.col("c").isNotNull()).select("load_id", "symbol", "c.*"))
     return klines.conform(exploded).select(*LAKE_ROW)
 
 
@@ -101,14 +105,26 @@ def run_ingest(spark: SparkSession, tickers: DataFrame, responses: DataFrame, ru
     kept in the quarantine table with their reason. After the first append
     the audit pin is set to the first load id appended, and never moved."""
     lake = store.create_if_absent(spark, paths.lake, paths.lake_layout)
-    done = lake.select("load_id").distinct()
-    new_runs = runs.join(done, "load_id", "left_anti")
-    new_responses = responses.join(new_runs.select("load_id"), "load_id", "left_semi")
-    rows = ingest_rows(tickers, new_responses, new_runs, n, limit)
-    metrics = store.append(rows, paths.lake, paths.lake_layout, {"first_load": F.min("load_id")})
-    bad = klines.quarantine(klines.decode(new_responses))
-    store.create_if_absent(spark, paths.quarantine, QUARANTINE)
-    quarantined = store.append(bad, paths.quarantine, QUARANTINE)["rows"]
+    # The runs still to append are fixed before anything is written: a plan
+    # that anti-joins the lake would otherwise be re-evaluated after the
+    # append and see its own rows. Run ids are few (one per ingest run).
+    pending = [r.load_id for r in runs.join(lake.select("load_id").distinct(), "load_id", "left_anti")
+               .select("load_id").distinct().collect()]
+    if not pending:
+        return {"rows": 0, "quarantined": 0, "pin": None}
+    keep = F.col("load_id").isin(pending)
+    new_runs = runs.where(keep)
+    new_responses = responses.where(keep)
+    # The decoded responses feed both the lake rows and the quarantine; they
+    # are cached for this call (memory and disk; a lost block is recomputed).
+    decoded = klines.decode(new_responses).persist()
+    try:
+        rows = ingest_rows(tickers, new_responses, new_runs, n, limit, decoded)
+        metrics = store.append(rows, paths.lake, paths.lake_layout, {"first_load": F.min("load_id")})
+        store.create_if_absent(spark, paths.quarantine, QUARANTINE)
+        quarantined = store.append(klines.quarantine(decoded), paths.quarantine, QUARANTINE)["rows"]
+    finally:
+        decoded.unpersist()
     pin = None
     if metrics.get("rows", 0):
         pin = store.create_pin(spark, paths.pins, store.read_table(spark, paths.lake, paths.lake_layout),
@@ -140,7 +156,8 @@ def latest_history(tickers: DataFrame, responses: DataFrame, runs: DataFrame, n:
     latest = with_snapshot.agg(F.max("load_id")).scalar()
     chosen = chosen_candles(*[df.where(F.col("load_id") == latest) for df in (tickers, responses, runs)],
                             n, limit)
-    c = chosen.select("symbol", F.explode(klines.keep_latest(F.col("candles"), limit)).alias("c"))
+    c = (chosen.select("symbol", F.explode_outer(klines.keep_latest(F.col("candles"), limit)).alias("c"))
+         .where(F.col("c").isNotNull()))
     return c.select(klines.epoch_ms_to_timestamp(F.col("c.open_time_ms")).alias("open_time"),
                     "c.open", "c.high", "c.low", "c.close", "c.volume",
                     klines.epoch_ms_to_timestamp(F.col("c.close_time_ms")).alias("close_time"),

@@ -88,7 +88,8 @@ def latest_candles(decoded: DataFrame, limit: int = 730) -> DataFrame:
     """Per (load_id, symbol): the latest ``limit`` candles of its chosen response."""
     chosen = klines.latest_response_per_symbol(decoded)
     return (chosen.select("load_id", "symbol", "response_id",
-                          F.explode(klines.keep_latest(F.col("candles"), limit)).alias("c"))
+                          F.explode_outer(klines.keep_latest(F.col("candles"), limit)).alias("c"))
+            .where(F.col("c").isNotNull())
             .select("load_id", "symbol", "response_id", "c.*"))
 
 
@@ -242,7 +243,7 @@ def check_open_times_increasing(spark: SparkSession, data_dir: str) -> DataFrame
         p["previous_open_time"].alias("previous_open_time")))
     bad = F.filter(numbered, lambda p: p["open_time"].isNotNull() & p["previous_open_time"].isNotNull()
                    & (p["open_time"] <= p["previous_open_time"]))
-    return (times.select("response_id", F.explode(bad).alias("v"))
+    return (times.select("response_id", F.explode_outer(bad).alias("v")).where(F.col("v").isNotNull())
             .select("response_id", "v.position", "v.open_time", "v.previous_open_time"))
 
 
@@ -273,7 +274,7 @@ def check_candle_ranges_exclusive(spark: SparkSession, data_dir: str) -> DataFra
         x["lower_bound"].isNull() | x["upper_bound"].isNull()
         | F.coalesce(x["lower_bound"] >= x["upper_bound"], F.lit(True))
         | F.coalesce(x["upper_bound"] > x["next_lower_bound"], F.lit(False))))
-    return (sorted_ranges.select("response_id", F.explode(bad).alias("v"))
+    return (sorted_ranges.select("response_id", F.explode_outer(bad).alias("v")).where(F.col("v").isNotNull())
             .select("response_id", "v.lower_bound", "v.upper_bound", "v.next_lower_bound"))
 
 
