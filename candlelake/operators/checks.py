@@ -240,3 +240,35 @@ def moving_stdev_outliers(df: DataFrame, value: str, order: str, group_by: Seque
     z = F.try_divide(F.col("d") - F.col("m"), F.nullif(F.col("s"), F.lit(0.0)))
     out = out.withColumn("z", z).where(F.col("_from_end") <= test_periods)
     return out.where((F.col("z") > up) | (F.col("z") < -lo)).drop("_x", "_from_end")
+
+
+def column_contract(df: DataFrame, expected: Sequence[tuple[str, str]], transform: str = "upper") -> DataFrame:
+    """Compare a table's columns with a contract of (name, Spark type name).
+
+    Names are compared after ``transform`` (``upper``, ``lower`` or none).
+    One row per name in either: expected and actual 1-based positions and
+    types, and a status, the first that applies of ``missing``,
+    ``unexpected``, ``type_mismatch``, ``position_mismatch`` or ``ok``. The
+    inputs are schema metadata, a handful of rows built on the driver."""
+    norm = {"upper": str.upper, "lower": str.lower}.get(transform, lambda x: x)
+    spark = df.sparkSession
+    exp = spark.createDataFrame([(norm(n), i + 1, t) for i, (n, t) in enumerate(expected)],
+                                "column_name string, expected_position int, expected_type string")
+    act = spark.createDataFrame([(norm(f.name), i + 1, f.dataType.simpleString())
+                                 for i, f in enumerate(df.schema.fields)],
+                                "_name string, actual_position int, actual_type string")
+    both = exp.join(act, F.col("column_name") == F.col("_name"), "full")
+    status = (F.when(F.col("actual_position").isNull(), "missing")
+              .when(F.col("expected_position").isNull(), "unexpected")
+              .when(F.col("expected_type") != F.col("actual_type"), "type_mismatch")
+              .when(F.col("expected_position") != F.col("actual_position"), "position_mismatch")
+              .otherwise("ok"))
+    return both.select(F.coalesce("column_name", "_name").alias("column_name"), "expected_position",
+                       "actual_position", "expected_type", "actual_type", status.alias("status"))
+
+
+def assert_contract(report: DataFrame) -> None:
+    """Refuse to go on when any column is not ``ok``."""
+    bad = report.where(F.col("status") != "ok").select("column_name", "status").collect()
+    if bad:
+        raise ValueError("column contract not met: " + ", ".join(f"{r.column_name} {r.status}" for r in bad))

@@ -16,7 +16,7 @@ from candlelake.operators.dedup import current_candles
 from candlelake.operators.reconcile import orphans
 from candlelake.plans.dashboards import CURRENT_CANDLES_SQL
 from candlelake.schema import CANDLE_LOADS, LAKE_COLUMNS
-from candlelake.sources.tables import candle_loads, load_runs, ticker_snapshots, trading_pairs
+from candlelake.sources.tables import candle_loads, load_runs, table_path, ticker_snapshots, trading_pairs
 
 ROW_KEY = ["load_id", "symbol", "event_date"]
 
@@ -645,3 +645,44 @@ s as (select *, case when check_name in ('not_null_load_id', 'not_null_symbol',
                                          'unique_symbol_event_date') then 'error' else 'warn' end as severity from a)
 select check_name, severity, failures, case when failures = 0 then 'pass' else severity end as status from s
 """
+
+
+# The lake's column contract, in order: names and Spark type names.
+LAKE_CONTRACT = [
+    ("load_id", "bigint"), ("symbol", "string"), ("event_date", "date"), ("open", "double"),
+    ("high", "double"), ("low", "double"), ("close", "double"), ("volume", "double"),
+    ("quote_asset_volume", "double"), ("number_of_trades", "bigint"), ("taker_buy_base", "double"),
+    ("taker_buy_quote", "double"),
+]
+
+
+def contract_checked_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake's landed schema against its column contract (names upper-cased)."""
+    landed = spark.read.parquet(table_path(data_dir, "candle_loads"))
+    return checks.column_contract(landed, LAKE_CONTRACT)
+
+
+def checked_write(df: DataFrame, path: str, contract=LAKE_CONTRACT, mode: str = "append") -> None:
+    """Write a table only when its columns meet the contract."""
+    checks.assert_contract(checks.column_contract(df, contract))
+    df.write.mode(mode).parquet(path)
+
+
+CONTRACT_CHECKED_LOAD_SQL = """
+with expected as (select * from (values
+  ('LOAD_ID', 1, 'bigint'), ('SYMBOL', 2, 'string'), ('EVENT_DATE', 3, 'date'), ('OPEN', 4, 'double'),
+  ('HIGH', 5, 'double'), ('LOW', 6, 'double'), ('CLOSE', 7, 'double'), ('VOLUME', 8, 'double'),
+  ('QUOTE_ASSET_VOLUME', 9, 'double'), ('NUMBER_OF_TRADES', 10, 'bigint'), ('TAKER_BUY_BASE', 11, 'double'),
+  ('TAKER_BUY_QUOTE', 12, 'double')) t(column_name, expected_position, expected_type)),
+actual as (select upper(column_name) as name, cast(ordinal_position as integer) as actual_position,
+                  case data_type when 'BIGINT' then 'bigint' when 'VARCHAR' then 'string' when 'DATE' then 'date'
+                                 when 'DOUBLE' then 'double' when 'INTEGER' then 'int' else lower(data_type) end
+                    as actual_type
+           from information_schema.columns where table_name = 'candle_loads')
+select coalesce(e.column_name, a.name) as column_name, cast(e.expected_position as integer) as expected_position,
+       a.actual_position, e.expected_type, a.actual_type,
+       case when a.name is null then 'missing' when e.column_name is null then 'unexpected'
+            when e.expected_type <> a.actual_type then 'type_mismatch'
+            when e.expected_position <> a.actual_position then 'position_mismatch' else 'ok' end as status
+from expected e full join actual a on e.column_name = a.name
+"""

@@ -156,3 +156,17 @@ def test_fiscal_years_have_52_or_53_weeks(spark):
     periods = C.fiscal_periods(fy).where(F.col("fiscal_week_of_year") == 53).select(
         "fiscal_period_number", "fiscal_quarter_number", "fiscal_period_of_quarter").distinct().collect()
     assert [tuple(r) for r in periods] == [(12, 4, 3)]
+
+
+def test_column_contract_statuses(spark, workdir):
+    from candlelake.plans.quality import checked_write
+    df = spark.createDataFrame([(1, "a", 2.0)], "Load_Id bigint, extra string, symbol double")
+    got = {r.column_name: r.status for r in checks.column_contract(
+        df, [("load_id", "bigint"), ("symbol", "string"), ("event_date", "date")]).collect()}
+    assert got == {"LOAD_ID": "ok", "SYMBOL": "type_mismatch", "EVENT_DATE": "missing", "EXTRA": "unexpected"}
+    moved = spark.createDataFrame([("a", 1)], "symbol string, load_id bigint")
+    got = {r.column_name: r.status for r in checks.column_contract(
+        moved, [("load_id", "bigint"), ("symbol", "string")]).collect()}
+    assert got == {"LOAD_ID": "position_mismatch", "SYMBOL": "position_mismatch"}
+    with pytest.raises(ValueError):
+        checked_write(df, workdir + "/refused")
