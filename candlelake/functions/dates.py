@@ -109,3 +109,33 @@ def weeks_between(start: Column, end: Column) -> Column:
 def months_between(start: Column, end: Column) -> Column:
     """Month boundaries crossed: difference of year * 12 + month."""
     return ((F.year(end) * 12 + F.month(end)) - (F.year(start) * 12 + F.month(start))).cast("int")
+
+
+def n_days_ago(n: int, d: Column) -> Column:
+    return F.date_sub(d, n)
+
+
+def n_days_away(n: int, d: Column) -> Column:
+    return F.date_add(d, n)
+
+
+def yesterday(d: Column) -> Column:
+    return F.date_sub(d, 1)
+
+
+def tomorrow(d: Column) -> Column:
+    return F.date_add(d, 1)
+
+
+def today(zone: str = DEFAULT_ZONE) -> Column:
+    """The current date in a zone (the session clock, read once per query)."""
+    return F.to_date(to_wall_clock(F.current_timestamp(), zone))
+
+
+def periods_since(d: Column, as_of: Column, period: str = "day") -> Column:
+    """Period boundaries crossed between a value and the as-of time: both
+    are truncated to the period first."""
+    unit = {"day": "DAY", "week": "WEEK", "month": "MONTH", "quarter": "QUARTER", "year": "YEAR"}[period]
+    if period == "week":
+        return weeks_between(d.cast("date"), as_of.cast("date"))
+    return F.timestamp_diff(unit, F.date_trunc(period, d.cast("timestamp")), F.date_trunc(period, as_of.cast("timestamp")))

@@ -42,6 +42,18 @@ def date_spine(spark: SparkSession, start: dt.date, end: dt.date, datepart: str
     raise ValueError(f"unsupported datepart {datepart!r}")
 
 
+def base_dates(spark: SparkSession, start_date: dt.date | None = None, end_date: dt.date | None = None,
+               n_dateparts: int | None = None, as_of: dt.date | None = None) -> DataFrame:
+    """Midnight timestamps of a daily spine: from start to end (end
+    excluded), or the ``n_dateparts`` days before ``as_of`` up to its
+    tomorrow. ``as_of`` stands in for today and must be given."""
+    if start_date is None or end_date is None:
+        if n_dateparts is None or as_of is None:
+            raise ValueError("give start_date and end_date, or n_dateparts and as_of")
+        start_date, end_date = as_of - dt.timedelta(days=n_dateparts), as_of + dt.timedelta(days=1)
+    return date_spine(spark, start_date, end_date).select(F.col("date_day").cast("timestamp").alias("date_day"))
+
+
 def spine_between(bounds: DataFrame, lo: str, hi: str, name: str = "date_day",
                   keys: tuple[str, ...] = (), include_end: bool = False) -> DataFrame:
     """Daily spine for each row of ``bounds`` from ``lo`` up to ``hi``

@@ -111,15 +111,23 @@ def union_by_name(relations: Mapping[str, DataFrame], source_column: str = "_sou
 
 
 def value_frequencies(df: DataFrame, column: str, max_records: int | None = None,
-                      where: Column | None = None) -> DataFrame:
-    """Distinct values, most frequent first, NULL included, ranked from 1.
+                      where: Column | None = None, default: list | None = None) -> DataFrame:
+    """Distinct values, most frequent first, NULL included, ranked from 1;
+    ``default`` values (count 0) when there are none.
 
-    Counting is a partial aggregate; only the per-value counts (one row per
-    distinct value) are ranked."""
+    Counting is a partial aggregate. With ``max_records`` the top values are
+    a distributed top-k; without it the ranking runs over one row per
+    distinct value, meant for columns with a bounded set of values."""
     src = df if where is None else df.where(where)
     counts = src.groupBy(column).agg(F.count(F.lit(1)).alias("n_rows"))
-    w = Window.orderBy(F.col("n_rows").desc(), F.col(column).asc_nulls_last())
-    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
+    order = [F.col("n_rows").desc(), F.col(column).asc_nulls_last()]
     if max_records is not None:
-        ranked = ranked.where(F.col("rank") <= max_records)
-    return ranked.select("rank", column, "n_rows")
+        counts = counts.orderBy(*order).limit(max_records)
+    ranked = counts.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    out = ranked.select("rank", column, "n_rows")
+    if default:
+        fallback = df.sparkSession.createDataFrame(
+            [(i + 1, v, 0) for i, v in enumerate(default)],
+            f"rank int, {column} {df.schema[column].dataType.simpleString()}, n_rows bigint")
+        out = out.unionByName(fallback.where(out.agg(F.count(F.lit(1))).scalar() == 0))
+    return out

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake import schema as S
+from candlelake.operators.reshape import union_by_name
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -41,3 +42,31 @@ def kline_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ticker_snapshots")
+
+
+def read_seed(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A small CSV lookup with a header and a declared schema; an empty
+    field is NULL."""
+    return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
+
+
+def shard_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Table folders or files whose path matches a glob pattern (``*`` and
+    ``?``, case as given), sorted. Only names come back to the driver."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(hpath) or []
+    return sorted(str(s.getPath().toString()) for s in found)
+
+
+def read_shards(spark: SparkSession, pattern: str, exclude: str | None = None,
+                source_column: str = "_source") -> DataFrame:
+    """One scan over every Parquet table matching a pattern (say, daily
+    shards ``events_2018*``), unioned by column name over their superset and
+    tagged with the shard name; ``exclude`` drops names containing it."""
+    paths = [p for p in shard_paths(spark, pattern) if not exclude or exclude not in p.rsplit("/", 1)[-1]]
+    if not paths:
+        raise ValueError(f"no table matches {pattern!r}")
+    shards = {p.rstrip("/").rsplit("/", 1)[-1].removesuffix(".parquet"): spark.read.parquet(p) for p in paths}
+    return union_by_name(shards, source_column)

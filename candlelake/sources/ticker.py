@@ -43,3 +43,19 @@ def top_pairs(tickers: DataFrame, n: int = 50, quote: str = "USDT") -> DataFrame
     return (candidates.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= n)
             .select("load_id", "rank", "symbol", "quote_volume"))
+
+
+# The 24-hour ticker fields the jobs read, as the exchange sends them.
+LANDED_TICKER_SCHEMA = ("symbol string, lastPrice string, priceChangePercent string, volume string, "
+                        "quoteVolume string, openTime long, closeTime long, count long")
+
+
+def read_landed_json(spark, path: str) -> DataFrame:
+    """Ticker snapshots landed as JSON arrays (one array per file), read with
+    an explicit schema into the ticker table's columns (without run and
+    fetch time, which the landing folder's metadata carries)."""
+    raw = spark.read.schema(LANDED_TICKER_SCHEMA).option("multiLine", True).json(path)
+    return raw.select("symbol", F.col("lastPrice").alias("last_price"),
+                      F.col("priceChangePercent").alias("price_change_percent"), "volume",
+                      F.col("quoteVolume").alias("quote_volume"), F.col("openTime").alias("open_time"),
+                      F.col("closeTime").alias("close_time"), F.col("count").alias("trade_count"))
