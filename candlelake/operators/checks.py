@@ -272,3 +272,32 @@ def assert_contract(report: DataFrame) -> None:
     bad = report.where(F.col("status") != "ok").select("column_name", "status").collect()
     if bad:
         raise ValueError("column contract not met: " + ", ".join(f"{r.column_name} {r.status}" for r in bad))
+
+
+_OPS = {">": lambda a, b: a > b, ">=": lambda a, b: a >= b, "=": lambda a, b: a == b,
+        "!=": lambda a, b: a != b, "<": lambda a, b: a < b, "<=": lambda a, b: a <= b}
+
+
+def _threshold(failures: Column, rule: str) -> Column:
+    """A rule such as ``>0`` or ``>=10`` applied to a failure count."""
+    rule = rule.replace(" ", "")
+    for op in (">=", "<=", "!=", ">", "<", "="):
+        if rule.startswith(op):
+            return _OPS[op](failures, F.lit(int(rule[len(op):])))
+    raise ValueError(f"bad threshold {rule!r}")
+
+
+def check_status(failures: Column, severity: Column | str, warn_if: str = ">0", error_if: str = ">0") -> Column:
+    """``pass``, ``warn`` or ``error`` for a failure count. An error-severity
+    check errors when ``error_if`` holds; any check warns when ``warn_if``
+    holds; otherwise it passes."""
+    sev = F.lit(severity) if isinstance(severity, str) else severity
+    return (F.when((sev == "error") & _threshold(failures, error_if), F.lit("error"))
+            .when(_threshold(failures, warn_if), F.lit("warn"))
+            .otherwise(F.lit("pass")))
+
+
+def keep_failures(violations: dict[str, DataFrame], folder: str) -> None:
+    """Write the violating rows of each failing check under ``folder/<check>``."""
+    for name, rows in violations.items():
+        rows.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{name}")

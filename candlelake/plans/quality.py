@@ -586,13 +586,38 @@ def validation_checks(lake: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     return lake_part.unionByName(dup), severity
 
 
+def validation_violations(lake: DataFrame) -> dict[str, DataFrame]:
+    """The violating rows behind each check of ``validation_checks``."""
+    rows = {f"not_null_{c}": lake.where(F.col(c).isNull()) for c in CANDLE_LOADS.fieldNames()}
+    rows["high_at_least_low"] = lake.where(F.col("high") < F.col("low"))
+    rows["unique_symbol_event_date"] = checks.duplicate_keys(current_candles(lake), ["symbol", "event_date"])
+    return rows
+
+
+def build_validation_report(lake: DataFrame, warn_if: str = ">0", error_if: str = ">0",
+                            failures_dir: str | None = None) -> DataFrame:
+    """The report of the lake and fact checks: failures, severity and status
+    (``warn_if`` and ``error_if`` are thresholds on the failure count). With
+    ``failures_dir`` the violating rows of every failing check are kept
+    there. The report has one row per check, so reading it back to pick the
+    failing checks moves a handful of rows."""
+    report, severity = validation_checks(lake)
+    sev = F.create_map(*[x for k, v in severity.items() for x in (F.lit(k), F.lit(v))])
+    out = report.select("check_name", sev[F.col("check_name")].alias("severity"), "failures")
+    out = out.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass"))
+                         .otherwise(checks.check_status(F.col("failures"), F.col("severity"), warn_if, error_if)))
+    if failures_dir:
+        failing = [r.check_name for r in out.where(F.col("failures") > 0).select("check_name").collect()]
+        rows = validation_violations(lake)
+        checks.keep_failures({name: rows[name] for name in failing}, failures_dir)
+    return out
+
+
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per data check of the lake and fact: failures and status."""
-    report, severity = validation_checks(candle_loads(spark, data_dir))
-    sev = F.create_map(*[x for k, v in severity.items() for x in (F.lit(k), F.lit(v))])
-    return report.select("check_name", sev[F.col("check_name")].alias("severity"), "failures",
-                         F.when(F.col("failures") == 0, F.lit("pass"))
-                         .otherwise(sev[F.col("check_name")]).alias("status"))
+    report = build_validation_report(candle_loads(spark, data_dir))
+    # With the default thresholds a failing check takes its severity as status.
+    return report.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity")))
 
 
 def assert_publishable(report: DataFrame) -> None:

@@ -170,3 +170,15 @@ def test_column_contract_statuses(spark, workdir):
     assert got == {"LOAD_ID": "position_mismatch", "SYMBOL": "position_mismatch"}
     with pytest.raises(ValueError):
         checked_write(df, workdir + "/refused")
+
+
+def test_check_status_thresholds_and_kept_failures(spark, sf0001, workdir):
+    from candlelake.plans.quality import build_validation_report
+    from candlelake.sources.tables import candle_loads
+    df = spark.createDataFrame([(0, "error"), (3, "error"), (3, "warn"), (20, "error")], "n int, sev string")
+    got = [r.s for r in df.select(checks.check_status(F.col("n"), F.col("sev"), ">0", ">=10").alias("s")).collect()]
+    assert got == ["pass", "warn", "warn", "error"]
+    report = build_validation_report(candle_loads(spark, sf0001), failures_dir=workdir + "/failures")
+    failing = {r.check_name: r.failures for r in report.where("failures > 0").collect()}
+    for name, n in failing.items():
+        assert spark.read.parquet(f"{workdir}/failures/{name}").count() == n
