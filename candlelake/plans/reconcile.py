@@ -101,3 +101,41 @@ select coalesce(a.symbol, b.symbol) as symbol, coalesce(e, 0) as expression, coa
        coalesce(e, 0) - coalesce(c, 0) as diff, abs(coalesce(e, 0) - coalesce(c, 0)) <= 0 as passes
 from a full join b on a.symbol is not distinct from b.symbol
 """
+
+
+def lake_growth_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load: rows it appended, days and symbols it touched, how many of
+    its rows are current in the fact and how many later loads superseded.
+
+    Every run re-fetches history, so the lake grows by a full window per run
+    while the fact grows by the new days only; this tracks both for storage
+    and upsert sizing. Two partial aggregates joined on the load id."""
+    lake = candle_loads(spark, data_dir)
+    appended = lake.groupBy("load_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("event_date").alias("days"),
+        F.countDistinct("symbol").alias("symbols"), F.min("event_date").alias("first_day"),
+        F.max("event_date").alias("last_day"))
+    current = (current_candles(lake, keep_load_id=True).groupBy("load_id")
+               .agg(F.count(F.lit(1)).alias("current_rows")))
+    out = appended.join(current, "load_id", "left").withColumn(
+        "current_rows", F.coalesce(F.col("current_rows"), F.lit(0)))
+    return out.select("load_id", "rows", "days", "symbols", "first_day", "last_day", "current_rows",
+                      (F.col("rows") - F.col("current_rows")).alias("superseded_rows"))
+
+
+LAKE_GROWTH_BY_LOAD_SQL = f"""
+with cur as (select load_id from (
+  select load_id, row_number() over (
+    partition by symbol, event_date
+    order by load_id desc, close desc nulls last, high desc nulls last, low desc nulls last,
+             open desc nulls last, volume desc nulls last, quote_asset_volume desc nulls last,
+             number_of_trades desc nulls last, taker_buy_base desc nulls last,
+             taker_buy_quote desc nulls last) as rn
+  from candle_loads) where rn = 1),
+c as (select load_id, count(*) as current_rows from cur group by load_id),
+a as (select load_id, count(*) as rows, count(distinct event_date) as days, count(distinct symbol) as symbols,
+             min(event_date) as first_day, max(event_date) as last_day from candle_loads group by load_id)
+select a.load_id, rows, days, symbols, first_day, last_day, coalesce(current_rows, 0) as current_rows,
+       rows - coalesce(current_rows, 0) as superseded_rows
+from a left join c on a.load_id = c.load_id
+"""
