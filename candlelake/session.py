@@ -14,7 +14,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -29,6 +28,10 @@ def build_session(master: str | None = None, app_name: str = "candlelake",
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if not (master or "").startswith("local"):
+        # On a shared cluster, coalesce shuffle partitions to the advisory
+        # size rather than keeping them many and small.
+        conf["spark.sql.adaptive.coalescePartitions.parallelismFirst"] = "false"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
