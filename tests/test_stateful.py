@@ -100,7 +100,9 @@ def test_refresh_resumes_after_a_stop(spark, sf001, workdir):
     assert L.refresh(spark, *inputs(spark, sf001), stopped, max_runs=1) == 1
     assert L.refresh(spark, *inputs(spark, sf001), stopped) >= 1
     assert L.refresh(spark, *inputs(spark, sf001), stopped) == 0
-    read = lambda p: rows_of(store.read_table(spark, p.fact, p.fact_layout))
+    def read(p):
+        return rows_of(store.read_table(spark, p.fact, p.fact_layout))
+
     assert read(one_pass) == read(stopped)
     reports = spark.read.parquet(stopped.reports)
     assert reports.select("model", "column_name").distinct().count() == 22
