@@ -254,13 +254,12 @@ def fact_view(fact: DataFrame) -> DataFrame:
 def upsert_fact(spark: SparkSession, batch: DataFrame, paths: Paths) -> None:
     """Upsert lake rows into the fact, rewriting only touched date partitions.
 
-    The batch is validated first: rows with a NULL load id, symbol or day
-    cannot be keyed, and publishing stops if any exist."""
-    keyless = batch.where(F.col("load_id").isNull() | F.col("symbol").isNull() | F.col("event_date").isNull())
-    if keyless.limit(1).count():
-        raise RuntimeError("batch has rows with a NULL load_id, symbol or event_date; fact not published")
+    The merged partitions are validated while they are staged: a row with a
+    NULL load id, symbol or day cannot be keyed, and if any exists nothing
+    is published."""
+    keyless = F.col("load_id").isNull() | F.col("symbol").isNull() | F.col("event_date").isNull()
     store.upsert_partitions(spark, paths.fact, paths.fact_layout, batch.select(*LAKE_ROW), merge_fact,
-                            paths.stage)
+                            paths.stage, reject_if=keyless)
 
 
 def upsert_daily_fact(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:

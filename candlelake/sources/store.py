@@ -115,33 +115,46 @@ def overwrite(df: DataFrame, path: str, layout: Layout) -> None:
 
 
 def upsert_partitions(spark: SparkSession, path: str, layout: Layout, batch: DataFrame,
-                      merge: Callable[[DataFrame], DataFrame], stage_root: str) -> None:
+                      merge: Callable[[DataFrame], DataFrame], stage_root: str,
+                      reject_if: Column | None = None) -> dict:
     """Replace matching keys, insert new keys and keep the rest, rewriting
     only the partitions the batch touches.
 
     ``merge`` turns the union of a touched partition's old rows and the
-    batch into the partition's new contents; it must be idempotent. On
-    first use the table is created from the merged batch. Otherwise the
+    batch into the partition's new contents; it must be idempotent. The
     touched partitions are read (pruned through a semi join on the partition
-    column), merged, staged in a folder of their own and swapped in by a
-    dynamic partition overwrite. Staging makes the read and the overwrite two
-    jobs, so a partition is never read while it is replaced. The swap is per
-    partition, not atomic across partitions; re-running the batch repairs a
-    stop half way."""
+    column), merged and staged in a folder of their own; rows matching
+    ``reject_if`` are counted while staging, and if there are any nothing is
+    published. Otherwise the staged partitions are swapped in by a dynamic
+    partition overwrite (which also creates the table on first use). Staging
+    keeps the read and the overwrite in separate jobs, so a partition is never
+    read while it is replaced. The swap is per partition, not atomic across
+    partitions; re-running the batch repairs a stop half way. Returns the
+    staged row count."""
     batch = batch.select(*layout.schema.fieldNames())
-    if not path_exists(spark, path):
-        layout.writer(merge(batch), "overwrite").parquet(path)
-        return
-    key = layout.partition
-    stored = spark.read.schema(layout.stored()).parquet(path)
-    with_key = layout.prepare(batch) if layout.derive is not None else batch
-    touched = with_key.select(key).distinct()
-    old = stored.join(touched, key, "left_semi").select(*layout.schema.fieldNames())
+    if path_exists(spark, path):
+        key = layout.partition
+        stored = spark.read.schema(layout.stored()).parquet(path)
+        with_key = layout.prepare(batch) if layout.derive is not None else batch
+        touched = with_key.select(key).distinct()
+        old = stored.join(touched, key, "left_semi").select(*layout.schema.fieldNames())
+        merged = merge(old.unionByName(batch))
+    else:
+        merged = merge(batch)
     stage = f"{stage_root.rstrip('/')}/_stage-{uuid.uuid4().hex[:12]}"
-    layout.writer(merge(old.unionByName(batch)), "overwrite").parquet(stage)
+    obs = Observation(f"upsert-{uuid.uuid4().hex[:8]}")
+    rejected = F.count_if(F.coalesce(reject_if, F.lit(False))) if reject_if is not None else F.lit(0)
+    observed = merged.observe(obs, F.count(F.lit(1)).alias("rows"), rejected.alias("rejected"))
+    layout.writer(observed, "overwrite").parquet(stage)
+    metrics = dict(obs.get)
+    if metrics.get("rejected", 0):
+        remove_own_folder(spark, stage)
+        raise RuntimeError(f"{metrics['rejected']} rows failed validation; nothing published to {path}")
     staged = spark.read.schema(layout.stored()).parquet(stage)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path)
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(layout.partition).parquet(path))
     remove_own_folder(spark, stage)
+    return metrics
 
 
 PIN = plain(T.StructType([
