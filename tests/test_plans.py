@@ -9,10 +9,11 @@ from tests.test_reference_sql import CASES
 
 @pytest.mark.parametrize("module,name", [c.values for c in CASES if not c.values[0].endswith(".lake")
                                           and ".streaming." not in c.values[0]])
-def test_no_python_udf_in_plan(spark, sf0001, module, name):
+def test_no_python_udf_or_cross_join_in_plan(spark, sf0001, module, name):
     df = getattr(importlib.import_module(module), name)(spark, sf0001)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert node not in plan
 
 
 def test_dashboard_slice_pushes_date_ranges(spark, sf0001):
