@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _cond(row_condition: Column | str | None) -> Column:
@@ -141,24 +142,71 @@ def stale_groups(df: DataFrame, field: str, group_by: Sequence[str], threshold:
             .where(F.col("last_date") < threshold))
 
 
+def neighbour_in_order(df: DataFrame, value: str, sort_by: Sequence[str], group_by: Sequence[str] = (),
+                       name: str | None = None, following: bool = False, buckets: int = 64) -> DataFrame:
+    """Each row with ``name``: the ``value`` of the row before it (or, with
+    ``following``, after it) in ``sort_by`` order, NULLs first, per group.
+
+    With groups this is ``lag``/``lead`` over a window partitioned by the
+    group. With no group a plain window would put the whole table in one
+    task, so rows are range-bucketed on the first sort key (boundaries from
+    an approximate quantile sketch; equal keys share a bucket), the window
+    runs within buckets, and a bucket's first (or last) row takes its
+    neighbour from the adjacent non-empty bucket through a table of one row
+    per bucket."""
+    name = name or ("next_" if following else "previous_") + value
+    order = [F.col(c).asc_nulls_first() for c in sort_by]
+    shift = F.lead if following else F.lag
+    if group_by:
+        return df.withColumn(name, shift(value).over(Window.partitionBy(*group_by).orderBy(*order)))
+    key_type = df.schema[sort_by[0]].dataType
+    if isinstance(key_type, T.DateType):
+        key = F.unix_date(F.col(sort_by[0]))
+    elif isinstance(key_type, (T.TimestampType, T.TimestampNTZType)):
+        key = F.unix_micros(F.col(sort_by[0]).cast("timestamp"))
+    elif isinstance(key_type, T.NumericType):
+        key = F.col(sort_by[0])
+    else:
+        # No quantile sketch for this type: one ordered window over the table.
+        return df.withColumn(name, shift(value).over(Window.orderBy(*order)))
+    keyed = df.withColumn("_key", key.cast("double"))
+    cuts = sorted(set(keyed.approxQuantile("_key", [i / buckets for i in range(1, buckets)], 0.001)))
+    bucket = F.lit(0)
+    for i, cut in enumerate(cuts):
+        bucket = F.when(F.col("_key") > F.lit(cut), F.lit(i + 1)).otherwise(bucket)
+    b = keyed.withColumn("_bucket", F.when(F.col("_key").isNull(), F.lit(-1)).otherwise(bucket)).drop("_key")
+    w = Window.partitionBy("_bucket").orderBy(*order)
+    b = (b.withColumn("_rn", F.row_number().over(w))
+         .withColumn("_rn_desc", F.row_number().over(Window.partitionBy("_bucket").orderBy(
+             *[F.col(c).desc_nulls_last() for c in sort_by])))
+         .withColumn(name, shift(value).over(w)))
+    edge_rank = "_rn" if following else "_rn_desc"
+    edges = (b.where(F.col(edge_rank) == 1).select("_bucket", F.col(value).alias("_edge"))
+             .withColumn("_carry", (F.lead if following else F.lag)("_edge").over(Window.orderBy("_bucket"))))
+    first = "_rn_desc" if following else "_rn"
+    out = b.join(edges.select("_bucket", "_carry"), "_bucket", "left")
+    return (out.withColumn(name, F.when(F.col(first) == 1, F.col("_carry")).otherwise(F.col(name)))
+            .drop("_bucket", "_rn", "_rn_desc", "_carry"))
+
+
 def sequence_breaks(df: DataFrame, column: str, group_by: Sequence[str], interval: int = 1,
                     datepart: str | None = "day") -> DataFrame:
     """Values that are not the previous value plus the interval; the first
     value of each group passes. Repeated values are collapsed first.
 
-    Partitioned by the group, so one task sees one series; a series is the
-    distinct values of one group, bounded by the calendar for daily data."""
-    w = Window.partitionBy(*group_by).orderBy(F.col(column).asc())
-    prev = F.lag(column).over(w)
+    With a group, one task sees one series (for daily data, bounded by the
+    calendar); without one, the series is range-bucketed (see
+    ``neighbour_in_order``)."""
+    prev = F.col("previous_" + column)
     if datepart == "day":
-        expected = F.date_add(F.col("previous_" + column), interval)
+        expected = F.date_add(prev, interval)
     elif datepart:
-        expected = F.timestamp_add(datepart, F.lit(interval), F.col("previous_" + column))
+        expected = F.timestamp_add(datepart, F.lit(interval), prev)
     else:
-        expected = F.col("previous_" + column) + interval
+        expected = prev + interval
     distinct = df.select(*group_by, column).where(F.col(column).isNotNull()).distinct()
-    return (distinct.withColumn("previous_" + column, prev)
-            .where(F.col("previous_" + column).isNotNull() & (F.col(column) != expected)))
+    return (neighbour_in_order(distinct, column, [column], group_by)
+            .where(prev.isNotNull() & (F.col(column) != expected)))
 
 
 def ranges_overlap(df: DataFrame, lower: str, upper: str, partition_by: Sequence[str],
@@ -168,13 +216,12 @@ def ranges_overlap(df: DataFrame, lower: str, upper: str, partition_by: Sequence
     Needs lower < upper (<= with zero length allowed); upper <= next lower
     (``allowed``), = (``not_allowed``) or < (``required``). NULL bounds fail;
     the last range of a partition is exempt from the second rule."""
-    w = Window.partitionBy(*partition_by).orderBy(F.col(lower).asc(), F.col(upper).asc())
-    nxt = F.lead(lower).over(w)
+    with_next = neighbour_in_order(df, lower, [lower, upper], partition_by, name="next_" + lower, following=True)
     lo, hi, nl = F.col(lower), F.col(upper), F.col("next_" + lower)
     valid = (lo <= hi) if zero_length_allowed else (lo < hi)
     rule = {"allowed": hi <= nl, "not_allowed": hi == nl, "required": hi < nl}[gaps]
     bad = lo.isNull() | hi.isNull() | ~valid | (nl.isNotNull() & ~rule)
-    return df.withColumn("next_" + lower, nxt).where(bad)
+    return with_next.where(bad)
 
 
 def distinct_outside(df: DataFrame, column: str, values: Sequence) -> DataFrame:

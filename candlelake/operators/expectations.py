@@ -145,33 +145,9 @@ def not_match_patterns(df: DataFrame, column: str, patterns: Sequence[str], matc
 
 def previous_in_order(df: DataFrame, value: str, sort_by: str, group_by: Sequence[str] = (),
                       buckets: int = 64) -> DataFrame:
-    """Each row with ``previous_<value>``, the value of the row before it in
-    ``sort_by`` order (within each group).
-
-    With groups this is ``lag`` over a window partitioned by the group. With
-    no group a plain window would put the whole table in one task, so rows
-    are range-bucketed on the sort key (boundaries from an approximate
-    quantile sketch), ``lag`` runs within buckets, and the first row of each
-    bucket takes the last value of the previous non-empty bucket from a
-    table of one row per bucket."""
-    prev = f"previous_{value}"
-    if group_by:
-        w = Window.partitionBy(*group_by).orderBy(F.col(sort_by).asc_nulls_first())
-        return df.withColumn(prev, F.lag(value).over(w))
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(df.approxQuantile(sort_by, probs, 0.001)))
-    bucket = F.lit(0)
-    for i, cut in enumerate(cuts):
-        bucket = F.when(F.col(sort_by) > F.lit(cut), F.lit(i + 1)).otherwise(bucket)
-    bucket = F.when(F.col(sort_by).isNull(), F.lit(-1)).otherwise(bucket)
-    b = df.withColumn("_bucket", bucket)
-    w = Window.partitionBy("_bucket").orderBy(F.col(sort_by).asc_nulls_first())
-    b = b.withColumn("_rn", F.row_number().over(w)).withColumn(prev, F.lag(value).over(w))
-    last = (b.groupBy("_bucket").agg(F.max_by(value, F.struct(F.col(sort_by), F.col("_rn"))).alias("_last"))
-            .withColumn("_carry", F.lag("_last").over(Window.orderBy("_bucket"))))
-    out = b.join(last.select("_bucket", "_carry"), "_bucket", "left")
-    return (out.withColumn(prev, F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col(prev)))
-            .drop("_bucket", "_rn", "_carry"))
+    """Each row with ``previous_<value>`` in ``sort_by`` order, per group;
+    without a group the table is range-bucketed rather than windowed whole."""
+    return checks.neighbour_in_order(df, value, [sort_by], group_by, buckets=buckets)
 
 
 def values_increasing(df: DataFrame, column: str, sort_column: str | None = None, strictly: bool = True,

@@ -182,3 +182,27 @@ def test_check_status_thresholds_and_kept_failures(spark, sf0001, workdir):
     failing = {r.check_name: r.failures for r in report.where("failures > 0").collect()}
     for name, n in failing.items():
         assert spark.read.parquet(f"{workdir}/failures/{name}").count() == n
+
+
+def test_ungrouped_neighbours_match_brute_force(spark):
+    import random
+    random.seed(3)
+    keys = random.sample(range(100000), 2500) + [None, None]
+    df = spark.createDataFrame([(k, k if k is None else k * 2) for k in keys], "k int, v int")
+    prev = {r.k: r.previous_v for r in checks.neighbour_in_order(df, "v", ["k"], buckets=8).collect()
+            if r.k is not None}
+    nxt = {r.k: r.next_v for r in checks.neighbour_in_order(df, "v", ["k"], following=True, buckets=8).collect()
+           if r.k is not None}
+    ordered = sorted(k for k in keys if k is not None)
+    assert prev == {k: (None if i == 0 else ordered[i - 1] * 2) for i, k in enumerate(ordered)}
+    assert nxt == {k: (ordered[i + 1] * 2 if i + 1 < len(ordered) else None) for i, k in enumerate(ordered)}
+
+
+def test_ungrouped_sequence_and_ranges(spark):
+    days = [D1 + dt.timedelta(days=i) for i in range(300) if i not in (50, 51, 200)]
+    df = spark.createDataFrame([(d,) for d in days], "d date")
+    got = sorted(r.d for r in checks.sequence_breaks(df, "d", []).collect())
+    assert got == [D1 + dt.timedelta(days=52), D1 + dt.timedelta(days=201)]
+    ranges = spark.createDataFrame([(i * 10, i * 10 + 10) for i in range(200)] + [(5, 8)], "lo int, hi int")
+    bad = sorted(r.lo for r in checks.ranges_overlap(ranges, "lo", "hi", []).collect())
+    assert bad == [0]
