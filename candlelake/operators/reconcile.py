@@ -25,6 +25,18 @@ def set_difference(a: DataFrame, b: DataFrame, columns: Sequence[str] | None = N
                     *cols))
 
 
+def equality_failures(a: DataFrame, b: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The equality check's fail metric as one row: differing rows of both
+    sides plus the absolute difference of the two row counts."""
+    diff = set_difference(a, b, columns).agg(F.count(F.lit(1)).alias("n"))
+    counts = (a.select(F.lit(1).alias("_a"), F.lit(0).alias("_b"))
+              .unionByName(b.select(F.lit(0).alias("_a"), F.lit(1).alias("_b")))
+              .agg(F.sum("_a").alias("ca"), F.sum("_b").alias("cb")))
+    return diff.select((F.col("n") + F.abs(F.coalesce(counts.select("ca").scalar(), F.lit(0))
+                                            - F.coalesce(counts.select("cb").scalar(), F.lit(0))))
+                       .alias("failures"))
+
+
 def histogram_difference(a: DataFrame, b: DataFrame, column: str) -> DataFrame:
     """(value, num_rows) pairs of each side's histogram missing from the other."""
     ha = a.groupBy(column).agg(F.count(F.lit(1)).alias("num_rows"))

@@ -76,10 +76,13 @@ def unpivot_text(df: DataFrame, ids: Sequence[str], exclude: Sequence[str] = (),
 
 def union_by_name(relations: Mapping[str, DataFrame], source_column: str = "_source",
                   column_override: Mapping[str, str] | None = None,
-                  include: Sequence[str] = (), exclude: Sequence[str] = ()) -> DataFrame:
+                  include: Sequence[str] = (), exclude: Sequence[str] = (),
+                  where: Column | str | None = None) -> DataFrame:
     """UNION ALL by name over the superset of columns, names matched ignoring
     case. A column missing from a relation is NULL there; the first type seen
-    wins unless overridden; ``source_column`` names each row's relation."""
+    wins unless overridden; ``source_column`` names each row's relation;
+    ``where`` filters every relation before the union (so it reaches each
+    scan)."""
     if include and exclude:
         raise ValueError("give include or exclude, not both")
     order: list[str] = []
@@ -99,6 +102,8 @@ def union_by_name(relations: Mapping[str, DataFrame], source_column: str = "_sou
     overrides = {k.lower(): v for k, v in (column_override or {}).items()}
     out = None
     for name, df in relations.items():
+        if where is not None:
+            df = df.where(F.expr(where) if isinstance(where, str) else where)
         present = {c.lower(): c for c in df.columns}
         cols = [F.lit(name).alias(source_column)]
         for k in order:

@@ -206,3 +206,11 @@ def test_ungrouped_sequence_and_ranges(spark):
     ranges = spark.createDataFrame([(i * 10, i * 10 + 10) for i in range(200)] + [(5, 8)], "lo int, hi int")
     bad = sorted(r.lo for r in checks.ranges_overlap(ranges, "lo", "hi", []).collect())
     assert bad == [0]
+
+
+def test_equality_failures_and_filtered_union(spark):
+    a = spark.createDataFrame([(1, "x"), (1, "x"), (2, "y")], "k int, v string")
+    b = spark.createDataFrame([(1, "x"), (3, "z")], "k int, v string")
+    assert reconcile.equality_failures(a, b).first().failures == 2 + 1
+    u = reshape.union_by_name({"a": a, "b": b}, where="k > 1")
+    assert sorted((r._source, r.k) for r in u.collect()) == [("a", 2), ("b", 3)]
