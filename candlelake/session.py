@@ -14,7 +14,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -43,7 +42,9 @@ def build_session(master: str | None = None, app_name: str = "candlelake",
 
 
 def configure(spark: SparkSession) -> None:
-    """Apply the runtime SQL settings to an existing session."""
+    """Apply the runtime SQL settings to an existing session. Jobs call this
+    when they read their inputs: day keys, midnights and wall-clock times are
+    defined in UTC, so the session zone must be UTC."""
     for key, value in DEFAULT_CONF.items():
         if key.startswith("spark.ui."):
             continue

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake import schema as S
+from candlelake.session import configure
 from candlelake.operators.reshape import union_by_name
 
 
@@ -19,6 +20,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Columns are selected in declared order and cast to the declared types, so
     a file written with wider or reordered columns reads the same way.
     """
+    configure(spark)
     declared = S.TABLES[name]
     df = spark.read.parquet(table_path(data_dir, name))
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
