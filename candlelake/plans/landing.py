@@ -3,7 +3,7 @@ quarantine, request statistics and in-response order checks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlelake.functions.text import regexp_position
@@ -328,3 +328,48 @@ select r.load_id, r.status, coalesce(responses, 0) as responses, coalesce(loadab
        coalesce(selected, 0) as selected, coalesce(covered, 0) as covered, cast(coalesce(candles, 0) as bigint) as candles
 from load_runs r left join per using (load_id) left join sel using (load_id) left join cov using (load_id)
 """
+
+
+def top_pairs_churn(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
+    """Pairs entering or leaving the top-n selection between consecutive
+    successful runs with a snapshot. A pair that drops out stops getting new
+    candles in the lake, so churn explains where a symbol's history ends.
+
+    Runs are numbered over the (small) table of run ids; each pair's
+    memberships are compared with ``lag``/``lead`` in a window per symbol,
+    bounded by the number of runs. ``entered`` is reported at the run where
+    the pair appears (not for the first run), ``left`` at the first run
+    without it, with the pair's last rank."""
+    runs = load_runs(spark, data_dir).where(F.col("status") == "success").select("load_id")
+    top = ticker.top_pairs(ticker_snapshots(spark, data_dir).join(runs, "load_id", "left_semi"), n)
+    run_ids = top.select("load_id").distinct()
+    numbered = run_ids.withColumn("run_no", F.row_number().over(Window.orderBy("load_id")))
+    last_run = numbered.agg(F.max("run_no")).scalar()
+    members = top.join(numbered, "load_id")
+    w = Window.partitionBy("symbol").orderBy("run_no")
+    m = (members.withColumn("_prev", F.lag("run_no").over(w))
+         .withColumn("_next", F.lead("run_no").over(w)))
+    entered = m.where((F.col("run_no") > 1) & (F.col("_prev").isNull() | (F.col("_prev") < F.col("run_no") - 1)))
+    left = m.where((F.col("run_no") < last_run)
+                   & (F.col("_next").isNull() | (F.col("_next") > F.col("run_no") + 1)))
+    left = (left.select("symbol", "rank", (F.col("run_no") + 1).alias("run_no"))
+            .join(numbered, "run_no"))
+    return (entered.select("load_id", "symbol", F.lit("entered").alias("change"), "rank")
+            .unionByName(left.select("load_id", "symbol", F.lit("left").alias("change"), "rank")))
+
+
+TOP_PAIRS_CHURN_SQL = f"""
+with c as (select t.load_id, t.symbol, max({_duck_decimal('quote_volume')}) as qv from ticker_snapshots t
+           where t.symbol like '%USDT' and t.load_id in (select load_id from load_runs where status = 'success')
+           group by 1, 2 having qv is not null),
+top as (select load_id, symbol, cast(row_number() over (partition by load_id order by qv desc, symbol) as integer) as rank
+        from c qualify rank <= 50),
+runs as (select load_id, row_number() over (order by load_id) as run_no from (select distinct load_id from top)),
+m as (select t.*, r.run_no from top t join runs r using (load_id)),
+s as (select *, lag(run_no) over (partition by symbol order by run_no) as prev,
+             lead(run_no) over (partition by symbol order by run_no) as nxt from m)
+select load_id, symbol, 'entered' as change, rank from s where run_no > 1 and (prev is null or prev < run_no - 1)
+union all
+select r.load_id, s.symbol, 'left', s.rank from s join runs r on r.run_no = s.run_no + 1
+where s.run_no < (select max(run_no) from runs) and (s.nxt is null or s.nxt > s.run_no + 1)
+"""
