@@ -1,5 +1,24 @@
 """Expectations over data. Each returns its violations; an empty result passes.
 
+Families and their functions: freshness (``recent_data``, grouped or not);
+row counts (``row_count_between``, ``row_count_equal``,
+``row_count_equal_other`` with a factor, ``aggregate_equal_other``); values of
+a column (``values_unique``, ``values_not_null``, ``values_null``,
+``values_in_set``, ``values_not_in_set``, ``values_between``,
+``lengths_between``, ``lengths_equal``, ``values_increasing`` with
+``decreasing``, ``match_patterns`` and ``not_match_patterns`` for regular
+expressions and LIKE patterns, single or lists, any or all); distinct values
+(``distinct_count_*``, ``distinct_values_vs_set``, ``distinct_count_equal_other``,
+``unique_share_between``, ``most_common_in_set``); statistics (``mean_between``,
+``median_between``, ``quantile_between``, ``stdev_between``, ``min_between``,
+``max_between``, ``sum_between``, ``unique_value_count_between``); several
+columns (``pair_greater_than``, ``pair_equal``, ``pair_in_set``,
+``unique_within_record``, ``multicolumn_sum_equal``, ``compound_unique``);
+completeness (``data_for_every_period``); table shape (``column_exists``,
+``column_count_between``, ``columns_match``, ``column_type_in``). Deviation
+checks are ``checks.outside_n_stdevs`` and ``checks.moving_stdev_outliers``;
+casing is ``checks.casing_variants``.
+
 Most are thin forms of the grouped aggregate check (``checks.expression_between``
 and ``checks.grouped_expression``) or of the cross-table comparison
 (``reconcile.compare_aggregates``). ``row_condition`` restricts the rows
