@@ -551,6 +551,21 @@ def required_columns_report(models: dict[str, DataFrame], columns=LAKE_COLUMNS)
     return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
+def enforce_required_columns(models: dict[str, DataFrame], failures_dir: str | None = None,
+                             columns=LAKE_COLUMNS) -> DataFrame:
+    """Run the not-null checks of each model, keep the NULL rows of every
+    failing (model, column) under ``failures_dir/<model>/<column>``, and stop
+    the run when any check fails. Returns the report when all pass. The
+    report has one row per (model, column), so reading it back is small."""
+    report = required_columns_report(models, columns)
+    failing = [(r.model, r.column_name) for r in report.where(F.col("status") == "fail").collect()]
+    if failures_dir:
+        checks.keep_failures({f"{m}/{c}": models[m].where(F.col(c).isNull()) for m, c in failing}, failures_dir)
+    if failing:
+        raise RuntimeError("not-null checks failed: " + ", ".join(f"{m}.{c}" for m, c in failing))
+    return report
+
+
 def validate_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 22 not-null checks of the staging table and the fact."""
     lake = candle_loads(spark, data_dir)

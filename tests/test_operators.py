@@ -214,3 +214,14 @@ def test_equality_failures_and_filtered_union(spark):
     assert reconcile.equality_failures(a, b).first().failures == 2 + 1
     u = reshape.union_by_name({"a": a, "b": b}, where="k > 1")
     assert sorted((r._source, r.k) for r in u.collect()) == [("a", 2), ("b", 3)]
+
+
+def test_enforce_required_columns_keeps_rows_and_fails(spark, workdir):
+    from candlelake.plans.quality import enforce_required_columns
+    good = lake(spark, [(1, "AUSDT", D1, 1.0, 2.0, 0.5, 1.5, 10.0, 15.0, 3, 5.0, 7.0)])
+    assert enforce_required_columns({"staging": good}).where("status = 'fail'").count() == 0
+    bad = lake(spark, [(1, "AUSDT", D1, None, 2.0, 0.5, 1.5, 10.0, 15.0, 3, 5.0, 7.0),
+                       (1, "AUSDT", D2, 1.0, 2.0, 0.5, 1.5, 10.0, 15.0, 3, 5.0, 7.0)])
+    with pytest.raises(RuntimeError):
+        enforce_required_columns({"staging": bad}, failures_dir=workdir + "/nulls")
+    assert spark.read.parquet(workdir + "/nulls/staging/open").count() == 1
