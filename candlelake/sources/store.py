@@ -24,21 +24,35 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
+def fs_path(spark: SparkSession, path: str):
+    """The Hadoop file system and path object, or None for a session
+    without a JVM handle (a remote client)."""
+    try:
+        sc = spark.sparkContext
+        jvm = sc._jvm
+    except Exception:
+        return None
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+    return hpath.getFileSystem(sc._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_path(spark, path)
-    return bool(fs.exists(hpath))
+    found = fs_path(spark, path)
+    if found is not None:
+        return bool(found[0].exists(found[1]))
+    try:
+        spark.read.format("binaryFile").load(path).limit(1).count()
+        return True
+    except Exception:
+        return False
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this process created in the same run."""
-    fs, hpath = _fs_path(spark, path)
-    fs.delete(hpath, True)
+    """Delete a staging folder this process created in the same run (left
+    in place when the session has no file-system handle)."""
+    found = fs_path(spark, path)
+    if found is not None:
+        found[0].delete(found[1], True)
 
 
 @dataclass

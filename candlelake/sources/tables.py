@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from candlelake import schema as S
 from candlelake.session import configure
+from candlelake.sources.store import fs_path
 from candlelake.operators.reshape import union_by_name
 
 
@@ -55,10 +56,10 @@ def read_seed(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def shard_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Table folders or files whose path matches a glob pattern (``*`` and
     ``?``, case as given), sorted. Only names come back to the driver."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(pattern)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(hpath) or []
+    fs_and_path = fs_path(spark, pattern)
+    if fs_and_path is None:
+        raise RuntimeError("listing tables by pattern needs a session with a file-system handle")
+    found = fs_and_path[0].globStatus(fs_and_path[1]) or []
     return sorted(str(s.getPath().toString()) for s in found)
 
 
