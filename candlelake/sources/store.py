@@ -140,13 +140,15 @@ def upsert_partitions(spark: SparkSession, path: str, layout: Layout, batch: Dat
     column), merged and staged in a folder of their own; rows matching
     ``reject_if`` are counted while staging, and if there are any nothing is
     published. Otherwise the staged partitions are swapped in by a dynamic
-    partition overwrite (which also creates the table on first use). Staging
+    partition overwrite. On first use the merged batch is written as the new
+    table directly, under the same validation. Staging
     keeps the read and the overwrite in separate jobs, so a partition is never
     read while it is replaced. The swap is per partition, not atomic across
     partitions; re-running the batch repairs a stop half way. Returns the
     staged row count."""
     batch = batch.select(*layout.schema.fieldNames())
-    if path_exists(spark, path):
+    exists = path_exists(spark, path)
+    if exists:
         key = layout.partition
         stored = spark.read.schema(layout.stored()).parquet(path)
         with_key = layout.prepare(batch) if layout.derive is not None else batch
@@ -155,7 +157,9 @@ def upsert_partitions(spark: SparkSession, path: str, layout: Layout, batch: Dat
         merged = merge(old.unionByName(batch))
     else:
         merged = merge(batch)
-    stage = f"{stage_root.rstrip('/')}/_stage-{uuid.uuid4().hex[:12]}"
+    # A new table is written in place (and removed again, having been made by
+    # this call, if validation fails); an existing one goes through a stage.
+    stage = f"{stage_root.rstrip('/')}/_stage-{uuid.uuid4().hex[:12]}" if exists else path
     obs = Observation(f"upsert-{uuid.uuid4().hex[:8]}")
     rejected = F.count_if(F.coalesce(reject_if, F.lit(False))) if reject_if is not None else F.lit(0)
     observed = merged.observe(obs, F.count(F.lit(1)).alias("rows"), rejected.alias("rejected"))
@@ -164,6 +168,8 @@ def upsert_partitions(spark: SparkSession, path: str, layout: Layout, batch: Dat
     if metrics.get("rejected", 0):
         remove_own_folder(spark, stage)
         raise RuntimeError(f"{metrics['rejected']} rows failed validation; nothing published to {path}")
+    if not exists:
+        return metrics
     staged = spark.read.schema(layout.stored()).parquet(stage)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(layout.partition).parquet(path))
