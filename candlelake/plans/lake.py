@@ -317,8 +317,7 @@ def refresh(spark: SparkSession, tickers: DataFrame, responses: DataFrame, runs:
         lake = store.read_table(spark, paths.lake, paths.lake_layout)
         new_rows, _ = sync_to_warehouse(spark, lake.where(keep), paths)
         upsert_fact(spark, new_rows, paths)
-        fact = store.read_table(spark, paths.fact, paths.fact_layout)
-        touched = fact.join(new_rows.select("event_date").distinct(), "event_date", "left_semi")
+        touched = store.touched_partitions(spark, paths.fact, paths.fact_layout, new_rows.select(*LAKE_ROW))
         report = required_columns_report({"staging": new_rows, "fact": touched})
         last = cycle[-1]
         store.append(report.select(F.lit(last).cast("bigint").alias("load_id"), "*"), paths.reports, REPORTS)

@@ -128,6 +128,16 @@ def overwrite(df: DataFrame, path: str, layout: Layout) -> None:
     layout.writer(df, "overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
 
+def touched_partitions(spark: SparkSession, path: str, layout: Layout, batch: DataFrame) -> DataFrame:
+    """The stored rows of the partitions a batch touches. The semi join is on
+    the partition column itself, so only those folders are read (dynamic
+    partition pruning)."""
+    key = layout.partition
+    stored = spark.read.schema(layout.stored()).parquet(path)
+    keyed = batch.withColumn(key, layout.derive()) if layout.derive is not None else batch
+    return stored.join(keyed.select(key).distinct(), key, "left_semi").select(*layout.schema.fieldNames())
+
+
 def upsert_partitions(spark: SparkSession, path: str, layout: Layout, batch: DataFrame,
                       merge: Callable[[DataFrame], DataFrame], stage_root: str,
                       reject_if: Column | None = None) -> dict:
@@ -149,12 +159,7 @@ def upsert_partitions(spark: SparkSession, path: str, layout: Layout, batch: Dat
     batch = batch.select(*layout.schema.fieldNames())
     exists = path_exists(spark, path)
     if exists:
-        key = layout.partition
-        stored = spark.read.schema(layout.stored()).parquet(path)
-        with_key = layout.prepare(batch) if layout.derive is not None else batch
-        touched = with_key.select(key).distinct()
-        old = stored.join(touched, key, "left_semi").select(*layout.schema.fieldNames())
-        merged = merge(old.unionByName(batch))
+        merged = merge(touched_partitions(spark, path, layout, batch).unionByName(batch))
     else:
         merged = merge(batch)
     # A new table is written in place (and removed again, having been made by
