@@ -27,6 +27,10 @@ QUARANTINE = store.plain(T.StructType([
     T.StructField("response_id", T.LongType()), T.StructField("load_id", T.LongType()),
     T.StructField("symbol", T.StringType()), T.StructField("reason", T.StringType()),
 ]))
+# Loads already appended to the lake, so a run can tell what is new without
+# scanning the lake's load ids.
+LEDGER = store.plain(T.StructType([T.StructField("load_id", T.LongType()),
+                                   T.StructField("appended_at", T.TimestampType())]))
 SYNC_LOG = store.plain(T.StructType([T.StructField("sync_id", T.StringType()), T.StructField("load_id", T.LongType())]))
 PROGRESS = store.plain(T.StructType([T.StructField("load_id", T.LongType()),
                                      T.StructField("finished_at", T.TimestampType())]))
@@ -55,6 +59,7 @@ class Paths:
         self.lake = f"{self.root}/lake"
         self.quarantine = f"{self.root}/quarantine"
         self.pins = f"{self.root}/pins"
+        self.ledger = f"{self.root}/ledger"
         self.warehouse = f"{self.root}/warehouse"
         self.sync_log = f"{self.root}/sync_log"
         self.staging = f"{self.root}/staging"
@@ -100,16 +105,20 @@ def run_ingest(spark: SparkSession, tickers: DataFrame, responses: DataFrame, ru
     """Append the candles of successful runs not yet in the lake.
 
     Creates the date-partitioned lake if absent; a load id already appended
-    is skipped, so re-running changes nothing; a run with no usable
-    response writes nothing. Unusable responses of the processed runs are
-    kept in the quarantine table with their reason. After the first append
-    the audit pin is set to the first load id appended, and never moved."""
+    (as recorded in the ledger) is skipped, so re-running changes nothing; a
+    run with no usable response writes nothing. Unusable responses of the
+    processed runs are kept in the quarantine table with their reason. After
+    the first append the audit pin is set to the first load id appended, and
+    never moved."""
     lake = store.create_if_absent(spark, paths.lake, paths.lake_layout)
-    # The runs still to append are fixed before anything is written: a plan
-    # that anti-joins the lake would otherwise be re-evaluated after the
-    # append and see its own rows. Run ids are few (one per ingest run).
-    pending = [r.load_id for r in runs.join(lake.select("load_id").distinct(), "load_id", "left_anti")
-               .select("load_id").distinct().collect()]
+    if not store.path_exists(spark, paths.ledger):
+        # A lake without a ledger (or a new one): record its loads once.
+        lake.select("load_id").distinct().withColumn("appended_at", F.current_timestamp()) \
+            .write.mode("append").parquet(paths.ledger)
+    done = store.read_table(spark, paths.ledger, LEDGER).select("load_id")
+    # The runs still to append are fixed before anything is written, so the
+    # plan is not re-evaluated after the append. Run ids are few (one per run).
+    pending = [r.load_id for r in runs.join(done, "load_id", "left_anti").select("load_id").distinct().collect()]
     if not pending:
         return {"rows": 0, "quarantined": 0, "pin": None}
     keep = F.col("load_id").isin(pending)
@@ -125,6 +134,11 @@ def run_ingest(spark: SparkSession, tickers: DataFrame, responses: DataFrame, ru
         quarantined = store.append(klines.quarantine(decoded), paths.quarantine, QUARANTINE)["rows"]
     finally:
         decoded.unpersist()
+    # Recorded after the append commits; a stop in between would append those
+    # loads again on the next run (duplicate lake rows, which the fact's
+    # deduplication absorbs).
+    (spark.createDataFrame([(x,) for x in pending], "load_id bigint")
+     .withColumn("appended_at", F.current_timestamp()).write.mode("append").parquet(paths.ledger))
     pin = None
     if metrics.get("rows", 0):
         pin = store.create_pin(spark, paths.pins, store.read_table(spark, paths.lake, paths.lake_layout),
