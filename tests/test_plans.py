@@ -27,3 +27,11 @@ def test_dedup_combines_before_the_shuffle(spark, sf0001):
     from candlelake.sources.tables import candle_loads
     plan = current_candles(candle_loads(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
     assert "partial_max" in plan
+
+
+def test_catalogue_lists_every_job_with_a_summary():
+    from candlelake.jobs import catalogue
+    jobs = catalogue()
+    assert len(jobs) >= 100
+    assert {"market_share_top10", "daily_refresh", "stream_klines_to_fact", "top_pairs_churn"} <= set(jobs)
+    assert all((fn.__doc__ or "").strip() for fn in jobs.values())
