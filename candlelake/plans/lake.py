@@ -311,7 +311,10 @@ AUDIT_PIN_DIFF_SQL = "select * from candle_loads where load_id > (select min(loa
 def refresh(spark: SparkSession, tickers: DataFrame, responses: DataFrame, runs: DataFrame, paths: Paths,
             max_runs: int | None = None, runs_per_cycle: int | None = None) -> int:
     """Process newly landed successful runs: ingest, sync, fact upsert,
-    not-null checks, then record progress.
+    not-null checks, then record progress. The staging step is the synced
+    rows themselves (the 11 candle columns and the load id, uncleaned), so a
+    cycle touches only its own loads; ``rebuild_staging`` rebuilds the whole
+    staging table when one is wanted.
 
     Runs not in the progress table are picked up in load id order, at most
     ``max_runs`` in this call (to stop early), ``runs_per_cycle`` per cycle
