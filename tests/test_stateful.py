@@ -146,3 +146,14 @@ def test_stream_restart_and_batching_do_not_change_the_result(spark, sf001, work
     assert rows_of(stream.read_candles(spark, single)) == restarted
     from tests.oracle import sql_rows
     assert restarted == sql_rows(sf001, stream.STREAM_KLINES_TO_FACT_SQL)
+
+
+def test_ledger_bootstraps_from_an_existing_lake(spark, sf0001, workdir):
+    paths = L.Paths(workdir)
+    rows = L.ingest_rows(*inputs(spark, sf0001))
+    store.create_if_absent(spark, paths.lake, paths.lake_layout)
+    before = store.append(rows, paths.lake, paths.lake_layout)["rows"]
+    assert before > 0 and not store.path_exists(spark, paths.ledger)
+    again = L.run_ingest(spark, *inputs(spark, sf0001), paths)
+    assert again["rows"] == 0
+    assert store.read_table(spark, paths.lake, paths.lake_layout).count() == before
