@@ -25,7 +25,8 @@ def regexp_position(text: Column, pattern: str, occurrence: int = 1, position: i
                     flags: str = "") -> Column:
     """1-based character position of the n-th match at or after ``position``,
     0 when there are fewer matches. Matches do not overlap: each search
-    starts where the previous match ended."""
+    starts where the previous match ended. Patterns must not refer back to
+    groups by number."""
     if occurrence < 1 or position < 1:
         raise ValueError("occurrence and position start at 1")
     pat = with_flags(pattern, flags)
@@ -34,7 +35,10 @@ def regexp_position(text: Column, pattern: str, occurrence: int = 1, position: i
     result = F.lit(0)
     for _ in range(occurrence):
         window = F.substr(text, offset + 1)
-        hit = F.regexp_instr(window, F.lit(pat))
+        # Counted in the text before the match: the engine's own position counts
+        # characters beyond U+FFFF twice.
+        before = F.length(F.regexp_extract(window, rf"\A([\s\S]*?)(?:{pat})", 1))
+        hit = F.when(F.regexp_instr(window, F.lit(pat)) > 0, before + 1).otherwise(0)
         match_len = F.length(F.regexp_extract(window, pat, 0))
         found = found & (hit > 0)
         result = F.when(found, offset + hit).otherwise(F.lit(0))

@@ -143,7 +143,7 @@ def stale_groups(df: DataFrame, field: str, group_by: Sequence[str], threshold:
 
 
 def neighbour_in_order(df: DataFrame, value: str, sort_by: Sequence[str], group_by: Sequence[str] = (),
-                       name: str | None = None, following: bool = False, buckets: int = 64) -> DataFrame:
+                       name: str | None = None, following: bool = False, buckets: int | None = None) -> DataFrame:
     """Each row with ``name``: the ``value`` of the row before it (or, with
     ``following``, after it) in ``sort_by`` order, NULLs first, per group.
 
@@ -153,40 +153,44 @@ def neighbour_in_order(df: DataFrame, value: str, sort_by: Sequence[str], group_
     an approximate quantile sketch; equal keys share a bucket), the window
     runs within buckets, and a bucket's first (or last) row takes its
     neighbour from the adjacent non-empty bucket through a table of one row
-    per bucket."""
+    per bucket. By default there is a bucket for every ``BUCKET_ROWS`` rows."""
     name = name or ("next_" if following else "previous_") + value
     order = [F.col(c).asc_nulls_first() for c in sort_by]
     shift = F.lead if following else F.lag
     if group_by:
         return df.withColumn(name, shift(value).over(Window.partitionBy(*group_by).orderBy(*order)))
-    key_type = df.schema[sort_by[0]].dataType
-    if isinstance(key_type, T.DateType):
-        key = F.unix_date(F.col(sort_by[0]))
-    elif isinstance(key_type, (T.TimestampType, T.TimestampNTZType)):
-        key = F.unix_micros(F.col(sort_by[0]).cast("timestamp"))
-    elif isinstance(key_type, T.NumericType):
-        key = F.col(sort_by[0])
-    else:
-        # No quantile sketch for this type: one ordered window over the table.
-        return df.withColumn(name, shift(value).over(Window.orderBy(*order)))
-    keyed = df.withColumn("_key", key.cast("double"))
-    cuts = sorted(set(keyed.approxQuantile("_key", [i / buckets for i in range(1, buckets)], 0.001)))
-    bucket = F.lit(0)
-    for i, cut in enumerate(cuts):
-        bucket = F.when(F.col("_key") > F.lit(cut), F.lit(i + 1)).otherwise(bucket)
-    b = keyed.withColumn("_bucket", F.when(F.col("_key").isNull(), F.lit(-1)).otherwise(bucket)).drop("_key")
+    keyed = df.withColumn("_key", _as_number(F.col(sort_by[0]), df.schema[sort_by[0]].dataType))
+    buckets = buckets or df.count() // BUCKET_ROWS + 1
+    shares = [i / buckets for i in range(1, buckets)]
+    cuts = sorted(set(keyed.approxQuantile("_key", shares, 0.1 / buckets))) if shares else []
+    above = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: F.col("_key") > c)) if cuts else F.lit(0)
+    b = keyed.withColumn("_bucket", F.when(F.col("_key").isNull(), F.lit(-1)).otherwise(above)).drop("_key")
+    # Position and neighbour come from one ordering, so ties cannot tell them apart.
     w = Window.partitionBy("_bucket").orderBy(*order)
-    b = (b.withColumn("_rn", F.row_number().over(w))
-         .withColumn("_rn_desc", F.row_number().over(Window.partitionBy("_bucket").orderBy(
-             *[F.col(c).desc_nulls_last() for c in sort_by])))
-         .withColumn(name, shift(value).over(w)))
-    edge_rank = "_rn" if following else "_rn_desc"
-    edges = (b.where(F.col(edge_rank) == 1).select("_bucket", F.col(value).alias("_edge"))
-             .withColumn("_carry", (F.lead if following else F.lag)("_edge").over(Window.orderBy("_bucket"))))
-    first = "_rn_desc" if following else "_rn"
+    b = (b.withColumns({"_rn": F.row_number().over(w), name: shift(value).over(w)})
+         .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("_bucket"))))
+    first, last = F.col("_rn") == 1, F.col("_rn") == F.col("_n")
+    edges = (b.where(first if following else last).select("_bucket", F.col(value).alias("_edge"))
+             .withColumn("_carry", shift("_edge").over(Window.orderBy("_bucket"))))
     out = b.join(edges.select("_bucket", "_carry"), "_bucket", "left")
-    return (out.withColumn(name, F.when(F.col(first) == 1, F.col("_carry")).otherwise(F.col(name)))
-            .drop("_bucket", "_rn", "_rn_desc", "_carry"))
+    return (out.withColumn(name, F.when(last if following else first, F.col("_carry")).otherwise(F.col(name)))
+            .drop("_bucket", "_rn", "_n", "_carry"))
+
+
+BUCKET_ROWS = 1_000_000
+
+
+def _as_number(column: Column, kind: T.DataType) -> Column:
+    """A number that never falls where the column rises. Text counts by its
+    first six bytes."""
+    if isinstance(kind, T.DateType):
+        column = F.unix_date(column)
+    elif isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
+        column = F.unix_micros(column.cast("timestamp"))
+    elif not isinstance(kind, T.NumericType):
+        start = F.rpad(F.hex(F.substring(column.cast("string").cast("binary"), 1, 6)), 12, "0")
+        column = F.conv(start, 16, 10)
+    return column.cast("double")
 
 
 def sequence_breaks(df: DataFrame, column: str, group_by: Sequence[str], interval: int = 1,

@@ -46,7 +46,8 @@ def histogram_difference(a: DataFrame, b: DataFrame, column: str) -> DataFrame:
 
 def counts_by_group(a: DataFrame, b: DataFrame, group_by: Sequence[str],
                     count_a: Column | None = None, count_b: Column | None = None) -> DataFrame:
-    """Per group: count_a and count_b, a missing side counting 0. Groups are
+    """Per group: count_a and count_b (row counts, or the aggregates given,
+    with their own types), a missing side counting 0. Groups are
     matched null-safely (NULL matches NULL). Both sides are aggregated first,
     so the full join is between two tables of one row per group."""
     ca = a.groupBy(*group_by).agg((count_a if count_a is not None else F.count(F.lit(1))).alias("count_a"))
@@ -59,8 +60,8 @@ def counts_by_group(a: DataFrame, b: DataFrame, group_by: Sequence[str],
     joined = ca.join(cb, cond, "full")
     return joined.select(*[F.when(F.col("count_a").isNotNull(), F.col(g)).otherwise(F.col(f"_b_{g}")).alias(g)
                            for g in group_by],
-                         F.coalesce(F.col("count_a"), F.lit(0)).cast("bigint").alias("count_a"),
-                         F.coalesce(F.col("count_b"), F.lit(0)).cast("bigint").alias("count_b"))
+                         F.coalesce(F.col("count_a"), F.lit(0)).alias("count_a"),
+                         F.coalesce(F.col("count_b"), F.lit(0)).alias("count_b"))
 
 
 def equal_rowcount(a: DataFrame, b: DataFrame, group_by: Sequence[str]) -> DataFrame:

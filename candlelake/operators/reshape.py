@@ -56,15 +56,15 @@ def unpivot_text(df: DataFrame, ids: Sequence[str], exclude: Sequence[str] = (),
                  field_name: str = "field_name", value_name: str = "value") -> DataFrame:
     """Wide to long: every column not kept or removed becomes rows of
     (field_name, value as text). Doubles are rendered as plain decimal text
-    (decimal(38,10)), booleans in lower case; NULL values stay as rows. One
-    scan, expanded per row."""
+    (decimal(38,10), or as they are when too large for it), booleans in lower
+    case; NULL values stay as rows. One scan, expanded per row."""
     keep = set(ids) | set(exclude)
     fields = [f for f in df.schema.fields if f.name not in keep]
 
     def as_text(f: T.StructField) -> Column:
         c = F.col(f.name)
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            return c.try_cast("decimal(38,10)").cast("string")
+            return F.coalesce(c.try_cast("decimal(38,10)").cast("string"), c.cast("string"))
         if isinstance(f.dataType, T.BooleanType):
             return F.lower(c.cast("string"))
         return c.cast("string")

@@ -3,6 +3,8 @@ fiscal calendars, and candles bucketed by day, week and month."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,14 @@ def _lake_span(lake: DataFrame) -> tuple:
     return row.lo, row.hi
 
 
+def _span_or_today(lake: DataFrame) -> tuple[dt.date, dt.date, bool]:
+    """The span, with today standing in for that of a lake without candles, and
+    whether there are any. Calendars of an empty lake keep their columns and
+    lose their rows."""
+    lo, hi = _lake_span(lake)
+    return lo or dt.date.today(), hi or dt.date.today(), lo is not None
+
+
 def generate_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integers 1 to n, n being the longest candle history (distinct days) of any symbol."""
     lake = candle_loads(spark, data_dir)
@@ -49,11 +59,10 @@ from candle_loads having max(event_date) > min(event_date)
 
 def recent_base_dates(spark: SparkSession, data_dir: str, n_dateparts: int = 90) -> DataFrame:
     """Midnight timestamps of the n days before the as-of day up to its tomorrow."""
-    _, as_of = _lake_span(candle_loads(spark, data_dir))
-    import datetime as dt
+    _, as_of, known = _span_or_today(candle_loads(spark, data_dir))
     start = as_of - dt.timedelta(days=n_dateparts)
     days = C.date_spine(spark, start, as_of + dt.timedelta(days=1), "day")
-    return days.select(F.col("date_day").cast("timestamp").alias("date_day"))
+    return days.where(F.lit(known)).select(F.col("date_day").cast("timestamp").alias("date_day"))
 
 
 RECENT_BASE_DATES_SQL = """
@@ -63,14 +72,13 @@ from candle_loads
 
 
 def _year_days(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:
-    import datetime as dt
     return C.date_spine(spark, dt.date(first_year, 1, 1), dt.date(last_year + 1, 1, 1), "day")
 
 
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar dimension over the calendar years the lake covers."""
-    lo, hi = _lake_span(candle_loads(spark, data_dir))
-    return C.date_dimension(_year_days(spark, lo.year, hi.year))
+    lo, hi, known = _span_or_today(candle_loads(spark, data_dir))
+    return C.date_dimension(_year_days(spark, lo.year, hi.year)).where(F.lit(known))
 
 
 DATE_DIMENSION_SQL = """
@@ -109,10 +117,10 @@ from x
 
 def _fiscal_dates(spark: SparkSession, data_dir: str, year_end_month: int, week_start_day: int,
                   shift_year: int) -> DataFrame:
-    lo, hi = _lake_span(candle_loads(spark, data_dir))
+    lo, hi, known = _span_or_today(candle_loads(spark, data_dir))
     first, last = lo.year - 1, hi.year + 1
     return C.fiscal_year_dates(_year_days(spark, first, last), first, last, year_end_month,
-                               week_start_day, shift_year)
+                               week_start_day, shift_year).where(F.lit(known))
 
 
 def fiscal_year_dates(spark: SparkSession, data_dir: str, year_end_month: int = 1,
@@ -121,50 +129,12 @@ def fiscal_year_dates(spark: SparkSession, data_dir: str, year_end_month: int =
     return _fiscal_dates(spark, data_dir, year_end_month, week_start_day, shift_year)
 
 
-# Fiscal years the way a calendar table is usually queried: weeks that start
-# in the year-end month, the one whose end is nearest the month's last day,
-# the previous year's end as the start, and a range join of days to years.
-FISCAL_YEAR_DATES_SQL = """
-with d as (select cast(unnest(generate_series(make_date(year(min(event_date)) - 1, 1, 1),
-                                             make_date(year(max(event_date)) + 1, 12, 31), interval 1 day)) as date) as date_day
-           from candle_loads),
-weeks as (select year(date_day) as y, date_day as ws, date_day + 6 as we from d
-          where dayofweek(date_day) = 0 and month(date_day) = 1),
-ye as (select y, we from weeks
-       qualify rank() over (partition by y order by abs(we - last_day(ws))) = 1),
-fy as (select y, we as fiscal_year_end_date, lag(we) over (order by y) + 1 as fiscal_year_start_date from ye),
-j as (select d.date_day, cast(fy.y - 1 as integer) as fiscal_year_number, fiscal_year_start_date, fiscal_year_end_date
-      from d join fy on d.date_day between fy.fiscal_year_start_date and fy.fiscal_year_end_date)
-select *, date_day - cast(dayofweek(date_day) as integer) as week_start_date,
-       date_day - cast(dayofweek(date_day) as integer) + 6 as week_end_date,
-       cast(dense_rank() over (partition by fiscal_year_number order by date_day - cast(dayofweek(date_day) as integer)) as integer)
-         as fiscal_week_of_year
-from j
-"""
-
-
 def fiscal_periods(spark: SparkSession, data_dir: str, year_end_month: int = 1, week_start_day: int = 1,
                    shift_year: int = 1) -> DataFrame:
     """4-5-4 retail periods and 13-week quarters of each fiscal day."""
     return C.fiscal_periods(_fiscal_dates(spark, data_dir, year_end_month, week_start_day, shift_year))
 
 
-FISCAL_PERIODS_SQL = f"""
-with f as ({FISCAL_YEAR_DATES_SQL}),
-q as (select *, least(floor((fiscal_week_of_year - 1) / 13), 3) + 1 as qn from f),
-p as (select *, fiscal_week_of_year - 13 * (qn - 1) as wq from q),
-r as (select *, case when wq <= 4 then 1 when wq <= 9 then 2 else 3 end as poq from p)
-select date_day, fiscal_year_number, week_start_date, week_end_date, fiscal_week_of_year,
-  cast(wq - case poq when 1 then 1 when 2 then 5 else 10 end + 1 as integer) as fiscal_week_of_period,
-  cast(3 * (qn - 1) + poq as integer) as fiscal_period_number, cast(qn as integer) as fiscal_quarter_number,
-  cast(poq as integer) as fiscal_period_of_quarter
-from r
-"""
-
-FISCAL_ATTRIBUTES = ["fiscal_week_of_year", "fiscal_week_of_period", "fiscal_period_number",
-                     "fiscal_quarter_number", "fiscal_period_of_quarter"]
-
-
 def fiscal_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current candle with its fiscal week, period and quarter.
 
@@ -172,18 +142,11 @@ def fiscal_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     candles are enriched in place: no calendar table is joined."""
     lake = candle_loads(spark, data_dir)
     cur = current_candles(lake).select("symbol", "event_date", "quote_asset_volume")
-    lo, hi = _lake_span(lake)
+    lo, hi, _ = _span_or_today(lake)
     return C.with_fiscal_attributes(cur, "event_date", lo.year - 1, hi.year + 1, year_end_month=1,
                                     week_start_day=1, shift_year=1)
 
 
-FISCAL_ENRICHMENT_SQL = f"""
-with cur as ({CURRENT_CANDLES_SQL}), f as ({FISCAL_PERIODS_SQL})
-select c.symbol, c.event_date, c.quote_asset_volume, {', '.join('f.' + a for a in FISCAL_ATTRIBUTES)}
-from cur c left join f on c.event_date = f.date_day
-"""
-
-
 def _day_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """(symbol, event_date) of the current candles: only the key is needed,
     so distinct keys stand in for the deduplicated rows."""

@@ -10,7 +10,9 @@ checkpoint root, so they can run side by side and be repeated.
 
 from __future__ import annotations
 
+import logging
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +20,18 @@ from pyspark.sql import types as T
 
 from candlelake import schema as S
 from candlelake.operators.dedup import current_candles
-from candlelake.plans.quality import required_columns_report
+from candlelake.plans.quality import assert_publishable, build_validation_report, enforce_required_columns
 from candlelake.session import new_work_dir
 from candlelake.sources import klines, store, ticker
 from candlelake.sources.tables import candle_loads, kline_responses, load_runs, ticker_snapshots
 
+LOG = logging.getLogger(__name__)
+
+# One folder per load, which a repeated load replaces.
 QUARANTINE = store.plain(T.StructType([
     T.StructField("response_id", T.LongType()), T.StructField("load_id", T.LongType()),
     T.StructField("symbol", T.StringType()), T.StructField("reason", T.StringType()),
-]))
+]), "load_id")
 # Loads already appended to the lake, so a run can tell what is new without
 # scanning the lake's load ids.
 LEDGER = store.plain(T.StructType([T.StructField("load_id", T.LongType()),
@@ -38,7 +43,7 @@ REPORTS = store.plain(T.StructType([
     T.StructField("load_id", T.LongType()), T.StructField("model", T.StringType()),
     T.StructField("column_name", T.StringType()), T.StructField("failures", T.LongType()),
     T.StructField("status", T.StringType()),
-]))
+]), "load_id")
 # The warehouse source: one folder per load, so syncing a load is one append.
 WAREHOUSE = store.plain(S.CANDLE_LOADS, "load_id")
 STAGING = store.plain(S.CANDLE_LOADS)
@@ -54,7 +59,7 @@ class Paths:
 
     def __init__(self, root: str, grain: str = "month"):
         self.root = root.rstrip("/")
-        self.lake_layout = store.dated(S.CANDLE_LOADS, grain)
+        self.lake_layout = store.dated(S.CANDLE_LOADS, grain, then_by=("load_id",))
         self.fact_layout = store.dated(S.CANDLE_LOADS, grain)
         self.lake = f"{self.root}/lake"
         self.quarantine = f"{self.root}/quarantine"
@@ -65,6 +70,7 @@ class Paths:
         self.staging = f"{self.root}/staging"
         self.fact = f"{self.root}/fact"
         self.reports = f"{self.root}/reports"
+        self.failures = f"{self.root}/failures"
         self.progress = f"{self.root}/progress"
         self.stage = f"{self.root}/_stage"
 
@@ -72,11 +78,12 @@ class Paths:
 # --- ingest ---------------------------------------------------------------
 
 def chosen_candles(tickers: DataFrame, responses: DataFrame, runs: DataFrame, n: int = 50,
-                   limit: int = 730, decoded: DataFrame | None = None) -> DataFrame:
+                   limit: int = 730, decoded: DataFrame | None = None, one_per_day: bool = True) -> DataFrame:
     """Per successful run, its top n USDT pairs and, per pair, the latest
     ``limit`` candles of its latest usable response (one array per pair,
-    newest first, one candle per UTC day). ``decoded`` may pass the
-    responses already decoded."""
+    newest first). The lake is keyed by day, so ``one_per_day`` keeps the
+    newest candle of each UTC day. ``decoded`` may pass the responses already
+    decoded."""
     success = runs.where(F.col("status") == "success").select("load_id")
     top = ticker.top_pairs(tickers.join(success, "load_id", "left_semi"), n).select("load_id", "symbol")
     if decoded is None:
@@ -85,10 +92,12 @@ def chosen_candles(tickers: DataFrame, responses: DataFrame, runs: DataFrame, n:
     chosen = klines.latest_response_per_symbol(decoded).join(top, ["load_id", "symbol"], "left_semi")
     latest = chosen.select("load_id", "symbol", "response_id",
                            klines.keep_latest(F.col("candles"), limit).alias("c"))
-    one_per_day = F.filter(F.col("c"), lambda x, i: (i == 0) | (
+    if not one_per_day:
+        return latest.withColumnRenamed("c", "candles")
+    daily = F.filter(F.col("c"), lambda x, i: (i == 0) | (
         klines.epoch_ms_to_date(x["open_time_ms"])
         != klines.epoch_ms_to_date(F.get(F.col("c"), i - 1)["open_time_ms"])))
-    return latest.select("load_id", "symbol", "response_id", one_per_day.alias("candles"))
+    return latest.select("load_id", "symbol", "response_id", daily.alias("candles"))
 
 
 def ingest_rows(tickers: DataFrame, responses: DataFrame, runs: DataFrame, n: int = 50,
@@ -104,12 +113,15 @@ def run_ingest(spark: SparkSession, tickers: DataFrame, responses: DataFrame, ru
                paths: Paths, n: int = 50, limit: int = 730) -> dict:
     """Append the candles of successful runs not yet in the lake.
 
-    Creates the date-partitioned lake if absent; a load id already appended
-    (as recorded in the ledger) is skipped, so re-running changes nothing; a
-    run with no usable response writes nothing. Unusable responses of the
-    processed runs are kept in the quarantine table with their reason. After
-    the first append the audit pin is set to the first load id appended, and
-    never moved."""
+    Creates the date-partitioned lake if absent; a load id recorded in the
+    ledger is skipped, so re-running changes nothing; a run with no usable
+    response writes nothing. Unusable responses of the processed runs are kept
+    in the quarantine table with their reason. After the first append the
+    audit pin is set to the first load id appended, and never moved.
+
+    The ledger entry comes last. A stop before it makes the next call repeat
+    the same loads, which replace their own folders in the lake and the
+    quarantine. Runs that have not succeeded yet are left for a later call."""
     lake = store.create_if_absent(spark, paths.lake, paths.lake_layout)
     if not store.path_exists(spark, paths.ledger):
         # A lake without a ledger (or a new one): record its loads once.
@@ -118,7 +130,8 @@ def run_ingest(spark: SparkSession, tickers: DataFrame, responses: DataFrame, ru
     done = store.read_table(spark, paths.ledger, LEDGER).select("load_id")
     # The runs still to append are fixed before anything is written, so the
     # plan is not re-evaluated after the append. Run ids are few (one per run).
-    pending = [r.load_id for r in runs.join(done, "load_id", "left_anti").select("load_id").distinct().collect()]
+    pending = [r.load_id for r in runs.where(F.col("status") == "success").join(done, "load_id", "left_anti")
+               .select("load_id").distinct().collect()]
     if not pending:
         return {"rows": 0, "quarantined": 0, "pin": None}
     keep = F.col("load_id").isin(pending)
@@ -129,20 +142,17 @@ def run_ingest(spark: SparkSession, tickers: DataFrame, responses: DataFrame, ru
     decoded = klines.decode(new_responses).persist()
     try:
         rows = ingest_rows(tickers, new_responses, new_runs, n, limit, decoded)
-        metrics = store.append(rows, paths.lake, paths.lake_layout, {"first_load": F.min("load_id")})
+        metrics = store.append(rows, paths.lake, paths.lake_layout, {"first_load": F.min("load_id")}, replace=True)
         store.create_if_absent(spark, paths.quarantine, QUARANTINE)
-        quarantined = store.append(klines.quarantine(decoded), paths.quarantine, QUARANTINE)["rows"]
+        quarantined = store.append(klines.quarantine(decoded), paths.quarantine, QUARANTINE, replace=True)["rows"]
     finally:
         decoded.unpersist()
-    # Recorded after the append commits; a stop in between would append those
-    # loads again on the next run (duplicate lake rows, which the fact's
-    # deduplication absorbs).
-    (spark.createDataFrame([(x,) for x in pending], "load_id bigint")
-     .withColumn("appended_at", F.current_timestamp()).write.mode("append").parquet(paths.ledger))
     pin = None
     if metrics.get("rows", 0):
         pin = store.create_pin(spark, paths.pins, store.read_table(spark, paths.lake, paths.lake_layout),
                                load_id=metrics["first_load"])
+    (spark.createDataFrame([(x,) for x in pending], "load_id bigint")
+     .withColumn("appended_at", F.current_timestamp()).write.mode("append").parquet(paths.ledger))
     return {"rows": int(metrics.get("rows", 0)), "quarantined": int(quarantined), "pin": pin}
 
 
@@ -169,8 +179,8 @@ def latest_history(tickers: DataFrame, responses: DataFrame, runs: DataFrame, n:
         tickers.select("load_id").distinct(), "load_id", "left_semi")
     latest = with_snapshot.agg(F.max("load_id")).scalar()
     chosen = chosen_candles(*[df.where(F.col("load_id") == latest) for df in (tickers, responses, runs)],
-                            n, limit)
-    c = (chosen.select("symbol", F.explode_outer(klines.keep_latest(F.col("candles"), limit)).alias("c"))
+                            n, limit, one_per_day=False)
+    c = (chosen.select("symbol", F.explode_outer("candles").alias("c"))
          .where(F.col("c").isNotNull()))
     return c.select(klines.epoch_ms_to_timestamp(F.col("c.open_time_ms")).alias("open_time"),
                     "c.open", "c.high", "c.low", "c.close", "c.volume",
@@ -183,7 +193,7 @@ def export_csv(df: DataFrame, path: str) -> None:
     """One CSV file with a header, replacing the previous export. The
     history is bounded (n pairs by at most ``limit`` candles), so it is
     gathered into a single task to make one file."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    df.repartition(1).write.mode("overwrite").option("header", True).csv(path)
 
 
 def export_top_pairs_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,17 +229,23 @@ def sync_to_warehouse(spark: SparkSession, lake: DataFrame, paths: Paths) -> tup
     is its own record of what was synced: a load id present there is never
     appended again. The loads of this sync are logged first under a sync id,
     so the rows appended by this run can be returned; a stop between the log
-    and the append is repaired by the next sync. Returns those rows and their
-    count."""
+    and the append is repaired by the next sync. Rows without a load id count
+    as one load. Returns the appended rows and their count."""
     wh = store.create_if_absent(spark, paths.warehouse, WAREHOUSE)
     store.create_if_absent(spark, paths.sync_log, SYNC_LOG)
     sync_id = uuid.uuid4().hex
     source = conform_source(lake)
-    new_ids = source.select("load_id").distinct().join(wh.select("load_id").distinct(), "load_id", "left_anti")
+
+    def of_loads(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+        ids = ids.select(F.col("load_id").alias("_load"))
+        return rows.join(ids, F.col("load_id").eqNullSafe(F.col("_load")), how)
+
+    new_ids = of_loads(source.select("load_id").distinct(), wh.select("load_id").distinct(), "left_anti")
     new_ids.select(F.lit(sync_id).alias("sync_id"), "load_id").write.mode("append").parquet(paths.sync_log)
     mine = store.read_table(spark, paths.sync_log, SYNC_LOG).where(F.col("sync_id") == sync_id).select("load_id")
-    count = store.append(source.join(mine, "load_id", "left_semi"), paths.warehouse, WAREHOUSE)["rows"]
-    appended = store.read_table(spark, paths.warehouse, WAREHOUSE).join(mine, "load_id", "left_semi")
+    count = store.append(of_loads(source, mine, "left_semi"), paths.warehouse, WAREHOUSE, replace=True)["rows"]
+    appended = of_loads(store.read_table(spark, paths.warehouse, WAREHOUSE), mine, "left_semi")
+    LOG.info("appended %d rows to the warehouse", count)
     return appended, int(count)
 
 
@@ -265,28 +281,31 @@ def fact_view(fact: DataFrame) -> DataFrame:
     return fact.select(*S.LAKE_COLUMNS, F.lit(1).cast("int").alias("row_num"))
 
 
-def upsert_fact(spark: SparkSession, batch: DataFrame, paths: Paths) -> None:
+def upsert_fact(spark: SparkSession, batch: DataFrame, paths: Paths,
+                validate: Callable[[DataFrame], None] | None = None) -> None:
     """Upsert lake rows into the fact, rewriting only touched date partitions.
 
     The merged partitions are validated while they are staged: a row with a
-    NULL load id, symbol or day cannot be keyed, and if any exists nothing
-    is published."""
-    keyless = F.col("load_id").isNull() | F.col("symbol").isNull() | F.col("event_date").isNull()
+    NULL symbol or day cannot be keyed, and if any exists nothing is
+    published. A NULL load id ranks below all others. ``validate`` may hold
+    the staged rows to further checks before they are published."""
+    keyless = F.col("symbol").isNull() | F.col("event_date").isNull()
     store.upsert_partitions(spark, paths.fact, paths.fact_layout, batch.select(*LAKE_ROW), merge_fact,
-                            paths.stage, reject_if=keyless)
+                            paths.stage, reject_if=keyless, validate=validate)
 
 
 def upsert_daily_fact(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Maintain the fact incrementally: the lake's loads are applied in load
     id order in ``batches`` consecutive groups, the first creating the fact
-    and the rest merging into it."""
+    and the rest merging into it. Rows without a load id go with the first."""
     paths = Paths(new_work_dir(spark, "fact"))
     lake = candle_loads(spark, data_dir)
-    ids = [r.load_id for r in lake.select("load_id").distinct().orderBy("load_id").collect()]
+    ids = [r.load_id for r in lake.select("load_id").where("load_id is not null").distinct().orderBy("load_id").collect()]
     size = max(1, -(-len(ids) // max(batches, 1)))
-    for i in range(0, len(ids), size):
+    for i in range(0, max(len(ids), 1), size):
         group = ids[i:i + size]
-        upsert_fact(spark, lake.where(F.col("load_id").between(group[0], group[-1])), paths)
+        member = F.col("load_id").between(group[0], group[-1]) if group else F.lit(False)
+        upsert_fact(spark, lake.where(member if i else member | F.col("load_id").isNull()), paths)
     fact = store.read_table(spark, paths.fact, paths.fact_layout)
     if fact is None:
         return spark.createDataFrame([], S.LAKE).withColumn("row_num", F.lit(1).cast("int"))
@@ -310,11 +329,14 @@ AUDIT_PIN_DIFF_SQL = "select * from candle_loads where load_id > (select min(loa
 
 def refresh(spark: SparkSession, tickers: DataFrame, responses: DataFrame, runs: DataFrame, paths: Paths,
             max_runs: int | None = None, runs_per_cycle: int | None = None) -> int:
-    """Process newly landed successful runs: ingest, sync, fact upsert,
-    not-null checks, then record progress. The staging step is the synced
-    rows themselves (the 11 candle columns and the load id, uncleaned), so a
-    cycle touches only its own loads; ``rebuild_staging`` rebuilds the whole
-    staging table when one is wanted.
+    """Process newly landed successful runs: ingest, sync, staging, checks,
+    fact upsert, then record progress. Staging holds the cycle's loads as the
+    warehouse has them, whether this call copied them or one that was stopped.
+
+    The checks run before anything is published, on the staging table and on
+    the fact's merged partitions: when a required column holds a NULL or the
+    validation report has an error, the failing rows are kept under
+    ``paths.failures``, the fact stays as it was, and the call raises.
 
     Runs not in the progress table are picked up in load id order, at most
     ``max_runs`` in this call (to stop early), ``runs_per_cycle`` per cycle
@@ -332,12 +354,18 @@ def refresh(spark: SparkSession, tickers: DataFrame, responses: DataFrame, runs:
         keep = F.col("load_id").isin(cycle)
         run_ingest(spark, tickers.where(keep), responses.where(keep), runs.where(keep), paths)
         lake = store.read_table(spark, paths.lake, paths.lake_layout)
-        new_rows, _ = sync_to_warehouse(spark, lake.where(keep), paths)
-        upsert_fact(spark, new_rows, paths)
-        touched = store.touched_partitions(spark, paths.fact, paths.fact_layout, new_rows.select(*LAKE_ROW))
-        report = required_columns_report({"staging": new_rows, "fact": touched})
+        sync_to_warehouse(spark, lake.where(keep), paths)
+        staging = rebuild_staging(spark, store.read_table(spark, paths.warehouse, WAREHOUSE).where(keep), paths)
         last = cycle[-1]
-        store.append(report.select(F.lit(last).cast("bigint").alias("load_id"), "*"), paths.reports, REPORTS)
+
+        def validate(fact: DataFrame) -> None:
+            failures = f"{paths.failures}/{last}-{uuid.uuid4().hex[:8]}"
+            report = enforce_required_columns({"staging": staging, "fact": fact}, failures)
+            assert_publishable(build_validation_report(staging, failures_dir=f"{failures}/report"))
+            store.append(report.select(F.lit(last).cast("bigint").alias("load_id"), "*"), paths.reports, REPORTS,
+                         replace=True)
+
+        upsert_fact(spark, staging, paths, validate)
         (spark.createDataFrame([(x,) for x in cycle], "load_id bigint")
          .withColumn("finished_at", F.current_timestamp()).write.mode("append").parquet(paths.progress))
     return len(ids)
@@ -418,11 +446,11 @@ _EXPORT_BASE = INGEST_TOP_PAIRS_HISTORY_SQL.replace(
     "with success as (select max(load_id) as load_id from load_runs\n"
     "                 where status = 'success' and load_id in (select load_id from ticker_snapshots)),")
 # The export's rows: the chosen candles of the latest run with all 13 fields.
-EXPORT_TOP_PAIRS_CSV_SQL = _EXPORT_BASE[:_EXPORT_BASE.rindex("select load_id, symbol, event_date")] + """
+EXPORT_TOP_PAIRS_CSV_SQL = _EXPORT_BASE[:_EXPORT_BASE.rindex(",\nd as (select *")] + """
 select epoch_ms(ot) as open_time, cast(c[2] as double) as open, cast(c[3] as double) as high,
        cast(c[4] as double) as low, cast(c[5] as double) as close, cast(c[6] as double) as volume,
        epoch_ms(try_cast(try_cast(c[7] as double) as bigint)) as close_time,
        cast(c[8] as double) as quote_asset_volume, cast(cast(c[9] as double) as bigint) as number_of_trades,
        cast(c[10] as double) as taker_buy_base, cast(c[11] as double) as taker_buy_quote, c[12] as ignore, symbol
-from d
+from t
 """

@@ -637,7 +637,7 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assert_publishable(report: DataFrame) -> None:
     """Stop publication when any check has status ``error``."""
-    bad = report.where(F.col("status") == "error").select("check_name").limit(20).collect()
+    bad = report.where(F.col("status") == "error").select("check_name").collect()
     if bad:
         raise RuntimeError("checks failed: " + ", ".join(r.check_name for r in bad))
 

@@ -19,6 +19,8 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,10 +43,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     if found is not None:
         return bool(found[0].exists(found[1]))
     try:
-        spark.read.format("binaryFile").load(path).limit(1).count()
+        spark.read.format("binaryFile").load(path)
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        # Only a missing path means an absent table; anything else must surface.
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
@@ -63,6 +68,8 @@ class Layout:
     partition: str | None = None
     derive: Callable[[], Column] | None = field(default=None, repr=False)
     sort_by: Sequence[str] = ()
+    # Further partition columns below the first, so that one of their values can be replaced.
+    then_by: Sequence[str] = ()
 
     def stored(self) -> T.StructType:
         if self.partition and self.partition not in self.schema.fieldNames():
@@ -71,27 +78,31 @@ class Layout:
 
     def prepare(self, df: DataFrame) -> DataFrame:
         """Declared columns, the derived partition column, and rows clustered
-        by partition so each task writes few folders."""
+        by partition so each task writes few folders. Clustering is a hint:
+        a partition too large for one task is split over several."""
         out = df.select(*self.schema.fieldNames())
         if self.partition and self.derive is not None:
             out = out.withColumn(self.partition, self.derive())
         if self.partition:
-            out = out.repartition(F.col(self.partition))
+            out = out.hint("rebalance", *self.folders())
             if self.sort_by:
                 out = out.sortWithinPartitions(*self.sort_by)
         return out
 
     def writer(self, df: DataFrame, mode: str):
         w = self.prepare(df).write.mode(mode)
-        return w.partitionBy(self.partition) if self.partition else w
+        return w.partitionBy(*self.folders()) if self.partition else w
+
+    def folders(self) -> list[str]:
+        return [self.partition, *self.then_by] if self.partition else []
 
 
-def dated(schema: T.StructType, grain: str = "month") -> Layout:
+def dated(schema: T.StructType, grain: str = "month", then_by: Sequence[str] = ()) -> Layout:
     """Layout of a table keyed by ``event_date`` at a day or month grain."""
     if grain == "day":
-        return Layout(schema, "event_date")
+        return Layout(schema, "event_date", then_by=then_by)
     if grain == "month":
-        return Layout(schema, "event_month", lambda: F.trunc(F.col("event_date"), "month"), ("event_date",))
+        return Layout(schema, "event_month", lambda: F.trunc(F.col("event_date"), "month"), ("event_date",), then_by)
     raise ValueError("grain is 'day' or 'month'")
 
 
@@ -113,14 +124,29 @@ def create_if_absent(spark: SparkSession, path: str, layout: Layout) -> DataFram
     return read_table(spark, path, layout)
 
 
-def append(df: DataFrame, path: str, layout: Layout, metrics: dict[str, Column] | None = None) -> dict:
+def _observed(obs: Observation) -> dict:
+    """Metrics of a finished write. When the adaptive planner finds that there
+    are no rows, it drops the observation with them, and reading it fails."""
+    try:
+        return dict(obs.get)
+    except Py4JJavaError:
+        return {"rows": 0}
+
+
+def append(df: DataFrame, path: str, layout: Layout, metrics: dict[str, Column] | None = None,
+           replace: bool = False) -> dict:
     """Append rows; returns ``rows`` and any extra metrics, observed during
-    the write so that the rows are computed once."""
+    the write so that the rows are computed once. With ``replace`` the folders
+    that the rows belong to are replaced and all others kept, so an append
+    that was stopped can be repeated."""
     obs = Observation(f"append-{uuid.uuid4().hex[:8]}")
     extra = [c.alias(n) for n, c in (metrics or {}).items()]
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), *extra)
-    layout.writer(observed, "append").parquet(path)
-    return dict(obs.get)
+    if replace:
+        layout.writer(observed, "overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    else:
+        layout.writer(observed, "append").parquet(path)
+    return _observed(obs)
 
 
 def overwrite(df: DataFrame, path: str, layout: Layout) -> None:
@@ -140,7 +166,8 @@ def touched_partitions(spark: SparkSession, path: str, layout: Layout, batch: Da
 
 def upsert_partitions(spark: SparkSession, path: str, layout: Layout, batch: DataFrame,
                       merge: Callable[[DataFrame], DataFrame], stage_root: str,
-                      reject_if: Column | None = None) -> dict:
+                      reject_if: Column | None = None,
+                      validate: Callable[[DataFrame], None] | None = None) -> dict:
     """Replace matching keys, insert new keys and keep the rest, rewriting
     only the partitions the batch touches.
 
@@ -149,9 +176,9 @@ def upsert_partitions(spark: SparkSession, path: str, layout: Layout, batch: Dat
     touched partitions are read (pruned through a semi join on the partition
     column), merged and staged in a folder of their own; rows matching
     ``reject_if`` are counted while staging, and if there are any nothing is
-    published. Otherwise the staged partitions are swapped in by a dynamic
-    partition overwrite. On first use the merged batch is written as the new
-    table directly, under the same validation. Staging
+    published. ``validate`` gets the staged rows and raises to stop
+    publication. Then the staged partitions are swapped in by a dynamic
+    partition overwrite, which also creates the table on first use. Staging
     keeps the read and the overwrite in separate jobs, so a partition is never
     read while it is replaced. The swap is per partition, not atomic across
     partitions; re-running the batch repairs a stop half way. Returns the
@@ -162,20 +189,22 @@ def upsert_partitions(spark: SparkSession, path: str, layout: Layout, batch: Dat
         merged = merge(touched_partitions(spark, path, layout, batch).unionByName(batch))
     else:
         merged = merge(batch)
-    # A new table is written in place (and removed again, having been made by
-    # this call, if validation fails); an existing one goes through a stage.
-    stage = f"{stage_root.rstrip('/')}/_stage-{uuid.uuid4().hex[:12]}" if exists else path
+    stage = f"{stage_root.rstrip('/')}/_stage-{uuid.uuid4().hex[:12]}"
     obs = Observation(f"upsert-{uuid.uuid4().hex[:8]}")
     rejected = F.count_if(F.coalesce(reject_if, F.lit(False))) if reject_if is not None else F.lit(0)
     observed = merged.observe(obs, F.count(F.lit(1)).alias("rows"), rejected.alias("rejected"))
     layout.writer(observed, "overwrite").parquet(stage)
-    metrics = dict(obs.get)
+    metrics = _observed(obs)
     if metrics.get("rejected", 0):
         remove_own_folder(spark, stage)
         raise RuntimeError(f"{metrics['rejected']} rows failed validation; nothing published to {path}")
-    if not exists:
-        return metrics
     staged = spark.read.schema(layout.stored()).parquet(stage)
+    if validate is not None:
+        try:
+            validate(staged)
+        except Exception:
+            remove_own_folder(spark, stage)
+            raise
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(layout.partition).parquet(path))
     remove_own_folder(spark, stage)

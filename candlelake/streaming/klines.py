@@ -24,7 +24,8 @@ CANDLES = T.StructType(list(S.LAKE.fields) + [
     T.StructField("requested_at", T.TimestampType()), T.StructField("response_id", T.LongType())])
 QUARANTINE = store.plain(T.StructType([
     T.StructField("response_id", T.LongType()), T.StructField("load_id", T.LongType()),
-    T.StructField("symbol", T.StringType()), T.StructField("reason", T.StringType())]))
+    T.StructField("symbol", T.StringType()), T.StructField("reason", T.StringType()),
+    T.StructField("batch_id", T.LongType())]), "batch_id")
 
 
 class StreamPaths:
@@ -48,14 +49,16 @@ def latest_request(rows: DataFrame) -> DataFrame:
     return last_version(rows, ["symbol", "event_date"], ["requested_at", "response_id"])
 
 
-def upsert_batch(spark: SparkSession, batch: DataFrame, paths: StreamPaths) -> None:
+def upsert_batch(spark: SparkSession, batch: DataFrame, paths: StreamPaths, batch_id: int) -> None:
     """Quarantine the batch's unusable responses and upsert its candles. The
     decoded batch feeds both, so it is cached for the duration of the batch
-    (a lost cache block is recomputed from the batch's files)."""
+    (a lost cache block is recomputed from the batch's files). A batch that
+    runs again replaces its own quarantine folder."""
     decoded = klines.decode(batch).persist()
     try:
         store.create_if_absent(spark, paths.quarantine, QUARANTINE)
-        store.append(klines.quarantine(decoded), paths.quarantine, QUARANTINE)
+        bad = klines.quarantine(decoded).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        store.append(bad, paths.quarantine, QUARANTINE, replace=True)
         store.upsert_partitions(spark, paths.table, paths.layout, candle_rows(decoded), latest_request,
                                 paths.stage)
     finally:
@@ -64,13 +67,14 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, paths: StreamPaths) -> N
 
 def run_stream(spark: SparkSession, source_dir: str, paths: StreamPaths,
                glob: str = "kline_responses*.parquet", max_files_per_trigger: int | None = None) -> None:
-    """Process every landed response file not yet processed, then stop."""
-    reader = spark.readStream.schema(S.KLINE_RESPONSES).option("pathGlobFilter", glob)
+    """Process every landed response file not yet processed, then stop.
+    ``glob`` names files, or folders of part files, in ``source_dir``."""
+    reader = spark.readStream.schema(S.KLINE_RESPONSES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    source = reader.parquet(source_dir)
+    source = reader.parquet(f"{source_dir.rstrip('/')}/{glob}")
     query = (source.writeStream
-             .foreachBatch(lambda df, _batch_id: upsert_batch(spark, df, paths))
+             .foreachBatch(lambda df, batch_id: upsert_batch(spark, df, paths, batch_id))
              .option("checkpointLocation", paths.checkpoint)
              .trigger(availableNow=True)
              .start())

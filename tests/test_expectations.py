@@ -96,5 +96,7 @@ def test_table_shape_and_cross_table(spark):
     other = df.where("idx <= 3")
     assert X.row_count_equal_other(df, other).count() == 1
     assert X.row_count_equal_other(df, df.union(df), factor=0.5).count() == 0
-    assert X.aggregate_equal_other(df, other, F.sum("a"), tolerance=0.5).count() == 1
+    short = abs(df.agg(F.sum("a")).first()[0] - other.agg(F.sum("a")).first()[0])
+    assert X.aggregate_equal_other(df, other, F.sum("a"), tolerance=short).count() == 0
+    assert X.aggregate_equal_other(df, other, F.sum("a"), tolerance=short - 0.25).count() == 1
     assert X.distinct_count_equal_other(df, other, "s").count() == 0

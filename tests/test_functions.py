@@ -113,3 +113,19 @@ def test_regexp_position_brute_force(spark):
     for b, r in zip(bodies, got):
         assert (r.e, r.s, r.e2) == (nth(b, r'"code":-?[0-9]+', 1), nth(b, r"\[[0-9]{13},", 2),
                                     nth(b, r'"code":[0-9]', 2))
+
+
+def test_positions_count_characters_beyond_the_basic_plane(spark):
+    from candlelake.functions.text import regexp_position
+    df = spark.createDataFrame([("\U0001F600\U0001F600ab ab",)], "t string")
+    assert [r[0] for r in df.select(F.explode(F.array(
+        regexp_position(F.col("t"), "ab"), regexp_position(F.col("t"), "ab", 2), regexp_position(F.col("t"), "x")))).collect()] == [3, 6, 0]
+
+
+def test_bodies_are_decoded_strictly(spark):
+    from candlelake.sources import klines
+    item = '[1704067200000,"{}","2","1","1.5","10",1704153599999,"15",3,"5","7","0"]'
+    bodies = [f"[{item.format('1')}]", f"[{item.format('1')}] tail", f"[{item.format('NaN')}]", f"[{item.format('1d')}]",
+              f"[{item.format('1e1')}]"]
+    rows = spark.createDataFrame([(k, 200, b) for k, b in enumerate(bodies)], "k int, http_status int, body string")
+    assert {r.k: r.reason for r in klines.decode(rows).collect()} == {0: None, 1: "malformed", 2: "malformed", 3: "malformed", 4: None}

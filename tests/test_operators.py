@@ -225,3 +225,37 @@ def test_enforce_required_columns_keeps_rows_and_fails(spark, workdir):
     with pytest.raises(RuntimeError):
         enforce_required_columns({"staging": bad}, failures_dir=workdir + "/nulls")
     assert spark.read.parquet(workdir + "/nulls/staging/open").count() == 1
+
+
+def test_equal_ranges_overlap_with_and_without_a_group(spark):
+    df = spark.createDataFrame([("g", 1, 5), ("g", 1, 5), ("g", 5, 9), ("g", 20, 30)], "g string, lo int, hi int")
+    for group in ([], ["g"]):
+        assert [(r.lo, r.hi) for r in checks.ranges_overlap(df, "lo", "hi", group).collect()] == [(1, 5)]
+
+
+def test_text_keys_are_ordered_in_buckets(spark):
+    words = sorted({f"{k * 7919 % 1000:03d}-{chr(97 + k % 26)}" for k in range(300)} | {"", "é", "zz"}, key=lambda w: w.encode())
+    df = spark.createDataFrame([(w, k) for k, w in enumerate(words)], "w string, k int")
+    got = {r.k: r.previous_k for r in checks.neighbour_in_order(df, "k", ["w"], buckets=7).collect()}
+    assert got == {k: k - 1 if k else None for k in range(len(words))}
+
+
+def test_fractional_aggregates_are_compared_as_they_are(spark):
+    a = spark.createDataFrame([("x", 100.9)], "g string, v double")
+    b = spark.createDataFrame([("x", 100.1)], "g string, v double")
+    assert not reconcile.compare_aggregates(a, b, ["g"], F.sum("v")).first().passes
+    assert reconcile.compare_aggregates(a, b, ["g"], F.sum("v"), tolerance=1.0).first().passes
+
+
+def test_fiscal_years_worked_out_by_hand(spark):
+    """Weeks run Sunday to Saturday and the year ends on the Saturday nearest 31 January:
+    3 Feb 2024 closes 53 weeks from 29 Jan 2023, 1 Feb 2025 closes 52 weeks."""
+    import datetime as dt
+    from candlelake.operators import calendar as C
+    days = C.date_spine(spark, dt.date(2022, 1, 1), dt.date(2027, 1, 1), "day")
+    rows = C.fiscal_year_dates(days, 2022, 2026, 1, 1, 1).collect()
+    years = {r.fiscal_year_number: (r.fiscal_year_start_date, r.fiscal_year_end_date) for r in rows}
+    assert years[2023] == (dt.date(2023, 1, 29), dt.date(2024, 2, 3))
+    assert years[2024] == (dt.date(2024, 2, 4), dt.date(2025, 2, 1))
+    assert max(r.fiscal_week_of_year for r in rows if r.fiscal_year_number == 2023) == 53
+    assert max(r.fiscal_week_of_year for r in rows if r.fiscal_year_number == 2024) == 52

@@ -39,7 +39,7 @@ def test_day_grain_lake_matches_month_grain(spark, sf0001, workdir):
     L.run_ingest(spark, *inputs(spark, sf0001), day)
     assert rows_of(store.read_table(spark, month.lake, month.lake_layout)) == \
         rows_of(store.read_table(spark, day.lake, day.lake_layout))
-    assert os.path.isdir(day.lake.replace("file:", "")) or True
+    assert glob.glob(day.lake.replace("file:", "") + "/event_date=*/load_id=*")
 
 
 def test_pin_on_empty_lake_fails(spark, workdir):
@@ -157,3 +157,72 @@ def test_ledger_bootstraps_from_an_existing_lake(spark, sf0001, workdir):
     again = L.run_ingest(spark, *inputs(spark, sf0001), paths)
     assert again["rows"] == 0
     assert store.read_table(spark, paths.lake, paths.lake_layout).count() == before
+
+
+def _tables(spark, p):
+    return {name: rows_of(store.read_table(spark, getattr(p, name), layout)) for name, layout in (
+        ("lake", p.lake_layout), ("warehouse", L.WAREHOUSE), ("fact", p.fact_layout), ("quarantine", L.QUARANTINE))
+    } | {"pin": spark.read.parquet(p.pins).select("load_id").first()[0]}
+
+
+@pytest.mark.parametrize("step", ["create_pin", "sync_to_warehouse", "rebuild_staging", "upsert_fact"])
+def test_refresh_repairs_a_stop_after_any_step(spark, sf0001, workdir, monkeypatch, step):
+    whole, stopped = L.Paths(workdir + "-a"), L.Paths(workdir + "-b")
+    L.refresh(spark, *inputs(spark, sf0001), whole)
+    owner = store if step == "create_pin" else L
+    original = getattr(owner, step)
+
+    def stop(*args, **kwargs):
+        original(*args, **kwargs)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(owner, step, stop)
+        with pytest.raises(KeyboardInterrupt):
+            L.refresh(spark, *inputs(spark, sf0001), stopped)
+    L.refresh(spark, *inputs(spark, sf0001), stopped)
+    assert _tables(spark, stopped) == _tables(spark, whole)
+
+
+def test_failed_checks_leave_the_fact_alone(spark, sf0001, workdir, monkeypatch):
+    paths = L.Paths(workdir)
+    ticker, responses, runs = inputs(spark, sf0001)
+    L.refresh(spark, ticker, responses, runs, paths)
+    before = rows_of(store.read_table(spark, paths.fact, paths.fact_layout))
+    paths.progress += "-again"  # the same loads once more
+    original = L.rebuild_staging
+
+    def spoiled(spark, source, paths):  # the NULL is made up for the test
+        return original(spark, source.withColumn("close", F.lit(None).cast("double")), paths)
+
+    monkeypatch.setattr(L, "rebuild_staging", spoiled)
+    with pytest.raises(RuntimeError, match="not-null"):
+        L.refresh(spark, ticker, responses, runs, paths)
+    assert rows_of(store.read_table(spark, paths.fact, paths.fact_layout)) == before
+    assert glob.glob(paths.failures.replace("file:", "") + "/*/staging/close/*.parquet")
+
+
+def test_large_partitions_are_written_by_several_tasks(spark, workdir):
+    rows = spark.range(400_000, numPartitions=4).select(
+        F.lit(1).cast("bigint").alias("load_id"), F.sha2(F.col("id").cast("string"), 256).alias("symbol"),
+        F.lit("2024-01-05").cast("date").alias("event_date"), *[F.rand(k).alias(c) for k, c in enumerate(S.LAKE_COLUMNS[2:])])
+    rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in S.CANDLE_LOADS.fields])
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4m")
+    try:
+        for name, layout in (("month", store.dated(S.CANDLE_LOADS)), ("load", L.WAREHOUSE)):
+            store.append(rows, f"{workdir}/{name}", layout)
+            assert len(glob.glob(f"{workdir}/{name}/*/*.parquet".replace("file:", ""))) > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
+
+def test_stream_reads_a_folder_table_and_repeats_a_batch(spark, sf001, workdir):
+    landing = workdir + "/landing"
+    responses = kline_responses(spark, sf001)
+    responses.repartition(3).write.parquet(f"{landing}/kline_responses.parquet")
+    paths = stream.StreamPaths(workdir + "/s")
+    stream.run_stream(spark, landing, paths)
+    assert rows_of(stream.read_candles(spark, paths)) == rows_of(stream.stream_klines_to_fact(spark, sf001))
+    kept = spark.read.parquet(paths.quarantine).count()
+    stream.upsert_batch(spark, spark.read.parquet(f"{landing}/kline_responses.parquet"), paths, 0)
+    assert spark.read.parquet(paths.quarantine).count() == kept > 0
