@@ -10,7 +10,8 @@ from collections.abc import Callable
 JOB_MODULES = [
     "candlelake.plans.dashboards", "candlelake.plans.landing", "candlelake.plans.quality",
     "candlelake.plans.reshape", "candlelake.plans.reconcile", "candlelake.plans.calendar",
-    "candlelake.plans.metrics", "candlelake.plans.lake", "candlelake.streaming.klines",
+    "candlelake.plans.metrics", "candlelake.plans.lake", "candlelake.plans.history",
+    "candlelake.streaming.klines",
 ]
 
 

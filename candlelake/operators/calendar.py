@@ -24,7 +24,13 @@ def generate_series(spark: SparkSession, upper_bound: int) -> DataFrame:
 
 def date_spine(spark: SparkSession, start: dt.date, end: dt.date, datepart: str = "day") -> DataFrame:
     """``date_<part>`` = start + i parts for every i with the result before
-    ``end``: the end itself is excluded; equal bounds give no rows."""
+    ``end``: the end itself is excluded; equal bounds give no rows. Hours are
+    timestamps; dates as bounds stand for their midnights."""
+    if datepart == "hour":
+        first, last = (d if isinstance(d, dt.datetime) else dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)
+                       for d in (start, end))
+        n = -((first - last) // dt.timedelta(hours=1))
+        return spark.range(0, max(n, 0)).select(F.timestamp_add("hour", F.col("id").cast("int"), F.lit(first)).alias("date_hour"))
     if datepart == "day":
         n = (end - start).days
         return spark.range(0, max(n, 0)).select(
@@ -43,24 +49,30 @@ def date_spine(spark: SparkSession, start: dt.date, end: dt.date, datepart: str
 
 
 def base_dates(spark: SparkSession, start_date: dt.date | None = None, end_date: dt.date | None = None,
-               n_dateparts: int | None = None, as_of: dt.date | None = None) -> DataFrame:
-    """Midnight timestamps of a daily spine: from start to end (end
-    excluded), or the ``n_dateparts`` days before ``as_of`` up to its
+               n_dateparts: int | None = None, as_of: dt.date | None = None, datepart: str = "day") -> DataFrame:
+    """Timestamps of a spine of days (or hours): from start to end (end
+    excluded), or from ``n_dateparts`` parts before ``as_of`` up to its
     tomorrow. ``as_of`` stands in for today and must be given."""
     if start_date is None or end_date is None:
         if n_dateparts is None or as_of is None:
             raise ValueError("give start_date and end_date, or n_dateparts and as_of")
-        start_date, end_date = as_of - dt.timedelta(days=n_dateparts), as_of + dt.timedelta(days=1)
-    return date_spine(spark, start_date, end_date).select(F.col("date_day").cast("timestamp").alias("date_day"))
-
-
-def spine_between(bounds: DataFrame, lo: str, hi: str, name: str = "date_day",
-                  keys: tuple[str, ...] = (), include_end: bool = False) -> DataFrame:
-    """Daily spine for each row of ``bounds`` from ``lo`` up to ``hi``
+        end_date = as_of + dt.timedelta(days=1)
+        if datepart == "hour":
+            as_of = dt.datetime(as_of.year, as_of.month, as_of.day, tzinfo=dt.timezone.utc)
+            end_date = as_of + dt.timedelta(days=1)
+        start_date = as_of - dt.timedelta(**{f"{datepart}s": n_dateparts})
+    name = f"date_{datepart}"
+    return date_spine(spark, start_date, end_date, datepart).select(F.col(name).cast("timestamp").alias(name))
+
+
+def spine_between(bounds: DataFrame, lo: str, hi: str, name: str = "date_day", keys: tuple[str, ...] = (),
+                  include_end: bool = False, datepart: str = "day") -> DataFrame:
+    """Spine of days or hours for each row of ``bounds`` from ``lo`` up to ``hi``
     (excluded unless ``include_end``), exploded in-row."""
-    last = F.col(hi) if include_end else F.date_sub(F.col(hi), 1)
+    step = F.expr(f"interval 1 {datepart}")
+    last = F.col(hi) if include_end else (F.col(hi) - step).cast(bounds.schema[hi].dataType)
     ok = (F.col(hi) >= F.col(lo)) if include_end else (F.col(hi) > F.col(lo))
-    return bounds.where(ok).select(*keys, F.explode(F.sequence(F.col(lo), last)).alias(name))
+    return bounds.where(ok).select(*keys, F.explode(F.sequence(F.col(lo), last, step)).alias(name))
 
 
 def _int(e: Column) -> Column:

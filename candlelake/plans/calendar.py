@@ -140,11 +140,10 @@ def fiscal_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The fiscal attributes are column expressions of the day itself, so the
     candles are enriched in place: no calendar table is joined."""
-    lake = candle_loads(spark, data_dir)
-    cur = current_candles(lake).select("symbol", "event_date", "quote_asset_volume")
-    lo, hi, _ = _span_or_today(lake)
-    return C.with_fiscal_attributes(cur, "event_date", lo.year - 1, hi.year + 1, year_end_month=1,
-                                    week_start_day=1, shift_year=1)
+    cur = current_candles(candle_loads(spark, data_dir)).select("symbol", "event_date", "quote_asset_volume")
+    # The calendar has no edge here: any day lies in a complete fiscal year.
+    return C.with_fiscal_attributes(cur, "event_date", dt.MINYEAR, dt.MAXYEAR, year_end_month=1, week_start_day=1,
+                                    shift_year=1)
 
 
 def _day_keys(spark: SparkSession, data_dir: str) -> DataFrame:

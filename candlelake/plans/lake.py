@@ -72,6 +72,7 @@ class Paths:
         self.reports = f"{self.root}/reports"
         self.failures = f"{self.root}/failures"
         self.progress = f"{self.root}/progress"
+        self.retractions = f"{self.root}/retractions"
         self.stage = f"{self.root}/_stage"
 
 

@@ -3,13 +3,15 @@ quarantine, request statistics and in-response order checks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from candlelake.functions.arith import haversine_distance
 from candlelake.functions.text import regexp_position
 from candlelake.functions.urls import url_host, url_parameter, url_path
+from candlelake.operators.calendar import spine_between
 from candlelake.sources import klines, ticker
-from candlelake.sources.tables import kline_responses, load_runs, ticker_snapshots, trading_pairs
+from candlelake.sources.tables import host_locations, kline_responses, load_runs, ticker_snapshots, trading_pairs
 
 # DuckDB statement that decodes klines responses the same way: the reason a
 # response cannot load (NULL when it can) and its candles as text arrays.
@@ -206,6 +208,57 @@ from kline_responses group by 1
 """
 
 
+def hourly_request_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Klines requests, throttled and failed ones for every hour of the landed span,
+    with zeros for hours without requests."""
+    status = F.col("http_status")
+    hours = (kline_responses(spark, data_dir).groupBy(F.date_trunc("hour", "requested_at").alias("date_hour"))
+             .agg(F.count("*").alias("requests"), F.count_if(status == 429).alias("throttled"),
+                  F.count_if(~status.eqNullSafe(F.lit(200))).alias("failed")))
+    bounds = hours.agg(F.min("date_hour").alias("lo"), F.max("date_hour").alias("hi"))
+    return (spine_between(bounds, "lo", "hi", "date_hour", include_end=True, datepart="hour")
+            .join(hours, "date_hour", "left").na.fill(0))
+
+
+HOURLY_REQUEST_RATE_SQL = """
+with spine as (select unnest(generate_series(date_trunc('hour', min(requested_at)), date_trunc('hour', max(requested_at)),
+                                             interval 1 hour)) as date_hour from kline_responses)
+select date_hour, count(response_id) as requests, count(*) filter (where http_status = 429) as throttled,
+       count(response_id) filter (where http_status is distinct from 200) as failed
+from spine left join kline_responses on date_trunc('hour', requested_at) = date_hour group by 1
+"""
+
+
+def great_circle_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far apart the API hosts lie that a run's successive requests went to, and how
+    often it switched between them. Distances are NULL where a place is unknown.
+
+    Switches are counted first, so only one row per pair of hosts meets the locations."""
+    host = F.split_part(url_host(F.col("request_url")), F.lit(":"), F.lit(1))
+    in_order = Window.partitionBy("load_id").orderBy("requested_at", "response_id")
+    hops = kline_responses(spark, data_dir).select(
+        F.lag(host).over(in_order).alias("from_host"), host.alias("to_host"))
+    switches = hops.where(F.col("from_host") != F.col("to_host")).groupBy("from_host", "to_host").agg(
+        F.count("*").alias("switches"))
+    places = host_locations(spark, data_dir)
+    for side in ("from", "to"):
+        switches = switches.join(places.toDF(f"{side}_host", f"{side}_lat", f"{side}_lon"), f"{side}_host", "left")
+    ends = [F.col(c) for c in ("from_lat", "from_lon", "to_lat", "to_lon")]
+    return switches.select("from_host", "to_host", "switches", haversine_distance(*ends).alias("distance_miles"),
+                           haversine_distance(*ends, unit="km").alias("distance_km"))
+
+
+GREAT_CIRCLE_DISTANCE_SQL = """
+with hosts as (select load_id, requested_at, response_id, regexp_extract(request_url, '//([^/:?]+)', 1) as host from kline_responses),
+hops as (select lag(host) over (partition by load_id order by requested_at, response_id) as from_host, host as to_host from hosts),
+switches as (select from_host, to_host, count(*) as switches from hops where from_host <> to_host group by 1, 2),
+angles as (select s.*, acos(sin(radians(a.latitude)) * sin(radians(b.latitude))
+                            + cos(radians(a.latitude)) * cos(radians(b.latitude)) * cos(radians(b.longitude - a.longitude))) as angle
+           from switches s left join host_locations a on a.host = from_host left join host_locations b on b.host = to_host)
+select from_host, to_host, switches, 3961 * angle as distance_miles, 3961 * angle * 1.60934 as distance_km from angles
+"""
+
+
 def body_pattern_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where an error code appears in each body, and where its second candle starts."""
     r = kline_responses(spark, data_dir).where(F.col("body").isNotNull())
@@ -293,22 +346,19 @@ where lower_bound is null or upper_bound is null or lower_bound >= upper_bound
 def ingest_run_report(spark: SparkSession, data_dir: str, n: int = 50, limit: int = 730) -> DataFrame:
     """Per ingest run: responses landed and loadable, pairs chosen and covered,
     and the candles available to load."""
-    runs = load_runs(spark, data_dir).select("load_id", "status")
-    decoded = klines.decode(kline_responses(spark, data_dir))
-    per_run = (decoded.groupBy("load_id")
-               .agg(F.count(F.lit(1)).alias("responses"),
-                    F.count_if(F.col("reason").isNull()).alias("loadable")))
-    top = ticker.top_pairs(ticker_snapshots(spark, data_dir), n).select("load_id", "symbol")
-    selected = top.groupBy("load_id").agg(F.count(F.lit(1)).alias("selected"))
-    chosen = klines.latest_response_per_symbol(decoded).select(
-        "load_id", "symbol", F.least(F.size("candles"), F.lit(limit)).alias("n_candles"))
-    covered = (top.join(chosen, ["load_id", "symbol"])
-               .groupBy("load_id")
-               .agg(F.count(F.lit(1)).alias("covered"), F.sum("n_candles").alias("candles")))
-    out = runs.join(per_run, "load_id", "left").join(selected, "load_id", "left").join(covered, "load_id", "left")
-    return out.select("load_id", "status",
-                      *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                        for c in ["responses", "loadable", "selected", "covered", "candles"]])
+    loadable = F.col("reason").isNull()
+    # The loadable response requested last supplies a pair's candles.
+    last = F.max(F.when(loadable, F.struct("requested_at", "response_id", F.size("candles").alias("n"))))["n"]
+    per_pair = klines.decode(kline_responses(spark, data_dir)).groupBy("load_id", "symbol").agg(
+        F.count("*").alias("responses"), F.count_if(loadable).alias("loadable"), last.alias("n"))
+    top = ticker.top_pairs(ticker_snapshots(spark, data_dir), n).select("load_id", "symbol", F.lit(1).alias("chosen"))
+    usable = F.when((F.col("chosen") == 1) & F.col("n").isNotNull(), F.least("n", F.lit(limit)))
+    counts = {"responses": F.sum("responses"), "loadable": F.sum("loadable"), "selected": F.count("chosen"),
+              "covered": F.count(usable), "candles": F.sum(usable)}
+    per_run = per_pair.join(top, ["load_id", "symbol"], "full").groupBy("load_id").agg(
+        *[c.alias(name) for name, c in counts.items()])
+    return load_runs(spark, data_dir).select("load_id", "status").join(per_run, "load_id", "left").select(
+        "load_id", "status", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
 
 
 INGEST_RUN_REPORT_SQL = f"""
@@ -335,27 +385,22 @@ def top_pairs_churn(spark: SparkSession, data_dir: str, n: int = 50) -> DataFram
     successful runs with a snapshot. A pair that drops out stops getting new
     candles in the lake, so churn explains where a symbol's history ends.
 
-    Runs are numbered over the (small) table of run ids; each pair's
-    memberships are compared with ``lag``/``lead`` in a window per symbol,
-    bounded by the number of runs. ``entered`` is reported at the run where
-    the pair appears (not for the first run), ``left`` at the first run
-    without it, with the pair's last rank."""
+    Each run's selection becomes one row, and the window that sets it beside the
+    one before sees only those. ``entered`` is reported at the run where the pair
+    appears (not for the first run), ``left`` at the first run without it, with
+    the pair's last rank."""
     runs = load_runs(spark, data_dir).where(F.col("status") == "success").select("load_id")
     top = ticker.top_pairs(ticker_snapshots(spark, data_dir).join(runs, "load_id", "left_semi"), n)
-    run_ids = top.select("load_id").distinct()
-    numbered = run_ids.withColumn("run_no", F.row_number().over(Window.orderBy("load_id")))
-    last_run = numbered.agg(F.max("run_no")).scalar()
-    members = top.join(numbered, "load_id")
-    w = Window.partitionBy("symbol").orderBy("run_no")
-    m = (members.withColumn("_prev", F.lag("run_no").over(w))
-         .withColumn("_next", F.lead("run_no").over(w)))
-    entered = m.where((F.col("run_no") > 1) & (F.col("_prev").isNull() | (F.col("_prev") < F.col("run_no") - 1)))
-    left = m.where((F.col("run_no") < last_run)
-                   & (F.col("_next").isNull() | (F.col("_next") > F.col("run_no") + 1)))
-    left = (left.select("symbol", "rank", (F.col("run_no") + 1).alias("run_no"))
-            .join(numbered, "run_no"))
-    return (entered.select("load_id", "symbol", F.lit("entered").alias("change"), "rank")
-            .unionByName(left.select("load_id", "symbol", F.lit("left").alias("change"), "rank")))
+    selections = top.groupBy("load_id").agg(F.collect_list(F.struct("symbol", "rank")).alias("now"))
+    compared = selections.withColumn("before", F.lag("now").over(Window.orderBy("load_id"))).where("before is not null")
+
+    def only_in(some: str, other: str, change: str) -> Column:
+        extra = F.filter(some, lambda p: ~F.array_contains(F.col(other)["symbol"], p["symbol"]))
+        return F.transform(extra, lambda p: F.struct(p["symbol"].alias("symbol"), F.lit(change).alias("change"),
+                                                     p["rank"].alias("rank")))
+
+    changes = F.concat(only_in("now", "before", "entered"), only_in("before", "now", "left"))
+    return compared.select("load_id", F.explode(changes).alias("c")).select("load_id", "c.*")
 
 
 TOP_PAIRS_CHURN_SQL = f"""

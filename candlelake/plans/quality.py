@@ -16,7 +16,8 @@ from candlelake.operators.dedup import current_candles
 from candlelake.operators.reconcile import orphans
 from candlelake.plans.dashboards import CURRENT_CANDLES_SQL
 from candlelake.schema import CANDLE_LOADS, LAKE_COLUMNS
-from candlelake.sources.tables import candle_loads, load_runs, table_path, ticker_snapshots, trading_pairs
+from candlelake.sources.tables import (candle_loads, kline_responses, load_runs, table_path, ticker_snapshots,
+                                       trading_pairs)
 
 ROW_KEY = ["load_id", "symbol", "event_date"]
 
@@ -281,6 +282,89 @@ select symbol, 'match_like_list', n_rows from per
 """
 
 
+def landed_response_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checks of the landed klines requests before ingest: one row per check.
+
+    One scan serves all. Rows are combined by URL first, which settles uniqueness, and the
+    patterns are then matched once per distinct URL."""
+    url, status, n = F.col("request_url"), F.col("http_status"), F.col("n")
+    by_url = kline_responses(spark, data_dir).groupBy("request_url").agg(
+        F.count("*").alias("n"), F.count_if(~status.isin(200, 400, 429)).alias("unknown_status"),
+        F.count_if(status.isin(418, 429)).alias("refused"), F.count_if(F.col("body").like("{%")).alias("error_bodies"))
+    parts = [url.rlike(p) for p in ("[?&]symbol=[A-Z0-9]+", "[?&]interval=1d", "[?&]limit=[0-9]+")]
+    of_url = lambda broken: F.when(broken, n)
+    failures = {
+        "url_unique": of_url(url.isNotNull() & (n > 1)),
+        "status_in_set": F.col("unknown_status"),
+        "status_not_in_set": F.col("refused"),
+        "url_not_regex": of_url(url.rlike(":[0-9]+/")),
+        "url_regex_all": of_url(~(parts[0] & parts[1] & parts[2])),
+        "url_like": of_url(~url.like("https://%/klines?%")),
+        "body_not_like": F.col("error_bodies"),
+        "url_not_like_list": of_url(url.like("%startTime=%") | url.like("%endTime=%")),
+    }
+    totals = by_url.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in failures.items()])
+    return totals.unpivot([], list(failures), "check_name", "failures").withColumn("passes", F.col("failures") == 0)
+
+
+LANDED_RESPONSE_CHECKS_SQL = """
+with checked as (select *, count(*) over (partition by request_url) as n_same from kline_responses),
+failed as (select
+  count(*) filter (where request_url is not null and n_same > 1) as url_unique,
+  count(*) filter (where http_status not in (200, 400, 429)) as status_in_set,
+  count(*) filter (where http_status in (418, 429)) as status_not_in_set,
+  count(*) filter (where regexp_matches(request_url, ':[0-9]+/')) as url_not_regex,
+  count(*) filter (where not (regexp_matches(request_url, '[?&]symbol=[A-Z0-9]+') and regexp_matches(request_url, '[?&]interval=1d')
+                              and regexp_matches(request_url, '[?&]limit=[0-9]+'))) as url_regex_all,
+  count(*) filter (where request_url not like 'https://%/klines?%') as url_like,
+  count(*) filter (where body like '{%') as body_not_like,
+  count(*) filter (where request_url like '%startTime=%' or request_url like '%endTime=%') as url_not_like_list
+  from checked)
+select check_name, failures, failures = 0 as passes from (unpivot failed on columns(*) into name check_name value failures)
+"""
+
+
+def ticker_snapshot_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each run's ticker snapshot is complete, fresh, free of repeats and has a
+    sound 24-hour window. Rows are combined by symbol first, so that distinct symbols are
+    counted without expanding the rows."""
+    opened, closed = F.col("open_time"), F.col("close_time")
+    in_millis = opened.between(10**12, 10**13 - 1) & closed.between(10**12, 10**13 - 1)
+    true = lambda c: F.coalesce(c, F.lit(False))
+    by_symbol = ticker_snapshots(spark, data_dir).groupBy("load_id", "symbol").agg(
+        F.count("*").alias("n"), F.min("fetched_at").alias("first_fetch"), F.max("fetched_at").alias("last_fetch"),
+        F.bool_and(true(in_millis)).alias("in_millis"), F.bool_and(true(closed == opened + 86399999)).alias("full_window"))
+    snapshots = by_symbol.groupBy("load_id").agg(
+        F.sum("n").alias("n_rows"), F.count("symbol").alias("n_symbols"), F.min("first_fetch").alias("first_fetch"),
+        F.max("last_fetch").alias("last_fetch"), F.bool_and("in_millis").alias("in_millis"),
+        F.bool_and("full_window").alias("full_window"))
+    listed = trading_pairs(spark, data_dir).agg(F.count("*")).scalar()
+    verdicts = {
+        "complete": F.col("n_symbols") == listed, "no_repeats": F.col("n_rows") == F.col("n_symbols"),
+        "one_fetch": ~true(F.col("first_fetch") < F.col("last_fetch")),
+        "fresh": true(F.col("last_fetch") >= F.col("started_at") - F.expr("interval 1 day")),
+        "in_millis": F.col("in_millis"), "full_window": F.col("full_window")}
+    usable = F.lit(True)
+    for check in verdicts.values():
+        usable = usable & check
+    return (snapshots.join(load_runs(spark, data_dir).select("load_id", "started_at"), "load_id", "left")
+            .select("load_id", "n_rows", "n_symbols", *[c.alias(name) for name, c in verdicts.items()], usable.alias("usable")))
+
+
+TICKER_SNAPSHOT_CHECKS_SQL = """
+with s as (select load_id, count(*) as n_rows, count(distinct symbol) as n_symbols, count(distinct fetched_at) < 2 as one_fetch,
+                  max(fetched_at) as last_fetch,
+                  bool_and(length(cast(open_time as varchar)) = 13 and length(cast(close_time as varchar)) = 13) as in_millis,
+                  bool_and(close_time = open_time + 86399999) as full_window
+           from ticker_snapshots group by load_id),
+c as (select s.load_id, n_rows, n_symbols, n_symbols = (select count(*) from trading_pairs) as complete,
+             n_rows = n_symbols as no_repeats, one_fetch, coalesce(last_fetch >= started_at - interval 1 day, false) as fresh,
+             in_millis, full_window
+      from s left join load_runs r on r.load_id = s.load_id)
+select *, complete and no_repeats and one_fetch and fresh and in_millis and full_window as usable from c
+"""
+
+
 def check_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load: distinct symbols appended against bounds, the ticker's count
     for the same run, and the share of distinct values."""
@@ -514,11 +598,12 @@ select load_id, status, 'null' from load_runs where status = 'running' and finis
 
 def duplicate_candle_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """(symbol, event_date) keys with more than one lake row, with the number
-    of loads and of distinct versions among them."""
+    of loads and of distinct versions among them. Each key has few of either, so
+    they are collected as sets: counting them as distinct would multiply the rows."""
     measures = [c for c in LAKE_COLUMNS if c not in ("symbol", "event_date")]
     return (candle_loads(spark, data_dir).groupBy("symbol", "event_date")
-            .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("load_id").alias("n_loads"),
-                 F.countDistinct(F.struct(*measures)).alias("n_versions"))
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.size(F.collect_set("load_id")).cast("long").alias("n_loads"),
+                 F.size(F.collect_set(F.struct(*measures))).cast("long").alias("n_versions"))
             .where(F.col("n_rows") > 1))
 
 

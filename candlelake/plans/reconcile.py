@@ -9,7 +9,8 @@ from candlelake.operators import reconcile
 from candlelake.operators.dedup import current_candles
 from candlelake.plans.dashboards import CURRENT_CANDLES_SQL
 from candlelake.schema import LAKE_COLUMNS
-from candlelake.sources.tables import candle_loads
+from candlelake.sources.tables import candle_loads, ticker_snapshots
+from candlelake.sources.ticker import decimal_or_null
 
 
 def reconcile_lake_and_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,11 +110,12 @@ def lake_growth_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every run re-fetches history, so the lake grows by a full window per run
     while the fact grows by the new days only; this tracks both for storage
-    and upsert sizing. Two partial aggregates joined on the load id."""
+    and upsert sizing. Two partial aggregates joined on the load id; a load has few
+    days and symbols, which are collected as sets."""
     lake = candle_loads(spark, data_dir)
     appended = lake.groupBy("load_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.countDistinct("event_date").alias("days"),
-        F.countDistinct("symbol").alias("symbols"), F.min("event_date").alias("first_day"),
+        F.count(F.lit(1)).alias("rows"), F.size(F.collect_set("event_date")).cast("long").alias("days"),
+        F.size(F.collect_set("symbol")).cast("long").alias("symbols"), F.min("event_date").alias("first_day"),
         F.max("event_date").alias("last_day"))
     current = (current_candles(lake, keep_load_id=True).groupBy("load_id")
                .agg(F.count(F.lit(1)).alias("current_rows")))
@@ -139,3 +141,30 @@ select a.load_id, rows, days, symbols, first_day, last_day, coalesce(current_row
        rows - coalesce(current_rows, 0) as superseded_rows
 from a left join c on a.load_id = c.load_id
 """
+
+
+def reconcile_closes_with_ticker(spark: SparkSession, data_dir: str, tolerance_percent: float = 0.05) -> DataFrame:
+    """Each load's newest closes against the prices that its own ticker snapshot showed.
+
+    Both sides shrink to one row per load and symbol before they are joined."""
+    keys = ["load_id", "symbol"]
+    newest = candle_loads(spark, data_dir).groupBy(*keys).agg(F.max(F.struct("event_date", "close"))["close"].alias("lake_close"))
+    shown = ticker_snapshots(spark, data_dir).groupBy(*keys).agg(F.max(decimal_or_null(F.col("last_price"))).alias("ticker_price"))
+    zero = lambda c: F.coalesce(c, F.lit(0.0))
+    difference = F.abs(zero(F.col("lake_close")) - zero(F.col("ticker_price")))
+    allowed = tolerance_percent * F.abs(zero(F.col("lake_close")))
+    return newest.join(shown, keys, "left").select(
+        *keys, "lake_close", "ticker_price", difference.alias("difference"), (difference <= allowed).alias("passes"))
+
+
+RECONCILE_CLOSES_WITH_TICKER_SQL = r"""
+with newest as (select load_id, symbol, max(close) as lake_close from candle_loads c
+                where event_date = (select max(event_date) from candle_loads d where d.load_id = c.load_id and d.symbol = c.symbol)
+                group by 1, 2),
+shown as (select load_id, symbol, max(cast(trim(last_price) as double)) as ticker_price from ticker_snapshots
+          where regexp_full_match(trim(last_price), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') group by 1, 2),
+compared as (select *, abs(coalesce(lake_close, 0) - coalesce(ticker_price, 0)) as difference
+             from newest left join shown using (load_id, symbol))
+select load_id, symbol, lake_close, ticker_price, difference,
+       difference <= 0.05::double * abs(coalesce(lake_close, 0)) as passes from compared
+"""

@@ -10,9 +10,10 @@ from candlelake.operators.dedup import current_candles, first_row_per_key
 from candlelake.plans.dashboards import CURRENT_CANDLES_SQL
 from candlelake.plans.landing import DECODED_RESPONSES_SQL
 from candlelake.sources import klines
-from candlelake.sources.tables import candle_loads, kline_responses, ticker_snapshots, trading_pairs
+from candlelake.sources.tables import candle_loads, kline_responses, read_tables_like, ticker_snapshots, trading_pairs
 
 QUOTE_ASSETS = ["USDT", "BTC", "ETH", "BNB", "FDUSD", "USDC", "TRY", "EUR"]
+UNLISTED = "unlisted"
 
 
 def select_columns_except(spark: SparkSession, data_dir: str,
@@ -59,14 +60,11 @@ def pivot_candles_by_quote_asset(spark: SparkSession, data_dir: str) -> DataFram
     pairs = trading_pairs(spark, data_dir).select("symbol", F.col("quote_asset").alias("_quote"),
                                                   F.lit(True).alias("_listed"))
     rows = candle_loads(spark, data_dir).select("symbol", F.year("event_date").alias("year"))
-    joined = rows.join(pairs, "symbol", "left")
-    out = reshape.pivot(joined, ["year"], F.col("_quote"), QUOTE_ASSETS, agg="sum",
-                        alias={q: f"n_{q.lower()}" for q in QUOTE_ASSETS})
-    unlisted = F.sum(F.when(F.col("_listed").isNull(), 1).otherwise(0)).alias("n_unlisted")
-    counts = joined.groupBy("year").agg(unlisted)
-    return (out.join(counts, "year")
-            .select(F.col("year").cast("int"), *[F.col(f"n_{q.lower()}").cast("bigint") for q in QUOTE_ASSETS],
-                    F.col("n_unlisted").cast("bigint")))
+    # Unlisted symbols get a mark of their own, so that one aggregate counts them too.
+    quote = F.when(F.col("_listed").isNull(), UNLISTED).otherwise(F.col("_quote"))
+    names = {q: f"n_{q.lower()}" for q in QUOTE_ASSETS} | {UNLISTED: "n_unlisted"}
+    out = reshape.pivot(rows.join(pairs, "symbol", "left"), ["year"], quote, list(names), agg="sum", alias=names)
+    return out.select("year", *[F.col(c).cast("bigint") for c in names.values()])
 
 
 PIVOT_CANDLES_BY_QUOTE_ASSET_SQL = f"""
@@ -92,6 +90,13 @@ UNPIVOT_CANDLE_MEASURES_SQL = "\nunion all\n".join(
     + " as value from candle_loads" for m in _MEASURES)
 
 
+def symbol_totals_by_table(spark: SparkSession, folder: str, pattern: str, exclude: str = "") -> DataFrame:
+    """Rows and quote volume of each symbol in every table of a folder whose name is LIKE
+    ``pattern``, for lakes kept as one table per period."""
+    return read_tables_like(spark, folder, pattern, exclude).groupBy("table_name", "symbol").agg(
+        F.count("*").alias("n_rows"), F.sum("quote_asset_volume").alias("quote_volume"))
+
+
 def symbol_value_frequencies(spark: SparkSession, data_dir: str, max_records: int | None = None) -> DataFrame:
     """Distinct lake symbols, most frequent first."""
     return reshape.value_frequencies(candle_loads(spark, data_dir), "symbol", max_records)

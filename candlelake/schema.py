@@ -44,6 +44,18 @@ TRADING_PAIRS = T.StructType([
     T.StructField("delisted_on", T.DateType()),
 ])
 
+TRADING_PAIRS_HISTORY = T.StructType([
+    T.StructField("symbol", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("valid_from", T.DateType()),
+])
+
+HOST_LOCATIONS = T.StructType([
+    T.StructField("host", T.StringType()),
+    T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+])
+
 LOAD_RUNS = T.StructType([
     T.StructField("load_id", T.LongType()),
     T.StructField("run_date", T.DateType()),
@@ -81,6 +93,8 @@ TICKER_SNAPSHOTS = T.StructType([
 TABLES = {
     "candle_loads": CANDLE_LOADS,
     "trading_pairs": TRADING_PAIRS,
+    "trading_pairs_history": TRADING_PAIRS_HISTORY,
+    "host_locations": HOST_LOCATIONS,
     "load_runs": LOAD_RUNS,
     "kline_responses": KLINE_RESPONSES,
     "ticker_snapshots": TICKER_SNAPSHOTS,

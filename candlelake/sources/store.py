@@ -211,6 +211,15 @@ def upsert_partitions(spark: SparkSession, path: str, layout: Layout, batch: Dat
     return metrics
 
 
+def empty_partitions(spark: SparkSession, path: str, layout: Layout, condition: Column) -> None:
+    """Replace every partition that holds a row meeting ``condition`` by an empty one. No
+    other partition is touched. Meant for a load's own partitions, one per month."""
+    stored, keys = spark.read.schema(layout.stored()).parquet(path), layout.folders()
+    empty = spark.createDataFrame([], T.StructType([f for f in layout.stored().fields if f.name not in keys]))
+    for row in stored.where(condition).select(*keys).distinct().collect():
+        empty.write.mode("overwrite").parquet("/".join([path, *(f"{k}={row[k]}" for k in keys)]))
+
+
 PIN = plain(T.StructType([
     T.StructField("pin_name", T.StringType()),
     T.StructField("load_id", T.LongType()),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,14 @@ def trading_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trading_pairs")
 
 
+def trading_pairs_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "trading_pairs_history")
+
+
+def host_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "host_locations")
+
+
 def load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "load_runs")
 
@@ -71,5 +81,26 @@ def read_shards(spark: SparkSession, pattern: str, exclude: str | None = None,
     paths = [p for p in shard_paths(spark, pattern) if not exclude or exclude not in p.rsplit("/", 1)[-1]]
     if not paths:
         raise ValueError(f"no table matches {pattern!r}")
-    shards = {p.rstrip("/").rsplit("/", 1)[-1].removesuffix(".parquet"): spark.read.parquet(p) for p in paths}
-    return union_by_name(shards, source_column)
+    return union_by_name({table_name(p): spark.read.parquet(p) for p in paths}, source_column)
+
+
+def table_name(path: str) -> str:
+    return path.rstrip("/").rsplit("/", 1)[-1].removesuffix(".parquet")
+
+
+def _like(pattern: str) -> re.Pattern:
+    """A LIKE pattern for whole names in any letter case."""
+    signs = {"%": ".*", "_": "."}
+    return re.compile("".join(signs.get(c) or re.escape(c) for c in pattern), re.IGNORECASE | re.DOTALL)
+
+
+def read_tables_like(spark: SparkSession, folder: str, pattern: str, exclude: str = "",
+                     source_column: str = "table_name") -> DataFrame:
+    """All tables of a folder whose name is LIKE ``pattern`` and not LIKE ``exclude``, in
+    any letter case, read as one; ``source_column`` holds each row's table in lower case."""
+    wanted, unwanted = _like(pattern), _like(exclude)
+    found = {name.lower(): spark.read.parquet(path) for path in shard_paths(spark, f"{folder.rstrip('/')}/*")
+             if wanted.fullmatch(name := table_name(path)) and not unwanted.fullmatch(name)}
+    if not found:
+        raise ValueError(f"no table in {folder!r} is like {pattern!r}")
+    return union_by_name(found, source_column)

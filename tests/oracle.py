@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-TABLES = ["candle_loads", "trading_pairs", "load_runs", "kline_responses", "ticker_snapshots"]
+TABLES = ["candle_loads", "trading_pairs", "trading_pairs_history", "host_locations", "load_runs", "kline_responses",
+          "ticker_snapshots"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

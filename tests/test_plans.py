@@ -35,3 +35,14 @@ def test_catalogue_lists_every_job_with_a_summary():
     assert len(jobs) >= 100
     assert {"market_share_top10", "daily_refresh", "stream_klines_to_fact", "top_pairs_churn"} <= set(jobs)
     assert all((fn.__doc__ or "").strip() for fn in jobs.values())
+
+
+def test_each_landed_table_is_read_once(spark, sf0001):
+    from candlelake.plans import landing, reshape
+
+    def scans(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("Relation [")
+
+    assert scans(landing.ingest_run_report(spark, sf0001)) == 3
+    assert scans(landing.top_pairs_churn(spark, sf0001)) == 2
+    assert scans(reshape.pivot_candles_by_quote_asset(spark, sf0001)) == 2

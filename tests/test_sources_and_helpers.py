@@ -79,3 +79,18 @@ def test_base_dates_and_offsets(spark):
                               D.periods_since(F.lit(dt.date(2024, 1, 31)), F.lit(dt.date(2024, 2, 1)), "year").alias("yr"),
                               ).first()
     assert (r.y, r.t, r.a, r.m, r.yr) == (dt.date(2024, 2, 29), dt.date(2024, 2, 29), dt.date(2023, 12, 27), 1, 0)
+
+
+def test_tables_are_found_by_name_in_any_case(spark, workdir):
+    for name in ("candles_2023", "Candles_2024", "old_candles"):
+        spark.range(2).write.parquet(f"{workdir}/{name}")
+    names = lambda df: {r.table_name: r["count"] for r in df.groupBy("table_name").count().collect()}
+    assert names(tables.read_tables_like(spark, workdir, "CANDLES%")) == {"candles_2023": 2, "candles_2024": 2}
+    assert names(tables.read_tables_like(spark, workdir, "%candles%", exclude="%_2_23")) == {"candles_2024": 2, "old_candles": 2}
+
+
+def test_hourly_spines(spark):
+    first = dt.datetime(2024, 3, 1, 22, tzinfo=dt.timezone.utc)
+    hours = C.date_spine(spark, first, first + dt.timedelta(hours=2, minutes=30), "hour")
+    assert [r.h for r in hours.selectExpr("date_format(date_hour, 'dd HH:mm') h").collect()] == ["01 22:00", "01 23:00", "02 00:00"]
+    assert C.base_dates(spark, n_dateparts=3, as_of=dt.date(2024, 3, 1), datepart="hour").count() == 27
