@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,30 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+KNOWN = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def keeps_columns(*added: str) -> Callable:
+    """For an operator that returns its documents with all their columns, plus `added`.
+
+    Inside the operator, columns beyond the corpus's own travel in one struct, so none can
+    clash with a name that the operator uses. They come back in their old places. An
+    added column replaces one of the same name, whatever its letter case."""
+    def wrap(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(operator)
+        def whole(docs: DataFrame, *args, **kwargs) -> DataFrame:
+            names = [c for c in docs.columns if c.lower() not in added]
+            further = [c for c in names if c not in KNOWN]
+            if not further:
+                return operator(docs.select(*names), *args, **kwargs)
+            packed = docs.select(*[c for c in names if c in KNOWN],
+                                 F.struct(*[F.col(f"`{c}`") for c in further]).alias("further"))
+            return operator(packed, *args, **kwargs).select(
+                *[F.col("further")[c].alias(c) if c in further else c for c in names], *added)
+        return whole
+    return wrap
+
+
 def with_result(docs: DataFrame, name: str, kind: str, compute: Callable[[], Callable[[pa.RecordBatch], list]]) -> DataFrame:
     """Add a column worked out in Python from whole batches of rows; all other columns
     pass through untouched. `compute` runs once a task and returns the function that

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.llm.common import cut_spans, documents, with_result, written
+from candlelake.llm.common import cut_spans, documents, keeps_columns, with_result, written
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
@@ -83,6 +83,7 @@ def _scan_for(docs: DataFrame, items: list[tuple[str, str]], window: int, name:
     return with_result(docs, name, LEAKS, compute)
 
 
+@keeps_columns("leaks")
 def scan(docs: DataFrame, benchmark: DataFrame, window: int = 10, part_chars: int = 50_000_000) -> DataFrame:
     """Add a struct column ``leaks`` to every row of `docs`: n_words, n_hit (words inside
     an occurrence of a benchmark window), the ``passages`` they form (word numbers and
@@ -111,11 +112,13 @@ def scan(docs: DataFrame, benchmark: DataFrame, window: int = 10, part_chars: in
     return scanned
 
 
+@keeps_columns()
 def keep_clean(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The documents without a benchmark passage, with their columns unchanged."""
     return scan(docs, benchmark, window).where("leaks.n_hit = 0").drop("leaks")
 
 
+@keeps_columns()
 def cut_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """All documents, with benchmark passages cut out of their texts."""
     found = scan(docs, benchmark, window)

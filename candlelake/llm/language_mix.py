@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.llm.common import documents, with_result
+from candlelake.llm.common import documents, keeps_columns, with_result
 
 LETTER = np.array([chr(c).isalpha() for c in range(0x110000)])
 MIXTURE = "struct<lang: string, score: double, shares: map<string, double>>"
@@ -108,6 +108,7 @@ def mixture(model: Model, text: str, penalty: float = 10.0) -> dict[str, float]:
     return {model.languages[k]: float(s) for k, s in zip(chosen, shares)}
 
 
+@keeps_columns("language")
 def identify(docs: DataFrame, model: Model, penalty: float = 10.0) -> DataFrame:
     """Add a struct column ``language`` to every row: the lang with the largest share of
     its text, that share as score, and the shares of all languages found. A text that is

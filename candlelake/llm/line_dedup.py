@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.llm.common import cut_spans, documents
+from candlelake.llm.common import cut_spans, documents, keeps_columns
 
 CHUNK = "doc_id long, start int, end int, n_lines int, digest long, chunk string"
 MIX, WORD_MASK = 0x9E3779B97F4A7C15, (1 << 64) - 1
@@ -84,6 +84,7 @@ def repeated_chunks(docs: DataFrame, min_lines: int = 2, mean_lines: int = 3) ->
             .select("doc_id", "start", "end", "n_lines", F.col("first.doc_id").alias("kept_in")))
 
 
+@keeps_columns("removed")
 def without_repeats(docs: DataFrame, min_lines: int = 2, mean_lines: int = 3) -> DataFrame:
     """All rows, with repeated chunks cut out of their texts, and one more column,
     ``removed``: the chunks cut, with their original offsets (null for none)."""
@@ -93,6 +94,7 @@ def without_repeats(docs: DataFrame, min_lines: int = 2, mean_lines: int = 3) ->
     return cut_spans(joined.withColumn("cuts", F.col("removed")), "cuts")
 
 
+@keeps_columns()
 def keep_new_lines(docs: DataFrame) -> DataFrame:
     """The documents without repeated chunks, with their columns unchanged but for text
     and n_chars. A document of which nothing but white space is left goes."""

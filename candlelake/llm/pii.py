@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.llm.common import cut_spans, documents, with_result
+from candlelake.llm.common import cut_spans, documents, keeps_columns, with_result
 
 SPANS = "array<struct<kind: string, start: int, end: int, score: double>>"
 DIGITS = re.compile("[0-9]+")
@@ -105,12 +105,14 @@ def personal_data(text: str, least: float = 0.5) -> list[dict]:
     return out
 
 
+@keeps_columns("personal")
 def with_personal_data(docs: DataFrame, least: float = 0.5) -> DataFrame:
     """Add ``personal``, the spans found in each row's text (none for a null text)."""
     return with_result(docs, "personal", SPANS, lambda: lambda batch: [
         personal_data(text or "", least) for text in batch.column("text").to_pylist()])
 
 
+@keeps_columns()
 def without_personal_data(docs: DataFrame, least: float = 0.5) -> DataFrame:
     """All rows, with personal data cut out of their texts."""
     return cut_spans(with_personal_data(docs, least), "personal")

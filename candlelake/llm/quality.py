@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.llm.common import documents, written
+from candlelake.llm.common import documents, keeps_columns, written
 
 SPACE = r"[\x20\x09-\x0D]+"
 SPACE_CHARS = " \t\n\x0b\x0c\r"
@@ -142,6 +142,7 @@ def cutoffs(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
                          F.struct(*limits).alias("cutoff"))
 
 
+@keeps_columns("verdict")
 def judge(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Add a struct column ``verdict`` to every row of ``docs``: the counts, whether the
     base rules fail, and whether the document is kept.
@@ -171,6 +172,7 @@ def judge(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
         failed.alias("base_failed"), (~failed & ~outside).alias("kept")).alias("verdict"))
 
 
+@keeps_columns()
 def keep_good(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The documents that pass, with their columns unchanged."""
     return judge(docs, rules).where(F.col("verdict")["kept"]).drop("verdict")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlelake.llm.common import cut_spans, documents
+from candlelake.llm.common import cut_spans, documents, keeps_columns
 
 UNIT = "doc_id long, unit int, start int, end int, n_words int, digest binary"
 NEXT_UNIT = re.compile(r"\n|(?<=[^\S\n])(?=[^\W\d_a-zà-öø-ÿ])")
@@ -66,6 +66,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 40) -> DataFrame:
             .where(F.col("n_words") >= min_words).drop("run"))
 
 
+@keeps_columns()
 def without_passages(docs: DataFrame, min_words: int = 40) -> DataFrame:
     """All rows, with repeated passages cut out of their texts."""
     cuts = repeated_passages(docs, min_words).groupBy(F.col("doc_id").alias("cut_id")).agg(

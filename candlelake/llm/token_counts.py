@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.llm.common import documents, with_result
+from candlelake.llm.common import documents, keeps_columns, with_result
 from candlelake.llm.encoding import shared_tokenizer
 
 END = 256
@@ -89,6 +89,7 @@ def matcher(definition: str) -> LongestMatch:
     return LongestMatch(tokens)
 
 
+@keeps_columns("n_tokens")
 def with_token_counts(docs: DataFrame, tokenizer: str | None = None, remembered: int = 500_000) -> DataFrame:
     """Add ``n_tokens`` to every row: the number of longest-match tokens of its text in
     lower case. White space yields none; a null text counts as empty. Counts of up to
