@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlelake.llm.common import cut_spans, documents, keeps_columns
+from candlelake.llm.common import cut_spans, documents, keeps_columns, written
 
 UNIT = "doc_id long, unit int, start int, end int, n_words int, digest binary"
 NEXT_UNIT = re.compile(r"\n|(?<=[^\S\n])(?=[^\W\d_a-zà-öø-ÿ])")
@@ -56,7 +56,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 40) -> DataFrame:
     found = usable.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, UNIT)
     place = F.struct("doc_id", "unit")
     repeats = found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
-    marked = (found.join(repeats.select("digest", "first"), "digest").where(place != F.col("first"))
+    # Read from a table, the repeats have a known size, and the join may split the rows of a very common unit.
+    repeats = written(repeats.select("digest", "first"), "repeats")
+    marked = (found.join(repeats, "digest").where(place != F.col("first"))
               .drop("digest").dropDuplicates(["doc_id", "unit"]))
     in_order = Window.partitionBy("doc_id").orderBy("unit")
     return (marked.withColumn("run", F.col("unit") - F.row_number().over(in_order))
