@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.llm.common import cut_spans, documents, keeps_columns
+from candlelake.llm.common import cut_spans, documents, keeps_columns, written
 
 CHUNK = "doc_id long, start int, end int, n_lines int, digest long, chunk string"
 MIX, WORD_MASK = 0x9E3779B97F4A7C15, (1 << 64) - 1
@@ -79,6 +79,8 @@ def repeated_chunks(docs: DataFrame, min_lines: int = 2, mean_lines: int = 3) ->
               .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max(F.struct("doc_id", "start")).alias("last"),
                    F.min("chunk").alias("least"), F.max("chunk").alias("greatest"))
               .where("first <> last and least = greatest").select("digest", "first"))
+    # Read from a table, the groups have a known size, and the join may split the rows of a very common chunk.
+    groups = written(groups, "repeated-chunks")
     return (found.select("doc_id", "start", "end", "n_lines", "digest").join(groups, "digest")
             .where(F.struct("doc_id", "start") != F.col("first"))
             .select("doc_id", "start", "end", "n_lines", F.col("first.doc_id").alias("kept_in")))
