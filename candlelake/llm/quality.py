@@ -6,6 +6,10 @@ its own documents in mergeable KLL quantile sketches, and a document is rejected
 signal lies far outside the spread of its own group. Groups too small to judge by are
 merged into their language's sketch, and those into one for the whole corpus.
 
+Most groups hold hardly any symbols, so the spread of that signal alone is zero. All
+signals are shares of a text's characters; how far the most varied of them ordinarily
+spreads in the language is therefore the least distance that counts for any.
+
 Everything is built from SQL functions; no Python runs on the executors.
 """
 
@@ -28,16 +32,14 @@ CAPITALS = r"[A-Z]+"
 class Rules:
     """min_words, max_repeat_percent: fixed base rules. min_group: documents a group
     needs for cutoffs of its own. spread: how many median-to-upper-quartile distances a
-    signal may lie above its group's median. floors: the least distance from the median
-    that each signal must exceed to count at all, so that uniform groups lose nothing.
-    sketch_k: accuracy of the sketches (rank error about 1/k)."""
+    signal may lie above its group's median; the distance is the group's own, or the
+    largest of any signal in its language if that is more, so that uniform groups lose
+    nothing. sketch_k: accuracy of the sketches (rank error about 1/k)."""
 
     min_words: int = 50
     max_repeat_percent: int = 50
     min_group: int = 200
     spread: float = 8.0
-    floors: tuple[tuple[str, float], ...] = (
-        ("symbol_share", 0.1), ("capital_share", 0.4), ("unbroken_share", 0.12))
     sketch_k: int = 1000
 
 
@@ -118,10 +120,12 @@ def cutoffs(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """One row per (lang, source) with the highest value each signal may take.
 
     Sketches are built per task before the shuffle, so a source that holds most of the
-    corpus sends one small sketch per task. Blank documents are left out.
+    corpus sends one small sketch per task. Blank documents are left out. Where a language
+    has no spread at all, as when most of it is copies of one text, the whole corpus gives
+    the least distance; without any there either, no value is too high.
     """
-    names = [name for name, _ in rules.floors]
     shares = _shares()
+    names = list(shares)
     own = (with_signals(docs.select("text", "lang", "source")).where(F.col("signals")["n_unbroken"] > 0)
            .select("lang", "source", *[shares[n].cast("double").alias(n) for n in names])
            .groupBy("lang", "source")
@@ -131,13 +135,20 @@ def cutoffs(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
         F.sum("n").alias("wide_n"), *[F.kll_merge_agg_double(n).alias(f"wide_{n}") for n in names])
     overall = own.agg(*[F.kll_merge_agg_double(n).alias(f"all_{n}") for n in names])
     joined = own.join(by_lang, F.col("lang").eqNullSafe(F.col("wide_lang"))).join(overall)
+    quantile = F.kll_sketch_get_quantile_double
+
+    def distance(sketch: Column) -> Column:
+        return rules.spread * (quantile(sketch, F.lit(0.75)) - quantile(sketch, F.lit(0.5)))
+
+    def largest(prefix: str) -> Column:
+        return F.nullif(F.greatest(*[distance(F.col(f"{prefix}_{n}")) for n in names]), F.lit(0.0))
+
+    least = F.coalesce(F.when(F.col("wide_n") >= rules.min_group, largest("wide")), largest("all"), F.lit(float("inf")))
     limits = []
-    for name, floor in rules.floors:
+    for name in names:
         sketch = (F.when(F.col("n") >= rules.min_group, F.col(name))
                   .when(F.col("wide_n") >= rules.min_group, F.col(f"wide_{name}")).otherwise(F.col(f"all_{name}")))
-        middle = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))
-        upper = F.kll_sketch_get_quantile_double(sketch, F.lit(0.75))
-        limits.append((middle + F.greatest(F.lit(floor), rules.spread * (upper - middle))).alias(name))
+        limits.append((quantile(sketch, F.lit(0.5)) + F.greatest(least, distance(sketch))).alias(name))
     return joined.select(F.col("lang").alias("for_lang"), F.col("source").alias("for_source"),
                          F.struct(*limits).alias("cutoff"))
 

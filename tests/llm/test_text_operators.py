@@ -67,6 +67,18 @@ def test_quality_cutoffs_follow_the_group(make_docs):
     assert quality.keep_good(usual, rules).count() == 40
 
 
+def test_quality_cutoffs_are_learned_where_symbols_are_rare(make_docs):
+    clean = [(k, prose(k)) for k in range(40)] + [(50, prose(50) + " # 5 $")]
+    # made-up junk: about 8 % of its characters are symbols
+    junk = [(100 + k, re.sub(r"(\S+ \S+) ", r"\1 | ", prose(200 + k))) for k in range(3)]
+    assert all(0.05 < t.count("|") / len(t) < 0.1 for _, t in junk)
+    kept = {r["doc_id"] for r in quality.keep_good(make_docs(clean + junk), quality.Rules(min_group=10)).collect()}
+    assert kept == {k for k, _ in clean}
+    # hardly any spread to learn from: a language that is mostly one text loses none of the others
+    copies = make_docs([prose(1)] * 40 + [prose(k) for k in range(2, 6)])
+    assert quality.keep_good(copies, quality.Rules(min_group=10)).count() == 44
+
+
 def test_quality_of_no_rows(make_docs):
     empty = make_docs([])
     assert quality.keep_good(empty).columns == empty.columns and quality.judge(empty).count() == 0
