@@ -1,8 +1,9 @@
 """Removal of multi-line chunks that repeat across the corpus.
 
 Chunk boundaries depend on content: a line ends a chunk when a rolling hash over it and
-the lines before it meets a condition. Text inserted above a shared passage moves the
-passage but not the boundaries inside it, so its chunks are still recognised.
+the lines before it meets a condition, once the chunk is long enough to count. Text
+inserted above a shared passage moves the passage but hardly the boundaries inside it:
+after a few lines they fall into step again, so its chunks are still recognised.
 """
 
 from __future__ import annotations
@@ -20,11 +21,13 @@ CHUNK = "doc_id long, start int, end int, n_lines int, digest long, chunk string
 MIX, WORD_MASK = 0x9E3779B97F4A7C15, (1 << 64) - 1
 
 
-def chunks(text: str, mean_lines: int = 3, window: int = 2) -> list[tuple[int, int, int]]:
+def chunks(text: str, min_lines: int = 2, mean_lines: int = 3, window: int = 2) -> list[tuple[int, int, int]]:
     """Character offsets and number of non-blank lines of each chunk of a text.
 
     A chunk ends after a line where the hash over the last `window` non-blank lines is
-    divisible by `mean_lines`, so chunks have about that many lines.
+    divisible by `mean_lines`, but not before it has `min_lines` lines. Fewer lines left at
+    the end of a text join the chunk before them, so only a text that is shorter as a whole
+    has a shorter chunk.
     """
     found, last, start, at, lines = [], [0] * window, 0, 0, 0
     for line in text.split("\n"):
@@ -36,9 +39,12 @@ def chunks(text: str, mean_lines: int = 3, window: int = 2) -> list[tuple[int, i
         rolled = 0
         for one in last:
             rolled = (rolled * MIX + one) & WORD_MASK
-        if (rolled >> 20) % mean_lines == 0:
+        if lines >= min_lines and (rolled >> 20) % mean_lines == 0:
             found.append((start, at, lines))
             start, lines = at, 0
+    if found and 0 < lines < min_lines:
+        start, _, before = found.pop()
+        lines += before
     if lines:
         found.append((start, len(text), lines))
     return found
@@ -51,7 +57,7 @@ def chunk_rows(docs: DataFrame, min_lines: int, mean_lines: int) -> DataFrame:
         for batch in batches:
             out = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                for start, end, lines in chunks(text, mean_lines):
+                for start, end, lines in chunks(text, min_lines, mean_lines):
                     if lines >= min_lines:
                         chunk = text[start:end].rstrip("\n")
                         digest = xxhash.xxh64_intdigest(chunk)

@@ -253,6 +253,12 @@ def test_shared_line_chunks_are_cut_once(make_docs):
     assert line_dedup.keep_new_lines(make_docs([])).count() == 0
 
 
+def test_copies_of_several_lines_leave_no_scraps(make_docs):
+    originals = ["\n".join(prose(100 * d + k, 12) for k in range(2 + d)) for d in range(20)]
+    docs = make_docs(originals + [t + "\n" * (k % 3) for k, t in enumerate(originals)])
+    assert {r["doc_id"] for r in line_dedup.keep_new_lines(docs).collect()} == set(range(20))
+
+
 def test_passages_inside_lines_are_found(make_docs):
     passage = prose(77, 60)
     texts = [prose(1), f"{prose(2)} {passage} {prose(3)}", prose(4), f"{prose(5)[:-1]} {passage} {prose(6)}", *ODD_TEXTS]
