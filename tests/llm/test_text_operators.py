@@ -188,6 +188,13 @@ def test_simhash_groups_match_brute_force(make_docs):
     assert simhash.near_groups(make_docs([])).count() == 0
 
 
+def test_documents_without_an_id_are_kept_once(make_docs):
+    a, b, c = (prose(k, 300) for k in range(3))
+    rows = [(None, a), (None, a), (None, b), (None, c), (7, c), (8, prose(4, 300))]
+    kept = simhash.keep_one(make_docs(rows)).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted([(0, a), (0, b), (7, c), (8, prose(4, 300))])
+
+
 def test_near_pairs_lose_none(spark):
     rng = random.Random(1)
     values = set()
