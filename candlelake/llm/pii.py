@@ -22,6 +22,8 @@ DIGITS = re.compile("[0-9]+")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 WORD = re.compile(r"[^\W\d_]+")
+ACCOUNT = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+SHORTEST_ACCOUNT = 15
 NEAR = 40
 
 
@@ -40,6 +42,22 @@ def mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def accounts(text: str) -> Iterator[tuple[int, int]]:
+    """International bank accounts. A short word or number after an account looks like one
+    more group of it, so the check digits decide at which group it ends; where they fit no
+    end, the next account may start inside what was read."""
+    at = 0
+    while m := ACCOUNT.search(text, at):
+        start, end = m.span()
+        while end > start and not mod97(text[start:end]):
+            end = text.rfind(" ", start, end)
+            if len(text[start:max(start, end)].replace(" ", "")) < SHORTEST_ACCOUNT:
+                end = start
+        if end > start:
+            yield start, end
+        at = max(end, start + 1)
+
+
 def emails(text: str) -> Iterator[tuple[int, int]]:
     """Addresses, found from their @ signs, so that long runs of letters cost nothing."""
     done = at = 0
@@ -85,8 +103,7 @@ KINDS = (
     Kind("card", matches(r"[0-9](?:[ -]?[0-9])+", is_card), 0.8, frozenset(("card", "visa", "mastercard", "payment"))),
     Kind("phone", matches(r"\+[0-9][ ().0-9-]+[0-9]", digits_between(8, 15)), 0.7,
          frozenset(("phone", "call", "tel", "mobile", "fax"))),
-    Kind("iban", matches(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", mod97), 0.9,
-         frozenset(("iban", "account", "bank", "transfer"))),
+    Kind("iban", accounts, 0.9, frozenset(("iban", "account", "bank", "transfer"))),
     Kind("ssn", matches(r"\b(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}\b", lambda s: True), 0.3,
          frozenset(("ssn", "social", "security"))),
 )

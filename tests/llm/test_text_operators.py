@@ -337,3 +337,11 @@ def test_checksums_and_context(make_docs):
     assert spans[1]["start"] > 100
     rows = pii.with_personal_data(make_docs(ODD_TEXTS)).collect()
     assert len(rows) == len(ODD_TEXTS) and rows[0]["personal"] == []
+
+
+def test_accounts_end_where_their_check_digits_fit():
+    # published examples of the format, in made-up sentences
+    for account in ("ES91 2100 0418 4502 0005 1332", "GB82 WEST 1234 5698 7654 32", "BE68 5390 0754 7034"):
+        for text in (f"{account} BIC", f"{account} 12", f"{account} CODE 1234 AB", f"REF AB12 3456 {account}.", account.replace(" ", "") + " BIC"):
+            found = [text[s["start"]:s["end"]].replace(" ", "") for s in pii.personal_data(text) if s["kind"] == "iban"]
+            assert found == [account.replace(" ", "")], text
