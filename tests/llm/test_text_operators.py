@@ -276,6 +276,22 @@ def test_passages_inside_lines_are_found(make_docs):
     assert passage not in left[3] and passage in left[1] and len(left) == len(texts)
 
 
+def test_passages_are_found_to_the_word_in_any_script(make_docs):
+    words = lambda seed, n, first="а": [  # made-up words
+        "".join(chr(ord(first) + rng.randrange(24)) for _ in range(5)) for rng in [random.Random(seed)] for _ in range(n)]
+    texts, places = [], {}
+    for k, first in enumerate("aаαA" * 8):
+        passage = words(100 + k, 40 + k % 3, first)
+        texts.append(" ".join(words(200 + k, 30, first) + passage + words(300 + k, 30, first)))
+        before = " ".join(words(400 + k, 7 * k, first))
+        places[1000 + k] = (len(before) + (k > 0), len(before) + (k > 0) + len(" ".join(passage)), len(passage), k)
+        texts.append((1000 + k, f"{before} {' '.join(passage)} {' '.join(words(500 + k, 20, first))}".lstrip()))
+    docs = [(k // 2, t) if isinstance(t, str) else t for k, t in enumerate(texts)]
+    found = {r["doc_id"]: (r["start"], r["end"], r["n_words"], r["kept_in"])
+             for r in substring_dedup.repeated_passages(make_docs(docs)).collect()}
+    assert found == places
+
+
 # Languages
 
 def test_languages_of_held_out_and_mixed_texts(spark, make_docs):
