@@ -292,6 +292,14 @@ def test_passages_are_found_to_the_word_in_any_script(make_docs):
     assert found == places
 
 
+def test_known_words_in_another_order_are_no_passage(make_docs):
+    known = [f"Слово{k}" for k in range(60)]
+    texts = [" ".join(known), " ".join(random.Random(1).sample(known, 60)), " ".join(known[:39]), "word " * 500,
+             "\n " + " ".join(known).upper() + " "]
+    rows = substring_dedup.repeated_passages(make_docs(texts)).collect()
+    assert [(r["doc_id"], r["start"], r["n_words"]) for r in sorted(rows)] == [(3, 200, 460), (4, 2, 60)]
+
+
 # Languages
 
 def test_languages_of_held_out_and_mixed_texts(spark, make_docs):
