@@ -49,17 +49,19 @@ def train(labelled: DataFrame, per_language: int = 1500, buckets: int = 1 << 15)
     """Learn trigram likelihoods from rows with text and lang.
 
     About `per_language` documents of each language are used, chosen by a hash of their
-    text; this bounds the work and the model, which has `buckets` rows. Trigrams are
+    text and, where there is one, their doc_id, so that copies of a text are chosen one by
+    one; this bounds the work and the model, which has `buckets` rows. Trigrams are
     counted in the tasks, and only their counts come to the driver.
     """
-    usable = labelled.where("text is not null and lang is not null").select("text", "lang")
+    usable = labelled.where("text is not null and lang is not null").select(
+        "text", "lang", F.xxhash64(*[c for c in ("text", "doc_id") if c in labelled.columns]).alias("key"))
     sizes = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
         return Model([], np.zeros((buckets, 0)))
     share = F.element_at(F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, per_language / sizes[k]))]),
                          F.col("lang"))
-    sample = usable.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).coalesce(8)
+    sample = usable.where(F.pmod("key", F.lit(1 << 20)) < share * (1 << 20)).drop("key").coalesce(8)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(languages), buckets), dtype=np.int64)

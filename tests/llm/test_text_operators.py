@@ -320,6 +320,13 @@ def test_languages_of_held_out_and_mixed_texts(spark, make_docs):
     assert odd[0]["language"]["lang"] == odd[1]["language"]["lang"] == "und" and len(odd) == len(ODD_TEXTS)
 
 
+def test_copies_are_learned_from_one_by_one(make_docs):
+    for text in "abc":
+        likelihood = language_mix.train(make_docs([text] * 1000), per_language=100).likelihood
+        used = (likelihood.max() / likelihood.min() - 1) / 2  # each text has one trigram, and each count starts at a half
+        assert 50 < used < 150
+
+
 def test_accuracy_on_held_out_documents(spark, sf001):
     truth = {r["doc_id"]: r["lang"] for r in spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang").collect()}
     rows = [r for r in language_mix.document_languages(spark, sf001).collect() if r["held_out"] and truth[r["doc_id"]]]
