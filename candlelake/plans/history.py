@@ -114,25 +114,28 @@ def retraction_changes(lake: DataFrame, load_id: int) -> DataFrame:
 def retract(spark: SparkSession, load_id: int, paths: Paths) -> DataFrame:
     """Take a load out of the lake, the warehouse and the fact, and return the changes.
 
-    The fact is repaired first, in the partitions that change, and the load's own folders
-    are emptied last. After a stop on the way the same call finds the same changes again;
-    after a finished one it finds none. The ledger keeps the load, so that an ingest does
-    not bring it back."""
+    The fact may lag behind the lake, so it is repaired by what it holds itself: candles
+    of the load give way to the best that other loads have for their keys, and all other
+    rows stay. The load's rows leave the lake last. After a stop on the way the same call
+    finds the same changes again; after a finished one it finds none. The ledger keeps the
+    load, so that an ingest does not bring it back."""
     lake = store.read_table(spark, paths.lake, paths.lake_layout)
     kept = f"{paths.retractions}/{load_id}-{uuid.uuid4().hex[:12]}"
     retraction_changes(lake, load_id).write.parquet(kept)
     changes = spark.read.parquet(kept)
-    if not changes.isEmpty():
-        # Removed keys carry the retracted id: they mark their partition and drop out in the merge.
-        batch = changes.withColumn("load_id", F.coalesce("restored_load_id", F.lit(load_id)))
-        store.upsert_partitions(spark, paths.fact, paths.fact_layout, batch,
-                                lambda rows: merge_fact(rows.where(F.col("load_id") != load_id)), paths.stage)
-    of_load = F.col("load_id") == load_id
-    # A partition that lost all its rows was not rewritten and still holds them.
-    store.empty_partitions(spark, paths.fact, paths.fact_layout, of_load)
+    of_load = F.col("load_id").eqNullSafe(F.lit(load_id))
+    fact = store.read_table(spark, paths.fact, paths.fact_layout)
+    if fact is not None:
+        freed = fact.where(of_load)
+        others = lake.where(~of_load).join(freed.select(*KEY), KEY, "left_semi")
+        # The load's own rows mark the partitions to rewrite and drop out in the merge.
+        store.upsert_partitions(spark, paths.fact, paths.fact_layout, freed.unionByName(others.select(*freed.columns)),
+                                lambda rows: merge_fact(rows.where(~of_load)), paths.stage)
+        # A partition that lost all its rows was not rewritten and still holds them.
+        store.delete_rows(spark, paths.fact, paths.fact_layout, of_load, paths.stage)
     if store.path_exists(spark, paths.warehouse):
-        store.empty_partitions(spark, paths.warehouse, WAREHOUSE, of_load)
-    store.empty_partitions(spark, paths.lake, paths.lake_layout, of_load)
+        store.delete_rows(spark, paths.warehouse, WAREHOUSE, of_load, paths.stage)
+    store.delete_rows(spark, paths.lake, paths.lake_layout, of_load, paths.stage)
     return changes
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from candlelake import schema as S
 from candlelake.operators.dedup import current_candles
-from candlelake.plans.quality import assert_publishable, build_validation_report, enforce_required_columns
+from candlelake.plans.quality import assert_publishable, build_validation_report, enforce_required_columns, held_to_contract
 from candlelake.session import new_work_dir
 from candlelake.sources import klines, store, ticker
 from candlelake.sources.tables import candle_loads, kline_responses, load_runs, ticker_snapshots
@@ -59,12 +59,13 @@ class Paths:
 
     def __init__(self, root: str, grain: str = "month"):
         self.root = root.rstrip("/")
-        self.lake_layout = store.dated(S.CANDLE_LOADS, grain, then_by=("load_id",))
+        self.lake_layout = store.dated(S.CANDLE_LOADS, grain)
         self.fact_layout = store.dated(S.CANDLE_LOADS, grain)
         self.lake = f"{self.root}/lake"
         self.quarantine = f"{self.root}/quarantine"
         self.pins = f"{self.root}/pins"
         self.ledger = f"{self.root}/ledger"
+        self.started = f"{self.root}/started"
         self.warehouse = f"{self.root}/warehouse"
         self.sync_log = f"{self.root}/sync_log"
         self.staging = f"{self.root}/staging"
@@ -110,6 +111,18 @@ def ingest_rows(tickers: DataFrame, responses: DataFrame, runs: DataFrame, n: in
     return klines.conform(exploded).select(*LAKE_ROW)
 
 
+def append_to_lake(rows: DataFrame, paths: Paths) -> dict:
+    """Append candles to the lake; a table whose columns break the lake's contract is
+    refused before anything is written."""
+    return store.append(held_to_contract(rows), paths.lake, paths.lake_layout, {"first_load": F.min("load_id")})
+
+
+def note(spark: SparkSession, load_ids: list[int], when: str, path: str) -> None:
+    """Record loads with the present time in a small table."""
+    rows = spark.createDataFrame([(x,) for x in load_ids], "load_id bigint").coalesce(1)
+    rows.withColumn(when, F.current_timestamp()).write.mode("append").parquet(path)
+
+
 def run_ingest(spark: SparkSession, tickers: DataFrame, responses: DataFrame, runs: DataFrame,
                paths: Paths, n: int = 50, limit: int = 730) -> dict:
     """Append the candles of successful runs not yet in the lake.
@@ -120,9 +133,11 @@ def run_ingest(spark: SparkSession, tickers: DataFrame, responses: DataFrame, ru
     in the quarantine table with their reason. After the first append the
     audit pin is set to the first load id appended, and never moved.
 
-    The ledger entry comes last. A stop before it makes the next call repeat
-    the same loads, which replace their own folders in the lake and the
-    quarantine. Runs that have not succeeded yet are left for a later call."""
+    Loads are noted as started before the append and recorded in the ledger
+    last. After a stop in between, the next call first deletes what those
+    loads left in the lake, then repeats them. Appends thus share the lake's
+    date folders, with few files. Runs not yet successful are left for a
+    later call."""
     lake = store.create_if_absent(spark, paths.lake, paths.lake_layout)
     if not store.path_exists(spark, paths.ledger):
         # A lake without a ledger (or a new one): record its loads once.
@@ -136,6 +151,11 @@ def run_ingest(spark: SparkSession, tickers: DataFrame, responses: DataFrame, ru
     if not pending:
         return {"rows": 0, "quarantined": 0, "pin": None}
     keep = F.col("load_id").isin(pending)
+    started = store.create_if_absent(spark, paths.started, LEDGER)
+    stopped = [r.load_id for r in started.where(keep).select("load_id").distinct().collect()]
+    if stopped:
+        store.delete_rows(spark, paths.lake, paths.lake_layout, F.col("load_id").isin(stopped), paths.stage)
+    note(spark, pending, "appended_at", paths.started)
     new_runs = runs.where(keep)
     new_responses = responses.where(keep)
     # The decoded responses feed both the lake rows and the quarantine; they
@@ -143,7 +163,7 @@ def run_ingest(spark: SparkSession, tickers: DataFrame, responses: DataFrame, ru
     decoded = klines.decode(new_responses).persist()
     try:
         rows = ingest_rows(tickers, new_responses, new_runs, n, limit, decoded)
-        metrics = store.append(rows, paths.lake, paths.lake_layout, {"first_load": F.min("load_id")}, replace=True)
+        metrics = append_to_lake(rows, paths)
         store.create_if_absent(spark, paths.quarantine, QUARANTINE)
         quarantined = store.append(klines.quarantine(decoded), paths.quarantine, QUARANTINE, replace=True)["rows"]
     finally:
@@ -152,8 +172,7 @@ def run_ingest(spark: SparkSession, tickers: DataFrame, responses: DataFrame, ru
     if metrics.get("rows", 0):
         pin = store.create_pin(spark, paths.pins, store.read_table(spark, paths.lake, paths.lake_layout),
                                load_id=metrics["first_load"])
-    (spark.createDataFrame([(x,) for x in pending], "load_id bigint")
-     .withColumn("appended_at", F.current_timestamp()).write.mode("append").parquet(paths.ledger))
+    note(spark, pending, "appended_at", paths.ledger)
     return {"rows": int(metrics.get("rows", 0)), "quarantined": int(quarantined), "pin": pin}
 
 
@@ -367,8 +386,7 @@ def refresh(spark: SparkSession, tickers: DataFrame, responses: DataFrame, runs:
                          replace=True)
 
         upsert_fact(spark, staging, paths, validate)
-        (spark.createDataFrame([(x,) for x in cycle], "load_id bigint")
-         .withColumn("finished_at", F.current_timestamp()).write.mode("append").parquet(paths.progress))
+        note(spark, cycle, "finished_at", paths.progress)
     return len(ids)
 
 

@@ -787,10 +787,15 @@ def contract_checked_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.column_contract(landed, LAKE_CONTRACT)
 
 
+def held_to_contract(df: DataFrame, contract=LAKE_CONTRACT) -> DataFrame:
+    """The same table, once its columns are seen to meet the contract; otherwise this raises."""
+    checks.assert_contract(checks.column_contract(df, contract))
+    return df
+
+
 def checked_write(df: DataFrame, path: str, contract=LAKE_CONTRACT, mode: str = "append") -> None:
     """Write a table only when its columns meet the contract."""
-    checks.assert_contract(checks.column_contract(df, contract))
-    df.write.mode(mode).parquet(path)
+    held_to_contract(df, contract).write.mode(mode).parquet(path)
 
 
 CONTRACT_CHECKED_LOAD_SQL = """

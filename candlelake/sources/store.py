@@ -68,8 +68,6 @@ class Layout:
     partition: str | None = None
     derive: Callable[[], Column] | None = field(default=None, repr=False)
     sort_by: Sequence[str] = ()
-    # Further partition columns below the first, so that one of their values can be replaced.
-    then_by: Sequence[str] = ()
 
     def stored(self) -> T.StructType:
         if self.partition and self.partition not in self.schema.fieldNames():
@@ -84,25 +82,22 @@ class Layout:
         if self.partition and self.derive is not None:
             out = out.withColumn(self.partition, self.derive())
         if self.partition:
-            out = out.hint("rebalance", *self.folders())
+            out = out.hint("rebalance", self.partition)
             if self.sort_by:
                 out = out.sortWithinPartitions(*self.sort_by)
         return out
 
     def writer(self, df: DataFrame, mode: str):
         w = self.prepare(df).write.mode(mode)
-        return w.partitionBy(*self.folders()) if self.partition else w
+        return w.partitionBy(self.partition) if self.partition else w
 
-    def folders(self) -> list[str]:
-        return [self.partition, *self.then_by] if self.partition else []
 
-
-def dated(schema: T.StructType, grain: str = "month", then_by: Sequence[str] = ()) -> Layout:
+def dated(schema: T.StructType, grain: str = "month") -> Layout:
     """Layout of a table keyed by ``event_date`` at a day or month grain."""
     if grain == "day":
-        return Layout(schema, "event_date", then_by=then_by)
+        return Layout(schema, "event_date")
     if grain == "month":
-        return Layout(schema, "event_month", lambda: F.trunc(F.col("event_date"), "month"), ("event_date",), then_by)
+        return Layout(schema, "event_month", lambda: F.trunc(F.col("event_date"), "month"), ("event_date",))
     raise ValueError("grain is 'day' or 'month'")
 
 
@@ -211,13 +206,26 @@ def upsert_partitions(spark: SparkSession, path: str, layout: Layout, batch: Dat
     return metrics
 
 
-def empty_partitions(spark: SparkSession, path: str, layout: Layout, condition: Column) -> None:
-    """Replace every partition that holds a row meeting ``condition`` by an empty one. No
-    other partition is touched. Meant for a load's own partitions, one per month."""
-    stored, keys = spark.read.schema(layout.stored()).parquet(path), layout.folders()
-    empty = spark.createDataFrame([], T.StructType([f for f in layout.stored().fields if f.name not in keys]))
-    for row in stored.where(condition).select(*keys).distinct().collect():
-        empty.write.mode("overwrite").parquet("/".join([path, *(f"{k}={row[k]}" for k in keys)]))
+def delete_rows(spark: SparkSession, path: str, layout: Layout, condition: Column, stage_root: str) -> None:
+    """Delete the rows that meet ``condition`` from a partitioned table, rewriting only the
+    partitions that hold any. What stays is staged first, so a partition is never read
+    while it is replaced; repeating the call after a stop finishes it."""
+    key, stored = F.col(layout.partition), spark.read.schema(layout.stored()).parquet(path)
+    touched = {row[0] for row in stored.where(condition).select(key).distinct().collect()}
+    if not touched:
+        return
+    stage = f"{stage_root.rstrip('/')}/_stage-{uuid.uuid4().hex[:12]}"
+    inside = key.isin([k for k in touched if k is not None]) | (key.isNull() if None in touched else F.lit(False))
+    layout.writer(stored.where(inside & ~F.coalesce(condition, F.lit(False))), "overwrite").parquet(stage)
+    staged = spark.read.schema(layout.stored()).parquet(stage)
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(layout.partition).parquet(path))
+    # A dynamic overwrite leaves partitions alone for which it has no rows.
+    empty = spark.createDataFrame([], T.StructType([f for f in layout.stored().fields if f.name != layout.partition]))
+    for value in touched - {row[0] for row in staged.select(key).distinct().collect()}:
+        folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        empty.write.mode("overwrite").parquet(f"{path}/{layout.partition}={folder}")
+    remove_own_folder(spark, stage)
 
 
 PIN = plain(T.StructType([

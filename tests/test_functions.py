@@ -126,6 +126,9 @@ def test_bodies_are_decoded_strictly(spark):
     from candlelake.sources import klines
     item = '[1704067200000,"{}","2","1","1.5","10",1704153599999,"15",3,"5","7","0"]'
     bodies = [f"[{item.format('1')}]", f"[{item.format('1')}] tail", f"[{item.format('NaN')}]", f"[{item.format('1d')}]",
-              f"[{item.format('1e1')}]"]
+              f"[{item.format('1e1')}]", *[f"[{item.format('1')}]{end}" for end in ("} x", ',"b":1', "] x", ",[]", ",[]] x", "]")],
+              "null", "[]", "", "{}"]
     rows = spark.createDataFrame([(k, 200, b) for k, b in enumerate(bodies)], "k int, http_status int, body string")
-    assert {r.k: r.reason for r in klines.decode(rows).collect()} == {0: None, 1: "malformed", 2: "malformed", 3: "malformed", 4: None}
+    assert {r.k: r.reason for r in klines.decode(rows).collect()} == {0: None, 1: "malformed", 2: "malformed", 3: "malformed", 4: None,
+                                                                     **dict.fromkeys(range(5, 12), "malformed"), 12: "empty",
+                                                                     13: "malformed", 14: "malformed"}

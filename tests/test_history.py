@@ -63,6 +63,20 @@ def test_a_retracted_load_leaves_no_trace(spark, workdir):
     assert rows_of(store.read_table(spark, paths.fact, paths.fact_layout).select(*LAKE_ROW)) == rows_of(merge_fact(left))
 
 
+def test_retraction_spares_other_loads_where_the_fact_lags(spark, workdir):
+    lake, paths = sample(spark), Paths(workdir)
+    newer = candles(spark, (5, "AB", "2024-02-01", 6.0), (5, "GH", "2024-02-02", 1.0))
+    other = candles(spark, (3, "ZZ", "2024-02-03", 9.0))
+    store.overwrite(lake.union(newer).union(other), paths.lake, paths.lake_layout)
+    upsert_fact(spark, lake.union(other), paths)  # load 5 has not reached the fact yet
+    history.retract(spark, 4, paths)
+    fact = {(r.symbol, str(r.event_date)): r.load_id for r in store.read_table(spark, paths.fact, paths.fact_layout).collect()}
+    assert fact == {("AB", "2024-01-01"): 3, ("AB", "2024-02-01"): 5, ("CD", "2024-01-02"): 2, ("EF", "2024-01-03"): 3,
+                    ("ZZ", "2024-02-03"): 3}
+    assert rows_of(store.read_table(spark, paths.lake, paths.lake_layout)) == rows_of(
+        lake.where("load_id <> 4").union(newer).union(other))
+
+
 def test_gaps_are_split_by_listing_state(spark):
     day = dt.date.fromisoformat
     lake = candles(spark, (1, "AB", "2024-01-01", 1.0), (1, "AB", "2024-01-11", 1.0), (1, "AB", "2024-01-12", 1.0))

@@ -39,7 +39,7 @@ def test_day_grain_lake_matches_month_grain(spark, sf0001, workdir):
     L.run_ingest(spark, *inputs(spark, sf0001), day)
     assert rows_of(store.read_table(spark, month.lake, month.lake_layout)) == \
         rows_of(store.read_table(spark, day.lake, day.lake_layout))
-    assert glob.glob(day.lake.replace("file:", "") + "/event_date=*/load_id=*")
+    assert glob.glob(day.lake.replace("file:", "") + "/event_date=*/*.parquet")
 
 
 def test_pin_on_empty_lake_fails(spark, workdir):
@@ -226,3 +226,30 @@ def test_stream_reads_a_folder_table_and_repeats_a_batch(spark, sf001, workdir):
     kept = spark.read.parquet(paths.quarantine).count()
     stream.upsert_batch(spark, spark.read.parquet(f"{landing}/kline_responses.parquet"), paths, 0)
     assert spark.read.parquet(paths.quarantine).count() == kept > 0
+
+
+def test_an_append_stopped_half_way_is_repeated_whole(spark, sf0001, workdir, monkeypatch):
+    whole, stopped = L.Paths(workdir + "-a"), L.Paths(workdir + "-b")
+    L.run_ingest(spark, *inputs(spark, sf0001), whole)
+
+    def some_rows(rows, paths):
+        store.append(rows.where("symbol < 'M'"), paths.lake, paths.lake_layout)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(L, "append_to_lake", some_rows)
+        with pytest.raises(RuntimeError):
+            L.run_ingest(spark, *inputs(spark, sf0001), stopped)
+    assert store.read_table(spark, stopped.lake, stopped.lake_layout).count() > 0
+    L.run_ingest(spark, *inputs(spark, sf0001), stopped)
+    read = lambda p: rows_of(store.read_table(spark, p.lake, p.lake_layout))
+    assert read(stopped) == read(whole)
+
+
+def test_the_lake_refuses_a_table_that_breaks_its_contract(spark, sf0001, workdir):
+    from candlelake.sources.tables import candle_loads
+    paths, rows = L.Paths(workdir), candle_loads(spark, sf0001)
+    for wrong in (rows.withColumn("close", rows.close.cast("string")), rows.drop("volume"), rows.withColumnRenamed("open", "first")):
+        with pytest.raises(ValueError):
+            L.append_to_lake(wrong, paths)
+    assert not store.path_exists(spark, paths.lake)
