@@ -113,9 +113,14 @@ def scan(docs: DataFrame, benchmark: DataFrame, window: int = 10, part_chars: in
 
 
 @keeps_columns()
-def keep_clean(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The documents without a benchmark passage, with their columns unchanged."""
-    return scan(docs, benchmark, window).where("leaks.n_hit = 0").drop("leaks")
+def keep_clean(docs: DataFrame, benchmark: DataFrame, window: int = 10, least_words: int = 5) -> DataFrame:
+    """The documents without a benchmark passage of at least `least_words` words, with their
+    columns unchanged. Benchmark items of a word or two are common speech and no reason to
+    drop a document. Null texts stay; repeated rows are treated alike; of an empty table or
+    benchmark nothing goes."""
+    found = scan(docs, benchmark, window)
+    long = F.exists("leaks.passages", lambda p: p["last"] - p["first"] + 1 >= least_words)
+    return found.where(~long).drop("leaks")
 
 
 @keeps_columns()

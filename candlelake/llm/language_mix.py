@@ -61,7 +61,9 @@ def train(labelled: DataFrame, per_language: int = 1500, buckets: int = 1 << 15)
         return Model([], np.zeros((buckets, 0)))
     share = F.element_at(F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, per_language / sizes[k]))]),
                          F.col("lang"))
-    sample = usable.where(F.pmod("key", F.lit(1 << 20)) < share * (1 << 20)).drop("key").coalesce(8)
+    sample = usable.where(F.pmod("key", F.lit(1 << 20)) < share * (1 << 20)).drop("key")
+    # Written first: fewer tasks count the small sample, but not fewer search the corpus for it.
+    sample = written(sample, "training-texts").coalesce(8)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(languages), buckets), dtype=np.int64)

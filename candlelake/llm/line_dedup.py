@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from candlelake.llm.common import cut_spans, documents, keeps_columns, written
 
-CHUNK = "doc_id long, start int, end int, n_lines int, digest long, chunk string"
+CHUNK = "doc_id long, whole long, start int, end int, n_lines int, digest long, chunk string"
 MIX, WORD_MASK = 0x9E3779B97F4A7C15, (1 << 64) - 1
 
 
@@ -51,54 +51,57 @@ def chunks(text: str, min_lines: int = 2, mean_lines: int = 3, window: int = 2)
 
 
 def chunk_rows(docs: DataFrame, min_lines: int, mean_lines: int) -> DataFrame:
-    """Every chunk of at least `min_lines` lines, with its place, digest and text."""
+    """Every chunk of at least `min_lines` lines, with its place, digest and text. ``whole``
+    is a digest of the text it comes from."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.string())
+        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.string())
         for batch in batches:
             out = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+            for doc_id, whole, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "whole", "text"))):
                 for start, end, lines in chunks(text, min_lines, mean_lines):
                     if lines >= min_lines:
                         chunk = text[start:end].rstrip("\n")
                         digest = xxhash.xxh64_intdigest(chunk)
-                        out.append((doc_id, start, end, lines, digest - (digest >> 63 << 64), chunk))
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(list(zip(*out)) or [[]] * 6, kinds)],
-                                  names=["doc_id", "start", "end", "n_lines", "digest", "chunk"])
+                        out.append((doc_id, whole, start, end, lines, digest - (digest >> 63 << 64), chunk))
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(list(zip(*out)) or [[]] * 7, kinds)],
+                                  names=["doc_id", "whole", "start", "end", "n_lines", "digest", "chunk"])
 
     usable = docs.where("doc_id is not null and text is not null")
-    return usable.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, CHUNK)
+    return usable.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("whole"), "text").mapInArrow(rows, CHUNK)
 
 
 def repeated_chunks(docs: DataFrame, min_lines: int = 2, mean_lines: int = 3) -> DataFrame:
-    """Every later occurrence of a repeated chunk: doc_id, start and end (character
-    offsets), n_lines, and kept_in, the document whose occurrence stays.
+    """Every later occurrence of a repeated chunk: doc_id, whole (a digest of the text),
+    start and end (character offsets), n_lines, and kept_in, the document whose occurrence
+    stays.
 
     The earliest occurrence stays, by doc_id, then offset. Chunks are grouped by digest,
     and the least and greatest text of each group are compared: only groups that are
     equal byte for byte count. Each task merges its own repeats before the shuffle, so a
     chunk that a third of all documents share costs one row a task. Null texts have no
-    chunks, rows without a doc_id take no part, and rows that repeat a doc_id are the same
-    document, whose occurrences at one offset count once.
+    chunks, and rows without a doc_id take no part. Rows that repeat a doc_id and its text
+    are one document; with another text they are another one.
     """
-    found = chunk_rows(docs, min_lines, mean_lines)
+    place, found = F.struct("doc_id", "whole", "start"), chunk_rows(docs, min_lines, mean_lines)
     groups = (found.groupBy("digest")
-              .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max(F.struct("doc_id", "start")).alias("last"),
+              .agg(F.min(place).alias("first"), F.max(place).alias("last"),
                    F.min("chunk").alias("least"), F.max("chunk").alias("greatest"))
               .where("first <> last and least = greatest").select("digest", "first"))
     # Read from a table, the groups have a known size, and the join may split the rows of a very common chunk.
     groups = written(groups, "repeated-chunks")
-    return (found.select("doc_id", "start", "end", "n_lines", "digest").join(groups, "digest")
-            .where(F.struct("doc_id", "start") != F.col("first"))
-            .select("doc_id", "start", "end", "n_lines", F.col("first.doc_id").alias("kept_in")))
+    return (found.select("doc_id", "whole", "start", "end", "n_lines", "digest").join(groups, "digest")
+            .where(place != F.col("first"))
+            .select("doc_id", "whole", "start", "end", "n_lines", F.col("first.doc_id").alias("kept_in")))
 
 
 @keeps_columns("removed")
 def without_repeats(docs: DataFrame, min_lines: int = 2, mean_lines: int = 3) -> DataFrame:
     """All rows, with repeated chunks cut out of their texts, and one more column,
     ``removed``: the chunks cut, with their original offsets (null for none)."""
-    repeats = repeated_chunks(docs, min_lines, mean_lines).groupBy(F.col("doc_id").alias("cut_id")).agg(
+    repeats = repeated_chunks(docs, min_lines, mean_lines).groupBy(F.col("doc_id").alias("cut_id"), "whole").agg(
         F.sort_array(F.collect_set(F.struct("start", "end", "n_lines", "kept_in"))).alias("removed"))
-    joined = docs.join(repeats, F.col("doc_id") == F.col("cut_id"), "left").drop("cut_id")
+    here = (F.col("doc_id") == F.col("cut_id")) & (F.xxhash64("text") == F.col("whole"))
+    joined = docs.join(repeats, here, "left").drop("cut_id", "whole")
     return cut_spans(joined.withColumn("cuts", F.col("removed")), "cuts")
 
 

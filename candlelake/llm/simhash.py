@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.llm.common import documents, keeps_columns, with_result, written
+from candlelake.llm.common import documents, keeps_columns, written
 from candlelake.llm.components import connected
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -49,20 +49,17 @@ def fingerprint(text: str, shingle: int = 3) -> int:
     return int(BIT[2 * ones > len(hashes)].sum(dtype=np.uint64))
 
 
-def batch_prints(batch: pa.RecordBatch, shingle: int) -> np.ndarray:
-    """The fingerprints of a batch's texts as signed longs. A-Z count as a-z; a null text
-    has no words."""
-    texts = pc.ascii_lower(pc.fill_null(batch.column("text"), "")).to_pylist()
-    return np.array([fingerprint(t, shingle) for t in texts], dtype=np.uint64).view(np.int64)
-
-
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """doc_id and ``print`` (the fingerprint as a signed long) of every row."""
+    """doc_id, ``digest`` (of the text) and ``print`` (the fingerprint as a signed long) of
+    every row. A-Z count as a-z; a null text has no words."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch([batch.column("doc_id"), pa.array(batch_prints(batch, shingle))], names=["doc_id", "print"])
+            texts = pc.ascii_lower(pc.fill_null(batch.column("text"), "")).to_pylist()
+            prints = np.array([fingerprint(t, shingle) for t in texts], dtype=np.uint64).view(np.int64)
+            yield pa.record_batch([batch.column("doc_id"), batch.column("digest"), pa.array(prints)], names=["doc_id", "digest", "print"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, "doc_id long, print long")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("digest"), "text").mapInArrow(
+        rows, "doc_id long, digest long, print long")
 
 
 def bit_counts(value: Column) -> Column:
@@ -99,8 +96,8 @@ def near_pairs(prints: DataFrame, distance: int = 3) -> DataFrame:
 
 
 def near_groups(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """doc_id, print, component_id, the smallest doc_id that links lead to, and label, one
-    of the group's fingerprints, of every row. A group without any doc_id has a null
+    """doc_id, digest (of the text), print, component_id, the smallest doc_id that links lead
+    to, and label, one of the group's fingerprints, of every row. A group without any doc_id has a null
     component_id.
 
     Equal fingerprints are merged before pairs are sought, so any number of copies costs
@@ -114,23 +111,20 @@ def near_groups(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFra
         "label", F.coalesce("label", "print"))
     smallest = labelled.groupBy("label").agg(F.min("first").alias("component_id"))
     return prints.join(labelled.join(smallest, "label").select("print", "component_id", "label"), "print").select(
-        "doc_id", "print", "component_id", "label")
+        "doc_id", "digest", "print", "component_id", "label")
 
 
 @keeps_columns()
 def keep_one(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest doc_id,
-    with its columns unchanged. Of rows that repeat a doc_id and text, one stays. Rows
-    without a doc_id give way to those with one; of a group that has none, one row stays."""
+    with its columns unchanged. Of rows that repeat a doc_id and text, one stays; of a
+    group's different texts under one doc_id, too. Rows without a doc_id give way to those
+    with one."""
     groups = near_groups(docs, shingle, distance)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    # Rows without an id are told apart by their fingerprints.
-    chosen = groups.where("component_id is null").groupBy("label").agg(F.min("print").alias("print")).select("print")
-    nameless = with_result(docs.where("doc_id is null"), "print", "long",
-                           lambda: lambda batch: batch_prints(batch, shingle).tolist())
-    nameless = nameless.join(chosen, "print", "left_semi").dropDuplicates(["print"])
-    return named.select(docs.columns).unionByName(nameless.select(docs.columns))
+    first = groups.groupBy("label").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest")).alias("first")).select(
+        F.col("first.doc_id").alias("first_id"), F.col("first.digest").alias("first_digest"))
+    chosen = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.xxhash64("text") == F.col("first_digest"))
+    return docs.join(first, chosen, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -171,10 +171,14 @@ def repeated_passages(docs: DataFrame, min_words: int = 40) -> DataFrame:
     ranked by doc_id, then offset, so a passage repeated within one document goes too. Any
     `min_words` words in a row of a passage stand in the same order at one earlier place.
     Passages from different places can overlap. Null texts have no words, rows without a doc_id take no
-    part, and rows that repeat a doc_id are one document, whose words at one place count
-    once.
+    part, and rows that repeat a doc_id and its text are one document, whose words at one
+    place count once. Where different texts share a doc_id, no offset could tell them
+    apart, so they take no part either and stay whole.
     """
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
+    digest = F.xxhash64("text")
+    unclear = texts.groupBy("doc_id").agg(F.min(digest).alias("least"), F.max(digest).alias("most")).where("least <> most")
+    texts = texts.join(written(unclear.select("doc_id"), "shared-ids"), "doc_id", "left_anti")
     copies = whole_copies(texts, min_words)
     marked = repeated_stretches(texts, copies, min_words)
     in_order = Window.partitionBy("doc_id").orderBy("at")

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from candlelake.llm.common import documents, keeps_columns, with_result
 from candlelake.llm.encoding import shared_tokenizer
 
-END = 256
+#: A piece's last byte is another symbol than the same byte elsewhere, so there only tokens match that may end a word.
+LAST = 256
 #: What a word may hold: letters, single digits, runs of other marks.
 PIECE = re.compile(r"[^\W\d_]+|\d|(?:[^\w\s]|_)+")
 
@@ -65,7 +66,7 @@ class LongestMatch:
     def count(self, symbols: bytes | list[int]) -> int:
         """Number of tokens; 1 if no cut into tokens of the vocabulary is found."""
         node = total = 0
-        for symbol in [*symbols, END]:
+        for symbol in [*symbols[:-1], LAST + symbols[-1]]:
             while symbol not in self.child[node]:
                 total, node = total + self.popped[node], self.next[node]
                 if node < 0:
@@ -85,7 +86,8 @@ def matcher(definition: str) -> LongestMatch:
         ends = token.endswith(suffix) and token != suffix
         body = token.removesuffix(suffix) if ends else token
         if all(c in sign for c in body):
-            tokens.append((*(sign[c] for c in body), *([END] if ends else [])))
+            read = [sign[c] for c in body]
+            tokens.append((*read[:-1], LAST + read[-1]) if ends else tuple(read))
     return LongestMatch(tokens)
 
 

@@ -1,6 +1,7 @@
 """Text operators against brute-force versions on small rows."""
 
 import collections
+import json
 import random
 import re
 import zlib
@@ -141,21 +142,39 @@ def test_bins_close_the_fullest_first():
     assert [bins.place(n) for n in (6, 7, 8, 4, 2)] == [(0, 0), (1, 0), (2, 0), (0, 6), (2, 8)]
 
 
-def test_longest_match_counts_equal_a_plain_search(definition):
+def plain_count(word, inner, ends):
+    """Tokens of a greedy search: the longest that fits, where only some may end a word."""
+    at = n = 0
+    while at < len(word):
+        fits = [k for k in range(at + 1, len(word) + 1) if word[at:k] in (ends if k == len(word) else inner)]
+        if not fits:
+            return 1
+        at, n = max(fits), n + 1
+    return n
+
+
+def test_longest_match_counts_equal_a_plain_search():
     rng = random.Random(5)
-    tokens = {tuple(rng.choices(range(3), k=rng.randint(1, 5))) for _ in range(25)} | {(0,), (1,), (2,)}
-    tokens |= {(*t, token_counts.END) for t in rng.sample(sorted(tokens), 8)} | {(s, token_counts.END) for s in range(3)}
-    match = token_counts.LongestMatch(sorted(tokens))
+    inner = {tuple(rng.choices(range(3), k=rng.randint(1, 5))) for _ in range(25)} | {(0,), (1,), (2,)}
+    ends = {*rng.sample(sorted(inner), 8), (0,), (1,)}
+    match = token_counts.LongestMatch(sorted(inner | {(*t[:-1], token_counts.LAST + t[-1]) for t in ends}))
     for _ in range(2000):
-        word = [*rng.choices(range(3), k=rng.randint(1, 12)), token_counts.END]
-        at = n = 0
-        while at < len(word):
-            fits = [k for k in range(at + 1, len(word) + 1) if tuple(word[at:k]) in tokens]
-            if not fits:
-                n = 1
-                break
-            at, n = max(fits), n + 1
-        assert match.count(word[:-1]) == n
+        word = tuple(rng.choices(range(3), k=rng.randint(1, 12)))
+        assert match.count(word) == plain_count(word, inner, ends), word
+
+
+def test_counts_of_all_words_equal_a_plain_search_in_the_vocabulary(spark, sf0001, definition):
+    suffix, sign = json.loads(definition)["model"]["end_of_word_suffix"], token_counts.byte_of_sign()
+    inner, ends = set(), set()
+    for token in json.loads(definition)["model"]["vocab"]:
+        body = token.removesuffix(suffix)
+        if body and all(c in sign for c in body):
+            (ends if token.endswith(suffix) else inner).add(bytes(sign[c] for c in body))
+    match = token_counts.matcher(definition)
+    texts = [r["text"] for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("text").collect()]
+    words = {w for t in texts if t for w in token_counts.PIECE.findall(t.lower())} | {"für"}
+    wrong = [w for w in words if match.count(w.encode()) != plain_count(w.encode(), inner, ends)]
+    assert len(words) > 1000 and not wrong and match.count("für".encode()) > 1
 
 
 def test_token_counts_of_odd_texts(make_docs):
@@ -195,6 +214,21 @@ def test_documents_without_an_id_are_kept_once(make_docs):
     assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted([(0, a), (0, b), (7, c), (8, prose(4, 300))])
 
 
+def test_texts_that_share_an_id_are_told_apart(make_docs):
+    a, b = ("\n".join(prose(10 * k + j, 60) for j in range(4)) for k in (1, 2))
+    docs = make_docs([(1, a), (5, a), (5, b), (7, b)])
+    rows = lambda df: sorted((r["doc_id"], r["text"]) for r in df.collect())
+    assert rows(line_dedup.keep_new_lines(docs)) == rows(simhash.keep_one(docs)) == [(1, a), (5, b)]
+    assert rows(substring_dedup.without_passages(docs)) == sorted([(1, a), (5, a), (5, b), (7, b)])
+
+
+def test_short_benchmark_items_drop_no_documents(spark, make_docs):
+    passage = prose(8, 12)
+    benchmark = spark.createDataFrame([("a", "the"), ("b", "of it"), ("c", passage)], "item_id string, text string")
+    docs = make_docs(["the cat of it was the one of it", f"so {passage} then", None])
+    assert {r["doc_id"] for r in decontamination.keep_clean(docs, benchmark).collect()} == {0, 2}
+
+
 def test_near_pairs_lose_none(spark):
     rng = random.Random(1)
     values = set()
