@@ -108,3 +108,16 @@ def orphans(child: DataFrame, parent: DataFrame, column: str, field: str,
     p = parent if to_condition is None else parent.where(to_condition)
     p = p.select(F.col(field).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
     return c.join(p, F.col(column) == F.col("_parent_key"), "left_anti")
+
+
+def parts_that_differ(left: DataFrame, right: DataFrame, part: str, columns: Sequence[str]) -> DataFrame:
+    """The values of ``part`` whose rows differ between two tables, by a row count and an
+    order-independent checksum of each part. Only one row per part is compared."""
+    nulls = [F.col(c).isNull() for c in columns]  # a hash alone skips NULLs, wherever they stand
+    row = F.xxhash64(*columns, *nulls).cast("decimal(38,0)")
+
+    def sums(df: DataFrame, side: str) -> DataFrame:
+        return df.groupBy(part).agg(F.struct(F.count(F.lit(1)), F.sum(row)).alias(side))
+
+    both = sums(left, "_left").join(sums(right, "_right").withColumnRenamed(part, "_part"), F.col(part).eqNullSafe(F.col("_part")), "full")
+    return both.where(~F.col("_left").eqNullSafe(F.col("_right"))).select(F.coalesce(part, "_part").alias(part))

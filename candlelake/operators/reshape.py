@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlelake.functions.text import slugify
+from candlelake.operators.ordered import numbered
 
 
 def star(df: DataFrame, except_: Sequence[str] = (), prefix: str = "", suffix: str = "") -> DataFrame:
@@ -121,15 +122,17 @@ def value_frequencies(df: DataFrame, column: str, max_records: int | None = None
     ``default`` values (count 0) when there are none.
 
     Counting is a partial aggregate. With ``max_records`` the top values are
-    a distributed top-k; without it the ranking runs over one row per
-    distinct value, meant for columns with a bounded set of values."""
+    a distributed top-k; without it all values are sorted and ranked in parts,
+    so a column may have any number of them."""
     src = df if where is None else df.where(where)
     counts = src.groupBy(column).agg(F.count(F.lit(1)).alias("n_rows"))
     order = [F.col("n_rows").desc(), F.col(column).asc_nulls_last()]
     if max_records is not None:
         counts = counts.orderBy(*order).limit(max_records)
-    ranked = counts.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    out = ranked.select("rank", column, "n_rows")
+        ranked = counts.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    else:
+        ranked = numbered(counts, *order)
+    out = ranked.select(F.col("rank").cast("int").alias("rank"), column, "n_rows")
     if default:
         fallback = df.sparkSession.createDataFrame(
             [(i + 1, v, 0) for i, v in enumerate(default)],

@@ -32,6 +32,8 @@ QUARANTINE = store.plain(T.StructType([
     T.StructField("response_id", T.LongType()), T.StructField("load_id", T.LongType()),
     T.StructField("symbol", T.StringType()), T.StructField("reason", T.StringType()),
 ]), "load_id")
+# Candles set aside because a column is NULL, with the names of such columns.
+INCOMPLETE = store.plain(T.StructType([*S.CANDLE_LOADS.fields, T.StructField("missing", T.ArrayType(T.StringType()))]), "load_id")
 # Loads already appended to the lake, so a run can tell what is new without
 # scanning the lake's load ids.
 LEDGER = store.plain(T.StructType([T.StructField("load_id", T.LongType()),
@@ -63,6 +65,7 @@ class Paths:
         self.fact_layout = store.dated(S.CANDLE_LOADS, grain)
         self.lake = f"{self.root}/lake"
         self.quarantine = f"{self.root}/quarantine"
+        self.incomplete = f"{self.root}/incomplete"
         self.pins = f"{self.root}/pins"
         self.ledger = f"{self.root}/ledger"
         self.started = f"{self.root}/started"
@@ -332,6 +335,36 @@ def upsert_daily_fact(spark: SparkSession, data_dir: str, batches: int = 2) -> D
     return fact_view(fact)
 
 
+def publish_complete(spark: SparkSession, batch: DataFrame, paths: Paths) -> None:
+    """Upsert the batch's complete candles into the fact. Rows with a NULL in a lake column
+    are set aside with the names of those columns and never replace a complete candle. The
+    fact's not-null tests run on the staged rows; if one fails, nothing is published."""
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in S.LAKE_COLUMNS]))
+    marked = batch.select(*LAKE_ROW).withColumn("missing", missing)
+    store.append(marked.where(F.size("missing") > 0), paths.incomplete, INCOMPLETE, replace=True)
+
+    def validate(fact: DataFrame) -> None:
+        enforce_required_columns({"fact": fact}, f"{paths.failures}/{uuid.uuid4().hex[:12]}")
+
+    upsert_fact(spark, marked.where(F.size("missing") == 0), paths, validate)
+
+
+def publish_tested_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A daily fact that passes its own not-null tests: the newest complete candle of each
+    symbol and day, with the load it comes from."""
+    paths = Paths(new_work_dir(spark, "publish"))
+    publish_complete(spark, candle_loads(spark, data_dir), paths)
+    fact = store.read_table(spark, paths.fact, paths.fact_layout)
+    return spark.createDataFrame([], S.CANDLE_LOADS) if fact is None else fact.select(*LAKE_ROW)
+
+
+PUBLISH_TESTED_FACT_SQL = f"""
+select {', '.join(LAKE_ROW)} from candle_loads where {' and '.join(f'{c} is not null' for c in S.LAKE_COLUMNS)}
+qualify row_number() over (partition by symbol, event_date
+  order by load_id desc, {', '.join(f'{c} desc' for c in S.TIE_BREAK)}) = 1
+"""
+
+
 # --- audit pin ----------------------------------------------------------------
 
 def audit_pin_diff(spark: SparkSession, data_dir: str, pin: int | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from candlelake.functions.arith import haversine_distance
 from candlelake.functions.text import regexp_position
 from candlelake.functions.urls import url_host, url_parameter, url_path
 from candlelake.operators.calendar import spine_between
+from candlelake.operators.ordered import greatest_before
 from candlelake.sources import klines, ticker
 from candlelake.sources.tables import host_locations, kline_responses, load_runs, ticker_snapshots, trading_pairs
 
@@ -418,3 +419,21 @@ union all
 select r.load_id, s.symbol, 'left', s.rank from s join runs r on r.run_no = s.run_no + 1
 where s.run_no < (select max(run_no) from runs) and (s.nxt is null or s.nxt > s.run_no + 1)
 """
+
+
+def ranges_covered_by_earlier_ones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest runs that started while an earlier run was still going, however far back it
+    began. One pass in start order carries the latest end seen so far."""
+    runs = load_runs(spark, data_dir).select("load_id", "started_at", "finished_at")
+    end = F.when(F.col("finished_at").isNotNull(), F.struct("finished_at", "load_id"))
+    seen = greatest_before(runs, end, [F.col("started_at"), F.col("load_id")], "cover")
+    return seen.where(F.col("cover.finished_at") > F.col("started_at")).select(
+        "load_id", "started_at", F.col("cover.load_id").alias("covered_by"), F.col("cover.finished_at").alias("covered_until"))
+
+
+RANGES_COVERED_BY_EARLIER_ONES_SQL = """
+select r.load_id, r.started_at, e.load_id as covered_by, e.finished_at as covered_until
+from load_runs r join load_runs e
+  on (e.started_at, e.load_id) < (r.started_at, r.load_id) and e.finished_at > r.started_at
+qualify row_number() over (partition by r.load_id order by e.finished_at desc, e.load_id desc) = 1
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from candlelake.functions.arith import convert_units, safe_add, safe_divide, safe_subtract, width_bucket
 from candlelake.functions.keys import surrogate_key
 from candlelake.operators.dedup import current_candles
+from candlelake.operators.ordered import exact_quantiles
 from candlelake.plans.dashboards import CURRENT_CANDLES_SQL
 from candlelake.sources.tables import candle_loads
 
@@ -120,3 +121,35 @@ select symbol, event_date,
          - lag(case when close > 0 then ln(close) end, 1) over (partition by symbol order by event_date) as log_return
 from cur
 """
+
+
+def daily_returns(current: DataFrame) -> DataFrame:
+    """Change of each symbol's close against the calendar day before. There is no return
+    where either close is missing or the earlier one is not above 0."""
+    by_day = Window.partitionBy("symbol").orderBy(F.unix_date("event_date")).rangeBetween(-1, -1)
+    before = F.max("close").over(by_day)
+    priced = current.withColumn("before", F.when(before > 0, before))
+    return priced.select("symbol", "event_date", (F.col("close") / F.col("before") - 1).alias("daily_return")).where(
+        "daily_return is not null")
+
+
+RETURN_QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
+
+
+def market_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market risk per year: exact quantiles of all pairs' daily returns together, and the
+    mean of the worst twentieth. A year's returns are ranked in parts, never gathered."""
+    returns = daily_returns(current_candles(candle_loads(spark, data_dir))).select(F.year("event_date").alias("year"), "daily_return")
+    return exact_quantiles(returns, "daily_return", "year", RETURN_QUANTILES, lowest=("worst_mean", 20))
+
+
+MARKET_RETURN_QUANTILES_SQL = f"""
+with cur as ({CURRENT_CANDLES_SQL}),
+r as (select cast(year(c.event_date) as integer) as year, c.close / p.close - 1 as r
+      from cur c join cur p on p.symbol = c.symbol and p.event_date = c.event_date - 1
+      where p.close > 0 and c.close is not null),
+placed as (select *, row_number() over (partition by year order by r) as place, count(*) over (partition by year) as n from r)
+select year, count(*) as n, {', '.join(f'quantile_cont(r, {q}) as {name}' for name, q in RETURN_QUANTILES.items())},
+       avg(r) filter (where place <= ceil(n / 20.0)) as worst_mean
+from placed group by year
+"""

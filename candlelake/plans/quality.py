@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlelake.operators import checks
+from candlelake.operators import checks, expectations
 from candlelake.operators.dedup import current_candles
 from candlelake.operators.reconcile import orphans
 from candlelake.plans.dashboards import CURRENT_CANDLES_SQL
@@ -816,3 +816,21 @@ select coalesce(e.column_name, a.name) as column_name, cast(e.expected_position
             when e.expected_position <> a.actual_position then 'position_mismatch' else 'ok' end as status
 from expected e full join actual a on e.column_name = a.name
 """
+
+
+def delisted_volume_rising(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a pair's volume rose again after its delisting, where it should only
+    fall. Days without a volume are passed over."""
+    gone = trading_pairs(spark, data_dir).where(F.col("delisted_on").isNotNull()).select("symbol", "delisted_on")
+    after = (current_candles(candle_loads(spark, data_dir)).join(gone, "symbol")
+             .where((F.col("event_date") >= F.col("delisted_on")) & F.col("volume").isNotNull()))
+    return expectations.values_increasing(after, "volume", "event_date", strictly=False, group_by=["symbol"], decreasing=True) \
+        .select("symbol", "event_date", "previous_volume", "volume")
+
+
+DELISTED_VOLUME_RISING_SQL = f"""
+with cur as ({CURRENT_CANDLES_SQL}),
+c as (select c.symbol, event_date, lag(volume) over (partition by c.symbol order by event_date) as previous_volume, volume
+      from cur c join trading_pairs p on p.symbol = c.symbol where event_date >= delisted_on and volume is not null)
+select * from c where volume > previous_volume
+"""

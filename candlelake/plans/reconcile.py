@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from candlelake.operators import reconcile
 from candlelake.operators.dedup import current_candles
 from candlelake.plans.dashboards import CURRENT_CANDLES_SQL
-from candlelake.schema import LAKE_COLUMNS
+from candlelake.plans.lake import LAKE_ROW, Paths
+from candlelake.schema import LAKE_COLUMNS, MEASURES, TIE_BREAK
+from candlelake.session import new_work_dir
+from candlelake.sources import store
 from candlelake.sources.tables import candle_loads, ticker_snapshots
 from candlelake.sources.ticker import decimal_or_null
 
@@ -168,3 +171,51 @@ compared as (select *, abs(coalesce(lake_close, 0) - coalesce(ticker_price, 0))
 select load_id, symbol, lake_close, ticker_price, difference,
        difference <= 0.05::double * abs(coalesce(lake_close, 0)) as passes from compared
 """
+
+
+def restated_months(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Months in which two copies of the daily fact differ, with the keys added and changed
+    and the quote volume of both. Checksums find the months; only their rows are joined."""
+    key, month = ["symbol", "event_date"], F.trunc("event_date", "month")
+    old, new = (df.select(*LAKE_COLUMNS).withColumn("month", month) for df in (old, new))
+    differing = reconcile.parts_that_differ(old, new, "month", LAKE_COLUMNS)
+    rows = lambda df, side: df.join(differing, "month", "left_semi").select(*key, F.struct(*MEASURES).alias(side))
+    both = rows(old, "old").join(rows(new, "new"), key, "full").withColumn("month", month)
+    added = F.col("old").isNull()
+    changed = ~added & F.col("new").isNotNull() & ~F.col("old").eqNullSafe(F.col("new"))
+    volume = lambda side: F.coalesce(F.sum(f"{side}.quote_asset_volume"), F.lit(0.0)).alias(f"{side}_volume")
+    return both.groupBy("month").agg(F.count_if(added).alias("added"), F.count_if(changed).alias("changed"), volume("old"), volume("new"))
+
+
+def copies_differ_by_month(spark: SparkSession, data_dir: str, base: int | None = None) -> DataFrame:
+    """The daily fact before and after the latest load (or all loads after ``base``), month
+    by month, to know which published months were restated."""
+    lake, folder = candle_loads(spark, data_dir), new_work_dir(spark, "copies")
+    if base is None:
+        last_two = lake.select("load_id").distinct().orderBy(F.desc("load_id")).limit(2).collect()
+        base = last_two[-1].load_id if last_two else 0
+    layout = Paths(folder).fact_layout
+    copies = []
+    for name, rows in (("old", lake.where(F.col("load_id") <= base)), ("new", lake)):
+        store.overwrite(current_candles(rows, keep_load_id=True).select(*LAKE_ROW), f"{folder}/{name}", layout)
+        copies.append(store.read_table(spark, f"{folder}/{name}", layout))
+    return restated_months(*copies)
+
+
+_CURRENT_AS_OF = f"""select * from candle_loads where load_id <= %s
+  qualify row_number() over (partition by symbol, event_date
+    order by load_id desc, {', '.join(f'{c} desc nulls last' for c in TIE_BREAK)}) = 1"""
+
+COPIES_DIFFER_BY_MONTH_SQL = f"""
+with ids as (select distinct load_id from candle_loads order by load_id desc limit 2),
+o as ({_CURRENT_AS_OF % '(select min(load_id) from ids)'}),
+n as ({_CURRENT_AS_OF % '(select max(load_id) from ids)'}),
+b as (select cast(date_trunc('month', n.event_date) as date) as month, o.symbol is null as added,
+             o.symbol is not null and row({', '.join(f'o.{c}' for c in MEASURES)})
+               is distinct from row({', '.join(f'n.{c}' for c in MEASURES)}) as changed,
+             o.quote_asset_volume as old_volume, n.quote_asset_volume as new_volume
+      from n left join o on o.symbol = n.symbol and o.event_date = n.event_date)
+select month, count_if(added) as added, count_if(changed) as changed, coalesce(sum(old_volume), 0) as old_volume,
+       coalesce(sum(new_volume), 0) as new_volume
+from b group by month having count_if(added or changed) > 0
+"""

@@ -1,5 +1,6 @@
 """Writers and incremental jobs: idempotence, restarts and pins."""
 
+import datetime as dt
 import glob
 import os
 
@@ -253,3 +254,14 @@ def test_the_lake_refuses_a_table_that_breaks_its_contract(spark, sf0001, workdi
         with pytest.raises(ValueError):
             L.append_to_lake(wrong, paths)
     assert not store.path_exists(spark, paths.lake)
+
+
+def test_incomplete_candles_are_set_aside_and_never_replace_complete_ones(spark, workdir):
+    day = dt.date(2024, 1, 1)
+    row = lambda load, close, volume=1.0: (load, "AB", day, 1.0, 1.0, 1.0, close, volume, 1.0, 1, 1.0, 1.0)
+    paths = L.Paths(workdir)
+    for load in ([row(1, 2.0), row(1, None)], [row(2, None, None)], [row(3, 4.0)]):
+        L.publish_complete(spark, spark.createDataFrame(load, S.CANDLE_LOADS), paths)
+    assert [(r.load_id, r.close) for r in store.read_table(spark, paths.fact, paths.fact_layout).collect()] == [(3, 4.0)]
+    assert sorted((r.load_id, r.missing) for r in store.read_table(spark, paths.incomplete, L.INCOMPLETE).collect()) == [
+        (1, ["close"]), (2, ["close", "volume"])]
