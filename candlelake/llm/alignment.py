@@ -13,7 +13,6 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
 from typing import NamedTuple
@@ -64,6 +63,17 @@ class Unit(NamedTuple):
     groups: bytes
 
 
+def counted(groups: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ids of each group, in group order, and how often each occurs in it."""
+    keys, times = np.unique(groups << 32 | ids, return_counts=True)
+    return keys >> 32, keys & 0xFFFFFFFF, times
+
+
+def within(sizes: np.ndarray) -> np.ndarray:
+    """0, 1, ... for each size, one after the other."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
 class Aligner:
     """Aligns texts by their units; each distinct unit is tokenized once and remembered, in
     two generations of about `max_units` each."""
@@ -80,6 +90,10 @@ class Aligner:
         self.first_bytes = {i: bytes(alphabet.get(c, 0) for c in token) for token, i in self.first.get_vocab().items()}
         self.second_size = self.second.get_piece_size()
         self.second_bytes = [self._piece_bytes(i) for i in range(self.second_size)]
+        self.sizes = [np.array([len(table[i]) for i in range(len(table))]) for table in (self.first_bytes, self.second_bytes)]
+        # An id as text, followed by a comma, a bar or a semicolon.
+        self.written = np.array([f"{i}{sign}".encode() for i in range(max(map(len, self.sizes))) for sign in ",|;"], dtype=object)
+        self.written_sizes = np.array([len(w) for w in self.written])
         self.max_units = max_units
         self.units: dict[str, Unit] = {}
         self.old_units: dict[str, Unit] = {}
@@ -88,29 +102,59 @@ class Aligner:
         piece = self.second.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def _unit(self, text: str, a: list[int], b: list[int]) -> Unit:
-        raw, first, second = f" {text}".encode(), self.first_bytes, self.second_bytes
-        if b"".join([first[i] for i in a]) != raw or b"".join([second[i] for i in b]) != raw:
-            return Unit(0, 0, 0, 0, 1, b"", b"", b"")
-        links, groups, n_links = Counter(), [], 0
-        i = j = low_a = low_b = end_a = end_b = 0
-        while i < len(a):
-            end_a += len(first[a[i]])
-            i += 1
-            while end_b < end_a:
-                end_b += len(second[b[j]])
-                j += 1
-            if end_a == end_b:
-                mine, theirs = a[low_a:i], b[low_b:j]
-                groups.append(",".join(map(str, mine)) + "|" + ",".join(map(str, theirs)))
-                n_links += len(mine) * len(theirs)
-                theirs = Counter(theirs).items()
-                for x, m in Counter(mine).items():
-                    for y, n in theirs:
-                        links[x * self.second_size + y] += m * n
-                low_a, low_b = i, j
-        return Unit(len(a), len(b), len(groups), n_links, 0, np.array([*links], dtype="<i8").tobytes(),
-                    np.array([*links.values()], dtype="<i8").tobytes(), ";".join(groups).encode())
+    def _encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+        """The ids of both sides. Where bytes are lost, both are empty."""
+        a = [e.ids for e in self.first.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)]
+        b = self.second.encode(texts, num_threads=1)
+
+        def whole(low: int, high: int) -> bool:
+            raw = "".join([f" {t}" for t in texts[low:high]]).encode()
+            return all(b"".join([table[i] for ids in side[low:high] for i in ids]) == raw
+                       for side, table in ((a, self.first_bytes), (b, self.second_bytes)))
+
+        for low in range(0, len(texts), 1000):
+            if not whole(low, low + 1000):
+                for k in range(low, min(low + 1000, len(texts))):
+                    if not whole(k, k + 1):
+                        a[k], b[k] = [], []
+        return a, b
+
+    def _units(self, texts: list[str]) -> list[Unit]:
+        """All texts are aligned at once: as their bytes follow each other, each ends a group."""
+        sides = self._encode(texts)
+        a, b = (np.fromiter(chain.from_iterable(side), dtype=np.int64) for side in sides)
+        ends_a, ends_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
+        common = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        group_a, group_b = np.searchsorted(common, ends_a), np.searchsorted(common, ends_b)
+        n_a, n_b = (np.bincount(g, minlength=len(common)) for g in (group_a, group_b))
+
+        # Groups as text: the tokens of both sides in turn, each with the sign that follows it.
+        signs = np.zeros(len(a) + len(b), dtype=np.int64)
+        signs[np.cumsum(n_a + n_b) - 1] = 2
+        signs[np.cumsum(n_a + n_b) - n_b - 1] = 1
+        ids = np.empty(len(signs), dtype=np.int64)
+        ids[np.arange(len(a)) + (np.cumsum(n_b) - n_b)[group_a]] = a
+        ids[np.arange(len(b)) + np.cumsum(n_a)[group_b]] = b
+        text = b"".join(self.written[3 * ids + signs].tolist())
+        text_ends = np.concatenate([[0], np.cumsum(self.written_sizes[3 * ids + signs])])
+
+        # Each distinct id of one side with each of the other, so long repeats stay small.
+        (of_a, ids_a, times_a), (of_b, ids_b, times_b) = counted(group_a, a), counted(group_b, b)
+        partners = np.bincount(of_b, minlength=len(common))
+        at = np.repeat((np.cumsum(partners) - partners)[of_a], partners[of_a]) + within(partners[of_a])
+        pairs = np.repeat(ids_a, partners[of_a]) * self.second_size + ids_b[at]
+        times = np.repeat(times_a, partners[of_a]) * times_b[at]
+        pair_ends = np.concatenate([[0], np.cumsum(np.bincount(of_a, partners[of_a], len(common)).astype(np.int64))])
+
+        sizes = [np.fromiter(map(len, side), dtype=np.int64, count=len(texts)) for side in sides]
+        tokens = [np.concatenate([[0], np.cumsum(n)]) for n in sizes]
+        groups = np.searchsorted(common, np.concatenate([[0], ends_a])[tokens[0]], side="right")
+        links = np.concatenate([[0], np.cumsum(n_a * n_b)])[groups]
+        pair_at, text_at = (pair_ends[groups] * 8).tolist(), text_ends[tokens[0] + tokens[1]].tolist()
+        raw_pairs, raw_times = pairs.astype("<i8").tobytes(), times.astype("<i8").tobytes()
+        return [Unit(*numbers, raw_pairs[p:q], raw_times[p:q], text[t:u]) for numbers, p, q, t, u in zip(
+            zip(*(n.tolist() for n in (*sizes, np.diff(groups), np.diff(links), sizes[0] == 0))),
+            pair_at, pair_at[1:], text_at, text_at[1:])]
 
     def _learn(self, texts: list[str]) -> None:
         if len(self.units) > self.max_units:
@@ -121,12 +165,11 @@ class Aligner:
                 self.units[text] = old
             else:
                 new.append(text)
-        a = self.first.encode_batch_fast([f" {t}" for t in new], add_special_tokens=False)
-        for text, mine, theirs in zip(new, a, self.second.encode(new, num_threads=1)):
-            self.units[text] = self._unit(text, mine.ids, theirs)
+        if new:
+            self.units.update(zip(new, self._units(new)))
 
-    def align(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
-        """For each text n_a, n_b, n_groups and n_links (rows) and the hash of its groups;
+    def align(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """For each text n_a, n_b, n_groups and n_links (in turn) and the hash of its groups;
         then all linked pairs: place of the text, pair, and number of links."""
         units = [UNITS.split(t) if t else [] for t in texts]
         coded = pa.array(list(chain.from_iterable(units)), pa.string()).dictionary_encode()
@@ -136,27 +179,26 @@ class Aligner:
             self._learn([text for text, unit in zip(distinct, found) if unit is None])
             found = [self.units[text] if unit is None else unit for text, unit in zip(distinct, found)]
         ends = np.concatenate([[0], np.cumsum([len(u) for u in units], dtype=np.int64)])
-        sizes = np.array([u[:5] for u in found], dtype=np.int64).reshape(-1, 5)
-        running = np.concatenate([np.zeros((1, 5), dtype=np.int64), np.cumsum(sizes[which], axis=0)])
-        totals = running[ends[1:]] - running[ends[:-1]]
-        whole = totals[:, 4] == 0
+        sizes = [np.concatenate([[0], np.cumsum(np.array(column, dtype=np.int64)[which])])
+                 for column in (list(zip(*found)) or [[]] * 5)[:5]]
+        totals = [n[ends[1:]] - n[ends[:-1]] for n in sizes]
+        whole = totals[4] == 0
         groups, at = [u.groups for u in found], which.tolist()
-        hashes = [hashlib.sha256(b";".join([groups[k] for k in at[low:high]])).hexdigest() if good and low < high else ""
+        hashes = [hashlib.sha256(b"".join([groups[k] for k in at[low:high]])[:-1]).hexdigest() if good and low < high else ""
                   for low, high, good in zip(ends.tolist(), ends[1:].tolist(), whole.tolist())]
 
         owner = np.repeat(np.arange(len(texts)), np.diff(ends))
         which, owner = which[whole[owner]], owner[whole[owner]]
         n_pairs = np.array([len(u.pairs) // 8 for u in found], dtype=np.int64)
         starts, counts = np.cumsum(n_pairs) - n_pairs, n_pairs[which]
-        done = np.cumsum(counts)
-        take = np.repeat(starts[which] - done + counts, counts) + np.arange(done[-1] if len(done) else 0)
+        take = np.repeat(starts[which], counts) + within(counts)
         pairs = np.frombuffer(b"".join([u.pairs for u in found]), "<i8")[take]
         times = np.frombuffer(b"".join([u.times for u in found]), "<i8")[take]
         owner = np.repeat(owner, counts)
-        order = np.lexsort((pairs, owner))
+        order = np.argsort(owner * (len(self.first_bytes) * self.second_size) + pairs)
         pairs, owner, times = pairs[order], owner[order], times[order]
         new = np.flatnonzero(np.concatenate([[True], (pairs[1:] != pairs[:-1]) | (owner[1:] != owner[:-1])])[:len(pairs)])
-        return (totals[:, :4] * whole[:, None], hashes, owner[new], pairs[new],
+        return ([n * whole for n in totals[:4]], hashes, owner[new], pairs[new],
                 np.add.reduceat(times, new) if len(new) else times)
 
 
@@ -248,7 +290,7 @@ def index(docs: DataFrame, first: str | None = None, second: str | None = None)
                 yield from block.postings()
                 block = Block(block.number + 1, aligner.second_size)
             yield filled({"block": np.full(len(ids), block.number), "position": np.arange(len(ids)) + block.n_docs,
-                          "doc_id": ids, "groups_sha256": hashes} | dict(zip(["n_a", "n_b", "n_groups", "n_links"], sizes.T)), len(ids))
+                          "doc_id": ids, "groups_sha256": hashes} | dict(zip(["n_a", "n_b", "n_groups", "n_links"], sizes)), len(ids))
             block.add(len(ids), owner, pairs, times)
         yield from block.postings()
 

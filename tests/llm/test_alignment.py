@@ -88,5 +88,5 @@ def test_units_equal_whole_texts(tokenizers):
     rng = random.Random(4)
     signs = [*"abcXYZéßµªİıς'’s ll\n\t\r\x1c\x85  ,.!?&$#12½²Ⅷ́中文\U0001F600\xad▁", "'s", "'re", " the", " ab", "<s>", "<|endoftext|>"]
     texts = ["".join(rng.choices(signs, k=rng.randint(0, 40))) for _ in range(400)]
-    sizes = [tuple(map(int, row)) for k in range(0, 400, 20) for row in aligner.align(texts[k:k + 20])[0]]
+    sizes = [tuple(map(int, row)) for k in range(0, 400, 20) for row in zip(*aligner.align(texts[k:k + 20])[0])]
     assert [s[:3] for s in sizes] == [r[1:4] for r in expected(texts, tokenizers)[1]]
