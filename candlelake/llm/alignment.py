@@ -14,6 +14,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
 
@@ -202,6 +203,12 @@ class Aligner:
                 np.add.reduceat(times, new) if len(new) else times)
 
 
+@lru_cache(maxsize=1)
+def aligner_of(definition: str, model: bytes) -> Aligner:
+    """One aligner for all tasks that a Python worker runs, so that later ones know the units of earlier ones."""
+    return Aligner(definition, model)
+
+
 class Block:
     """Postings of the documents read last, gathered until the block is full."""
 
@@ -282,7 +289,7 @@ def index(docs: DataFrame, first: str | None = None, second: str | None = None)
         shared = docs.sparkSession.sparkContext.broadcast((definition, f.read()))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, number = Aligner(*shared.value), TaskContext.get().partitionId() << 32
+        aligner, number = aligner_of(*shared.value), TaskContext.get().partitionId() << 32
         block = Block(number, aligner.second_size)
         for ids, texts in chain.from_iterable(map(slices, batches)):
             sizes, hashes, owner, pairs, times = aligner.align(texts)
