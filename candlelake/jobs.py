@@ -11,7 +11,8 @@ JOB_MODULES = [
     "candlelake.plans.dashboards", "candlelake.plans.landing", "candlelake.plans.quality",
     "candlelake.plans.reshape", "candlelake.plans.reconcile", "candlelake.plans.calendar",
     "candlelake.plans.metrics", "candlelake.plans.lake", "candlelake.plans.history",
-    "candlelake.streaming.klines", "candlelake.streaming.tickers",
+    "candlelake.plans.signals", "candlelake.plans.upkeep",
+    "candlelake.streaming.klines", "candlelake.streaming.tickers", "candlelake.streaming.prices", "candlelake.streaming.answers",
 ]
 
 

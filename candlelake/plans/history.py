@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from candlelake import schema as S
 from candlelake.operators.dedup import current_candles
 from candlelake.plans.dashboards import CURRENT_CANDLES_SQL
-from candlelake.plans.lake import LAKE_ROW, WAREHOUSE, Paths, merge_fact, upsert_fact
+from candlelake.plans.lake import LAKE_ROW, WAREHOUSE, Paths, finish_compaction, merge_fact, upsert_fact
 from candlelake.session import new_work_dir
 from candlelake.sources import store
 from candlelake.sources.tables import candle_loads, trading_pairs_history
@@ -119,6 +119,7 @@ def retract(spark: SparkSession, load_id: int, paths: Paths) -> DataFrame:
     rows stay. The load's rows leave the lake last. After a stop on the way the same call
     finds the same changes again; after a finished one it finds none. The ledger keeps the
     load, so that an ingest does not bring it back."""
+    finish_compaction(spark, paths)
     lake = store.read_table(spark, paths.lake, paths.lake_layout)
     kept = f"{paths.retractions}/{load_id}-{uuid.uuid4().hex[:12]}"
     retraction_changes(lake, load_id).write.parquet(kept)

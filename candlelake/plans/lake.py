@@ -49,6 +49,7 @@ REPORTS = store.plain(T.StructType([
 # The warehouse source: one folder per load, so syncing a load is one append.
 WAREHOUSE = store.plain(S.CANDLE_LOADS, "load_id")
 STAGING = store.plain(S.CANDLE_LOADS)
+COMPACTIONS = store.plain(T.StructType([T.StructField("stage", T.StringType()), T.StructField("state", T.StringType())]))
 LAKE_ROW = ["load_id", *S.LAKE_COLUMNS]
 
 
@@ -77,9 +78,38 @@ class Paths:
         self.failures = f"{self.root}/failures"
         self.progress = f"{self.root}/progress"
         self.retractions = f"{self.root}/retractions"
+        self.compactions = f"{self.root}/compactions"
         self.stage = f"{self.root}/_stage"
 
 
+# --- compaction -------------------------------------------------------------
+
+def note_compaction(spark: SparkSession, paths: Paths, stage: str, state: str) -> None:
+    """Record that a copy of lake partitions is complete ('copied') or back in place ('done')."""
+    spark.createDataFrame([(stage, state)], COMPACTIONS.schema).coalesce(1).write.mode("append").parquet(paths.compactions)
+
+
+def publish_compacted(spark: SparkSession, paths: Paths, stage: str) -> None:
+    """Replace the lake partitions that a copy holds by the copy, each in the number of files
+    noted in its column ``wanted``. Repeating the call gives the same lake."""
+    key, layout = paths.lake_layout.partition, paths.lake_layout
+    copied = spark.read.parquet(stage)
+    part = F.pmod(F.xxhash64("load_id", *S.LAKE_COLUMNS), F.col("wanted"))
+    (copied.withColumn("part", part).repartition(key, "part").sortWithinPartitions(key, *layout.sort_by)
+     .select(*layout.stored().fieldNames())
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(paths.lake))
+    note_compaction(spark, paths, stage, "done")
+
+
+def finish_compaction(spark: SparkSession, paths: Paths) -> None:
+    """Put back the copy of a compaction that was stopped on the way. Jobs that write to the
+    lake call this first, so a copy never replaces rows newer than itself."""
+    noted = store.read_table(spark, paths.compactions, COMPACTIONS)
+    if noted is not None:
+        for row in noted.groupBy("stage").agg(F.max("state").alias("state")).where("state <> 'done'").collect():
+            publish_compacted(spark, paths, row.stage)
+
+
 # --- ingest ---------------------------------------------------------------
 
 def chosen_candles(tickers: DataFrame, responses: DataFrame, runs: DataFrame, n: int = 50,
@@ -141,6 +171,7 @@ def run_ingest(spark: SparkSession, tickers: DataFrame, responses: DataFrame, ru
     loads left in the lake, then repeats them. Appends thus share the lake's
     date folders, with few files. Runs not yet successful are left for a
     later call."""
+    finish_compaction(spark, paths)
     lake = store.create_if_absent(spark, paths.lake, paths.lake_layout)
     if not store.path_exists(spark, paths.ledger):
         # A lake without a ledger (or a new one): record its loads once.
