@@ -70,22 +70,31 @@ def bit_counts(value: Column) -> Column:
     return any_set.bitwiseOR(F.shiftleft(both_set, 1))
 
 
-def cell_masks(distance: int) -> list[int]:
+def cell_masks(distance: int, shared: int = 3) -> list[int]:
     """Coordinates that each family of grid cells looks at.
 
-    The segments form distance + 3 blocks. Two vectors within `distance` differ in at most
-    that many blocks, so they agree in three whole blocks and share that cell.
+    The segments form distance + `shared` blocks. Two vectors within `distance` differ in at
+    most that many blocks, so they agree in `shared` whole blocks and share that cell.
     """
-    blocks = [sum(3 << (2 * int(s)) for s in part) for part in np.array_split(np.arange(SEGMENTS), distance + 3)]
-    masks = [reduce(int.__or__, chosen) for chosen in combinations(blocks, 3)]
+    blocks = [sum(3 << (2 * int(s)) for s in part) for part in np.array_split(np.arange(SEGMENTS), distance + shared)]
+    masks = [reduce(int.__or__, chosen) for chosen in combinations(blocks, shared)]
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
-def near_pairs(prints: DataFrame, distance: int = 3) -> DataFrame:
+def shared_blocks(n_prints: int, distance: int, in_cell: int = 16) -> int:
+    """How many blocks a cell must fix so that evenly spread fingerprints leave at most
+    `in_cell` in each. Comparisons then grow with the corpus, not with its square. Two
+    random segments have equal bit counts in 3 of 8 cases."""
+    return next((k for k in range(3, SEGMENTS - distance) if n_prints * 0.375 ** (SEGMENTS * k / (k + distance)) <= in_cell),
+                SEGMENTS - distance)
+
+
+def near_pairs(prints: DataFrame, distance: int = 3, shared: int = 3) -> DataFrame:
     """Pairs (a, b), a < b, of different fingerprints in ``print`` with at most
-    `distance` differing bits, each once."""
+    `distance` differing bits, each once. Any number of `shared` blocks gives the same pairs;
+    more of them make more and smaller cells."""
     cells = prints.select("print", bit_counts(F.col("print")).alias("counts")).select(
-        "print", "counts", F.posexplode(F.array(*[F.col("counts").bitwiseAND(F.lit(m)) for m in cell_masks(distance)]))
+        "print", "counts", F.posexplode(F.array(*[F.col("counts").bitwiseAND(F.lit(m)) for m in cell_masks(distance, shared)]))
         .alias("family", "cell"))
     a, b = cells.alias("a"), cells.alias("b")
     return a.join(b, (F.col("a.family") == F.col("b.family")) & (F.col("a.cell") == F.col("b.cell"))
@@ -105,8 +114,8 @@ def near_groups(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFra
     others. Rows that repeat a doc_id are kept. An empty table gives an empty result.
     """
     prints = written(fingerprints(docs, shingle), "fingerprints")
-    firsts = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
-    linked = connected(near_pairs(firsts.select("print"), distance))
+    firsts = written(prints.groupBy("print").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
+    linked = connected(near_pairs(firsts.select("print"), distance, shared_blocks(firsts.count(), distance)))
     labelled = firsts.join(linked.withColumnRenamed("node", "print"), "print", "left").withColumn(
         "label", F.coalesce("label", "print"))
     smallest = labelled.groupBy("label").agg(F.min("first").alias("component_id"))

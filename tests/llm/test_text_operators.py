@@ -229,7 +229,8 @@ def test_short_benchmark_items_drop_no_documents(spark, make_docs):
     assert {r["doc_id"] for r in decontamination.keep_clean(docs, benchmark).collect()} == {0, 2}
 
 
-def test_near_pairs_lose_none(spark):
+@pytest.mark.parametrize("shared", [1, 3, 4, 6])
+def test_near_pairs_lose_none(spark, shared):
     rng = random.Random(1)
     values = set()
     for _ in range(40):
@@ -237,10 +238,18 @@ def test_near_pairs_lose_none(spark):
         values |= {base} | {base ^ sum(1 << b for b in rng.sample(range(64), d)) for d in (1, 2, 3, 3, 4, 5, 6)}
     signed = sorted(v - (v >> 63 << 64) for v in values)
     want = {(a, b) for a in signed for b in signed if a < b and ((a ^ b) % 2**64).bit_count() <= 3}
-    got = [tuple(r) for r in simhash.near_pairs(spark.createDataFrame([(v,) for v in signed], "print long")).collect()]
+    prints = spark.createDataFrame([(v,) for v in signed], "print long")
+    got = [tuple(r) for r in simhash.near_pairs(prints, shared=shared).collect()]
     assert len(got) == len(set(got)) and set(got) == want
 
 
+def test_cells_stay_small_as_the_corpus_grows():
+    for n in (1, 10 ** 6, 10 ** 9, 10 ** 12):
+        blocks = simhash.shared_blocks(n, 3)
+        assert n * (3 / 8) ** (32 * blocks / (blocks + 3)) <= 16 and (blocks == 3 or n > 10 ** 6)
+    assert simhash.shared_blocks(10 ** 30, 3) == 29  # no cell can fix more
+
+
 def test_components_of_chains_and_stars(spark):
     pairs = [(k, k + 1) for k in range(60)] + [(100, k) for k in range(101, 140)] + [(200, 201), (200, 201)]
     labels = {r["node"]: r["label"] for r in connected(spark.createDataFrame(pairs, "a long, b long")).collect()}
