@@ -10,12 +10,15 @@ pair's postings return its count to each of them.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -91,7 +94,11 @@ class Aligner:
         self.first_bytes = {i: bytes(alphabet.get(c, 0) for c in token) for token, i in self.first.get_vocab().items()}
         self.second_size = self.second.get_piece_size()
         self.second_bytes = [self._piece_bytes(i) for i in range(self.second_size)]
-        self.sizes = [np.array([len(table[i]) for i in range(len(table))]) for table in (self.first_bytes, self.second_bytes)]
+        self.tables = []
+        for table in (self.first_bytes, self.second_bytes):
+            self.tables.append(np.empty(len(table), dtype=object))
+            self.tables[-1][:] = [table[i] for i in range(len(table))]
+        self.sizes = [np.array([len(b) for b in table]) for table in self.tables]
         # An id as text, followed by a comma, a bar or a semicolon.
         self.written = np.array([f"{i}{sign}".encode() for i in range(max(map(len, self.sizes))) for sign in ",|;"], dtype=object)
         self.written_sizes = np.array([len(w) for w in self.written])
@@ -110,8 +117,8 @@ class Aligner:
 
         def whole(low: int, high: int) -> bool:
             raw = "".join([f" {t}" for t in texts[low:high]]).encode()
-            return all(b"".join([table[i] for ids in side[low:high] for i in ids]) == raw
-                       for side, table in ((a, self.first_bytes), (b, self.second_bytes)))
+            return all(b"".join(table[np.fromiter(chain.from_iterable(side[low:high]), dtype=np.int64)].tolist()) == raw
+                       for side, table in zip((a, b), self.tables))
 
         for low in range(0, len(texts), 1000):
             if not whole(low, low + 1000):
@@ -173,15 +180,16 @@ class Aligner:
         """For each text n_a, n_b, n_groups and n_links (in turn) and the hash of its groups;
         then all linked pairs: place of the text, pair, and number of links."""
         units = [UNITS.split(t) if t else [] for t in texts]
-        coded = pa.array(list(chain.from_iterable(units)), pa.string()).dictionary_encode()
-        distinct, which = coded.dictionary.to_pylist(), coded.indices.to_numpy(zero_copy_only=False)
+        places = defaultdict(count().__next__)
+        which = np.fromiter(map(places.__getitem__, chain.from_iterable(units)), dtype=np.int64)
+        distinct = list(places)
         found = list(map(self.units.get, distinct))
         if None in found:
             self._learn([text for text, unit in zip(distinct, found) if unit is None])
             found = [self.units[text] if unit is None else unit for text, unit in zip(distinct, found)]
         ends = np.concatenate([[0], np.cumsum([len(u) for u in units], dtype=np.int64)])
-        sizes = [np.concatenate([[0], np.cumsum(np.array(column, dtype=np.int64)[which])])
-                 for column in (list(zip(*found)) or [[]] * 5)[:5]]
+        sizes = [np.concatenate([[0], np.cumsum(np.fromiter(map(itemgetter(k), found), np.int64, len(found))[which])])
+                 for k in range(5)]
         totals = [n[ends[1:]] - n[ends[:-1]] for n in sizes]
         whole = totals[4] == 0
         groups, at = [u.groups for u in found], which.tolist()
@@ -292,7 +300,11 @@ def index(docs: DataFrame, first: str | None = None, second: str | None = None)
         aligner, number = aligner_of(*shared.value), TaskContext.get().partitionId() << 32
         block = Block(number, aligner.second_size)
         for ids, texts in chain.from_iterable(map(slices, batches)):
-            sizes, hashes, owner, pairs, times = aligner.align(texts)
+            gc.disable()  # nothing made here has cycles, and a search for some goes through all remembered units
+            try:
+                sizes, hashes, owner, pairs, times = aligner.align(texts)
+            finally:
+                gc.enable()
             if block.n_docs + len(ids) > BLOCK_DOCS or block.n_postings + len(pairs) > BLOCK_POSTINGS:
                 yield from block.postings()
                 block = Block(block.number + 1, aligner.second_size)
