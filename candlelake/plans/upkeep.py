@@ -97,9 +97,9 @@ def compact(spark: SparkSession, paths: Paths, file_rows: int = 2_000_000) -> Da
 
 
 def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the small files that one append per load leaves in a fresh lake."""
-    paths, rows = Paths(new_work_dir(spark, "compact")), candle_loads(spark, data_dir)
+    """Merge the small files that one append per load leaves in a fresh lake. Every load
+    gets its own files, but all are written at once, so the table is not read once per load."""
+    paths = Paths(new_work_dir(spark, "compact"))
     store.create_if_absent(spark, paths.lake, paths.lake_layout)
-    for row in rows.select("load_id").distinct().orderBy("load_id").collect():
-        store.append(rows.where(F.col("load_id").eqNullSafe(F.lit(row.load_id))), paths.lake, paths.lake_layout)
+    store.append(candle_loads(spark, data_dir), paths.lake, paths.lake_layout, apart="load_id")
     return compact(spark, paths)

@@ -74,21 +74,22 @@ class Layout:
             return T.StructType(list(self.schema.fields) + [T.StructField(self.partition, T.DateType())])
         return self.schema
 
-    def prepare(self, df: DataFrame) -> DataFrame:
+    def prepare(self, df: DataFrame, dealt: bool = False) -> DataFrame:
         """Declared columns, the derived partition column, and rows clustered
         by partition so each task writes few folders. Clustering is a hint:
-        a partition too large for one task is split over several."""
+        a partition too large for one task is split over several. Rows already
+        ``dealt`` to tasks stay in them."""
         out = df.select(*self.schema.fieldNames())
         if self.partition and self.derive is not None:
             out = out.withColumn(self.partition, self.derive())
         if self.partition:
-            out = out.hint("rebalance", self.partition)
+            out = out if dealt else out.hint("rebalance", self.partition)
             if self.sort_by:
                 out = out.sortWithinPartitions(*self.sort_by)
         return out
 
-    def writer(self, df: DataFrame, mode: str):
-        w = self.prepare(df).write.mode(mode)
+    def writer(self, df: DataFrame, mode: str, dealt: bool = False):
+        w = self.prepare(df, dealt).write.mode(mode)
         return w.partitionBy(self.partition) if self.partition else w
 
 
@@ -128,19 +129,37 @@ def _observed(obs: Observation) -> dict:
         return {"rows": 0}
 
 
+def one_value_a_task(df: DataFrame, column: str, task_rows: int = 2_000_000) -> DataFrame:
+    """Deal the rows so that no task holds two values of ``column``; tasks follow the order
+    of the values. A value with more than ``task_rows`` rows is spread over several tasks.
+    Only the values and their row counts come to the driver."""
+    tasks, total = [], 0
+    for value, n in df.groupBy(column).count().orderBy(column).collect():
+        tasks.append((value, total, -(-n // task_rows)))
+        total += tasks[-1][-1]
+    shares = df.sparkSession.createDataFrame(tasks, T.StructType([
+        T.StructField("_value", df.schema[column].dataType), T.StructField("_first", T.LongType()), T.StructField("_tasks", T.LongType())]))
+    task = (F.col("_first") + F.pmod(F.xxhash64(*df.columns), "_tasks")).cast("int")
+    return (df.join(F.broadcast(shares), F.col(column).eqNullSafe(F.col("_value")))
+            .repartitionById(max(total, 1), task).select(*df.columns))
+
+
 def append(df: DataFrame, path: str, layout: Layout, metrics: dict[str, Column] | None = None,
-           replace: bool = False) -> dict:
+           replace: bool = False, apart: str | None = None) -> dict:
     """Append rows; returns ``rows`` and any extra metrics, observed during
     the write so that the rows are computed once. With ``replace`` the folders
     that the rows belong to are replaced and all others kept, so an append
-    that was stopped can be repeated."""
+    that was stopped can be repeated. With ``apart`` one write leaves the files
+    that an append for each value of that column, in ascending order, would."""
+    if apart is not None:
+        df = one_value_a_task(df, apart)
     obs = Observation(f"append-{uuid.uuid4().hex[:8]}")
     extra = [c.alias(n) for n, c in (metrics or {}).items()]
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), *extra)
     if replace:
-        layout.writer(observed, "overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+        layout.writer(observed, "overwrite", apart is not None).option("partitionOverwriteMode", "dynamic").parquet(path)
     else:
-        layout.writer(observed, "append").parquet(path)
+        layout.writer(observed, "append", apart is not None).parquet(path)
     return _observed(obs)
 
 

@@ -49,6 +49,41 @@ def test_large_partitions_keep_several_files(spark, workdir):
     assert all(r.files_before == r.files_after for r in upkeep.compact(spark, paths, file_rows=7).collect())
 
 
+def test_appending_loads_apart_leaves_the_files_of_single_appends(spark, workdir):
+    paths, before = filled_lake(spark, f"{workdir}/single")
+    once = lake.Paths(f"{workdir}/once")
+    rows = candles(spark, [3, 1, 2])
+    assert store.append(rows, once.lake, once.lake_layout, apart="load_id") == {"rows": 36}
+    assert rows_of(store.read_table(spark, once.lake, once.lake_layout)) == before
+    assert rows_of(upkeep.file_counts(spark, once)) == rows_of(upkeep.file_counts(spark, paths))
+    stored = spark.read.parquet(once.lake).groupBy("event_month", F.col("_metadata.file_name").alias("file"))
+    loads = stored.agg(F.collect_set("load_id").alias("loads")).orderBy("event_month", "file").collect()
+    assert [r.loads for r in loads] == [[1], [2], [3]] * 3
+
+
+def test_values_with_many_rows_and_null_are_dealt_too(spark):
+    rows = spark.range(90).select("id", F.when(F.col("id") < 80, F.col("id") % 2).alias("load_id"))
+    dealt = store.one_value_a_task(rows, "load_id", task_rows=15)
+    assert rows_of(dealt) == rows_of(rows)
+    tasks = dealt.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct(F.coalesce("load_id", F.lit(-1))).alias("n"))
+    assert {r.n for r in tasks.collect()} == {1} and tasks.count() == 7
+    assert store.one_value_a_task(rows.limit(0), "load_id").count() == 0
+
+
+def test_filling_the_lake_takes_no_more_jobs_for_more_loads(spark, workdir):
+    def jobs(n):
+        candles(spark, range(n)).write.parquet(f"{workdir}/{n}/candle_loads.parquet")
+        spark.sparkContext.setJobGroup(f"{workdir}-{n}", "compaction")
+        try:
+            report = upkeep.compact_lake(spark, f"{workdir}/{n}").collect()
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert [(r.n_rows, r.files_before, r.files_after) for r in report] == [(4 * n, n, 1)] * 3
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{workdir}-{n}"))
+
+    assert jobs(12) <= jobs(2) + 5
+
+
 @pytest.mark.parametrize("after_stop", ["compact", "retract"])
 def test_a_stop_while_partitions_are_replaced_loses_nothing(spark, workdir, monkeypatch, after_stop):
     paths, before = filled_lake(spark, workdir)
